@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import calendar_days, month_label
 from marketlens.functions.numeric import MONEY_TOTAL, money_mean, percent, ratio
-from marketlens.functions.ranking import rank_values
+from marketlens.functions.ranking import ordered_index
 from marketlens.functions.tiers import ladder
 from marketlens.operators.facts import (
     delivered,
@@ -178,9 +178,9 @@ def rfm_segments(customers: DataFrame, orders: DataFrame, payments: DataFrame) -
     """Recency, frequency and monetary scores (1-5) of every buying person.
 
     A score is ``1 + floor(5 * w / n)`` where ``w`` counts the people strictly
-    worse on that measure and ``n`` all people. ``w`` comes from ranking the
-    distinct values of the measure (``rank_values``), so people sharing a value
-    share a score and no window holds all people in one task.
+    worse on that measure and ``n`` all people. ``w`` comes from ordering the
+    distinct values of the measures (``_rfm_scores``), so people sharing a
+    value share a score and no window holds all people in one task.
     """
     done = delivered(orders).where(F.col("order_purchase_timestamp").isNotNull())
     person_orders = with_people(done.select("order_id", "customer_id", "order_purchase_timestamp"), customers)
@@ -204,19 +204,7 @@ def rfm_segments(customers: DataFrame, orders: DataFrame, payments: DataFrame) -
         "frequency",
         "monetary",
     )
-    people = with_grand_total(people.withColumn("_one", F.lit(1)), "_one", "_n")
-    scored = people
-    for measure, worse_is_larger, score in (
-        ("recency_days", True, "r_score"),
-        ("frequency", False, "f_score"),
-        ("monetary", False, "m_score"),
-    ):
-        scored = rank_values(
-            scored, measure, descending=worse_is_larger, rows_before="_w", values_before="_wv"
-        )
-        scored = scored.withColumn(
-            score, (F.call_function("div", F.col("_w") * 5, F.col("_n")) + 1).cast("int")
-        ).drop("_w", "_wv")
+    scored = _rfm_scores(people)
     return scored.select(
         "customer_unique_id",
         F.col("recency_days").cast("int").alias("recency_days"),
@@ -231,6 +219,42 @@ def rfm_segments(customers: DataFrame, orders: DataFrame, payments: DataFrame) -
     )
 
 
+# RFM measures: (column, larger is worse, score column).
+RFM_MEASURES = (("recency_days", True, "r_score"), ("frequency", False, "f_score"), ("monetary", False, "m_score"))
+
+
+def _rfm_scores(people: DataFrame) -> DataFrame:
+    """Add the three 1-5 scores to one row per person.
+
+    The distinct values of all three measures go through one distributed
+    ordering: rows are (measure, value, people holding it), ordered with the
+    worse values first inside each measure. Every measure covers all ``n``
+    people, so the running count of earlier measures is ``k * n`` for the
+    k-th measure; what remains is the count ``w`` of strictly worse people.
+    """
+    n = people.agg(F.count(F.lit(1)).alias("_n"))
+    values = None
+    for k, (column, larger_is_worse, _) in enumerate(RFM_MEASURES):
+        key = F.col(column).cast("decimal(20,2)")
+        part = people.groupBy(F.lit(k).alias("_m"), (-key if larger_is_worse else key).alias("_key")).agg(
+            F.count(F.lit(1)).alias("_count")
+        )
+        values = part if values is None else values.unionByName(part)
+    ranked = ordered_index(values, [F.asc("_m"), F.asc("_key")], sums=["_count"]).crossJoin(F.broadcast(n))
+    ranked = ranked.select(
+        "_m",
+        "_key",
+        (F.call_function("div", (F.col("running__count") - F.col("_count") - F.col("_m") * F.col("_n")) * 5, F.col("_n"))
+         + 1).cast("int").alias("_score"),
+    )
+    scored = people
+    for k, (column, larger_is_worse, score) in enumerate(RFM_MEASURES):
+        key = F.col(column).cast("decimal(20,2)")
+        lookup = ranked.where(F.col("_m") == k).select(F.col("_key").alias(f"_k{k}"), F.col("_score").alias(score))
+        scored = scored.withColumn(f"_k{k}", -key if larger_is_worse else key).join(lookup, f"_k{k}").drop(f"_k{k}")
+    return scored
+
+
 def customer_state_revenue(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Paid orders, buying people and payment revenue per customer state, with revenue share."""
     per_state = (

@@ -44,11 +44,19 @@ def _check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+_checked: set[str] = set()
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one marketplace table with its declared schema, failing on a type mismatch."""
+    """Read one marketplace table with its declared schema, failing on a type mismatch.
+
+    The stored schema is checked once per path and process.
+    """
     declared = SCHEMAS[name]
     path = table_path(root, name)
-    _check_schema(name, spark.read.parquet(path).schema, declared)
+    if path not in _checked:
+        _check_schema(name, spark.read.parquet(path).schema, declared)
+        _checked.add(path)
     return spark.read.schema(declared).parquet(path)
 
 
