@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.sources.schemas import PRIMARY_KEYS, TABLE_NAMES, TEXT_WIDTHS
+from marketlens.sources.schemas import PRIMARY_KEYS, SCHEMAS, TABLE_NAMES, TEXT_WIDTHS
 from marketlens.sources.tables import load_tables, table_job
 
 
@@ -179,6 +179,13 @@ STRING_LENGTH_AUDIT_SQL = " UNION ALL ".join(
     for col, width in widths.items()
 )
 
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE {f.name} IS NULL) AS null_rows FROM {t}"
+    for t in TABLE_NAMES
+    for f in SCHEMAS[t].fields
+)
+
 DUPLICATE_ROW_AUDIT_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count, "
     f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "

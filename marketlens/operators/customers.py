@@ -498,3 +498,22 @@ SELECT pm.m AS order_month, count(*) AS active_customers,
 FROM pm JOIN f USING (customer_unique_id)
 GROUP BY 1
 """
+
+LATE_DELIVERY_CHURN_RISK_SQL = """
+WITH p AS (
+  SELECT c.customer_unique_id AS person, o.*
+  FROM shop_orders o JOIN customers c ON c.customer_id = o.customer_id
+  WHERE c.customer_unique_id IS NOT NULL
+), f AS (
+  SELECT person, order_purchase_timestamp AS ts, order_delivered_customer_date AS d, order_estimated_delivery_date AS e,
+         row_number() OVER (PARTITION BY person ORDER BY order_purchase_timestamp NULLS LAST, order_id) AS n
+  FROM p WHERE order_status = 'delivered'
+), r AS (
+  SELECT f.person, CAST(f.d AS DATE) > CAST(f.e AS DATE) AS first_order_late,
+         EXISTS (SELECT 1 FROM p q WHERE q.person = f.person AND q.order_purchase_timestamp > f.ts) AS returned
+  FROM f WHERE n = 1 AND d IS NOT NULL AND e IS NOT NULL
+)
+SELECT first_order_late, count(*) AS people, count(*) FILTER (WHERE returned) AS returned,
+       (2 * count(*) FILTER (WHERE returned) * 10000 + count(*)) // (2 * count(*)) / 100.0 AS return_rate_pct
+FROM r GROUP BY 1
+"""

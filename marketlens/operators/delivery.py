@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import calendar_days
 from marketlens.functions.numeric import MONEY_TOTAL, count_mean, percent
+from marketlens.functions.text import strip_space
 from marketlens.functions.tiers import ladder
 from marketlens.operators.facts import (
     delivered,
@@ -160,7 +161,7 @@ def order_lifecycle_audit(orders: DataFrame) -> DataFrame:
 
 
 def _normalized_state(c: str) -> Column:
-    return F.upper(F.trim(F.col(c)))
+    return F.upper(strip_space(c))
 
 
 def _seller_customer_units(
@@ -383,3 +384,21 @@ SELECT geolocation_zip_code_prefix, count(*) AS points, avg(CAST(geolocation_lat
 FROM p LEFT JOIN b USING (geolocation_zip_code_prefix)
 GROUP BY 1
 """
+
+INTRA_STATE_DELIVERY_SQL = """
+WITH u AS (SELECT DISTINCT order_id, seller_id FROM order_items),
+j AS (
+  SELECT CASE WHEN upper(trim(c.customer_state)) = upper(trim(s.seller_state)) THEN 'same_state'
+              ELSE 'cross_state' END AS route,
+         date_diff('day', CAST(o.order_purchase_timestamp AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS days,
+         CAST(o.order_delivered_customer_date AS DATE) > CAST(o.order_estimated_delivery_date AS DATE) AS late
+  FROM u JOIN shop_orders o ON o.order_id = u.order_id
+  JOIN customers c ON c.customer_id = o.customer_id JOIN sellers s ON s.seller_id = u.seller_id
+  WHERE o.order_status = 'delivered' AND o.order_purchase_timestamp IS NOT NULL
+    AND o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL
+    AND c.customer_state IS NOT NULL AND s.seller_state IS NOT NULL
+), g AS (SELECT route, count(*) AS n, CAST(sum(days) AS HUGEINT) AS d, count(*) FILTER (WHERE late) AS l FROM j GROUP BY 1)
+SELECT route, n AS units, sign(d) * ((2 * abs(d) * 100 + n) // (2 * n)) / 100.0 AS avg_delivery_days,
+       (2 * l * 10000 + n) // (2 * n) / 100.0 AS late_pct
+FROM g
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import count_mean, percent
+from marketlens.functions.text import strip_space
 from marketlens.operators.delivery import arrived_late_by_date, delay_tier
 from marketlens.operators.facts import delivered
 from marketlens.sources.tables import table_job
@@ -48,7 +49,7 @@ def review_comment_profile(reviews: DataFrame) -> DataFrame:
     A comment is a message that is not empty once Unicode white space is
     trimmed from both ends; length counts code points.
     """
-    trimmed = F.regexp_replace(F.col("review_comment_message"), r"(?U)^\s+|\s+$", "")
+    trimmed = strip_space("review_comment_message")
     n = F.length(trimmed)
     per_score = (
         reviews.distinct()

@@ -442,3 +442,42 @@ SELECT 'state', customer_state, NULL, count(*), sum(price) FROM j GROUP BY 2
 UNION ALL
 SELECT 'total', NULL, NULL, count(*), sum(price) FROM j
 """
+
+SELLER_SCORECARD_SQL = """
+WITH v AS (
+  SELECT seller_id, count(*) AS item_rows, count(DISTINCT order_id) AS distinct_orders,
+         sum(price) AS revenue, sum(freight_value) AS freight
+  FROM order_items GROUP BY 1
+), d AS (
+  SELECT p.seller_id, count(*) AS n,
+         count(*) FILTER (WHERE CAST(o.order_delivered_customer_date AS DATE)
+                                > CAST(o.order_estimated_delivery_date AS DATE)) AS late
+  FROM (SELECT DISTINCT seller_id, order_id FROM order_items) p JOIN shop_orders o ON o.order_id = p.order_id
+  WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+    AND o.order_estimated_delivery_date IS NOT NULL
+  GROUP BY 1
+)
+SELECT s.seller_id, s.seller_state, coalesce(v.item_rows, 0) AS item_rows,
+       coalesce(v.distinct_orders, 0) AS distinct_orders, v.revenue, v.freight,
+       coalesce(d.n, 0) AS delivered_orders, coalesce(d.late, 0) AS late_orders,
+       CASE WHEN coalesce(d.n, 0) = 0 THEN NULL ELSE (2 * d.late * 10000 + d.n) // (2 * d.n) / 100.0 END AS late_pct
+FROM sellers s LEFT JOIN v ON v.seller_id = s.seller_id LEFT JOIN d ON d.seller_id = s.seller_id
+"""
+
+SELLER_MONTHLY_GROWTH_SQL = """
+WITH m AS (
+  SELECT i.seller_id, strftime(o.order_purchase_timestamp, '%Y-%m') AS order_month,
+         year(o.order_purchase_timestamp) * 12 + month(o.order_purchase_timestamp) AS k, sum(i.price) AS revenue
+  FROM order_items i JOIN shop_orders o ON o.order_id = i.order_id
+  WHERE o.order_status = 'delivered' AND o.order_purchase_timestamp IS NOT NULL AND i.seller_id IS NOT NULL
+  GROUP BY 1, 2, 3
+), p AS (
+  SELECT a.seller_id, a.order_month, a.revenue, b.revenue AS prev_month_revenue,
+         CAST((a.revenue - b.revenue) * 100 AS HUGEINT) * 10000 AS n, CAST(b.revenue * 100 AS HUGEINT) AS d
+  FROM m a LEFT JOIN m b ON a.seller_id = b.seller_id AND b.k = a.k - 1
+)
+SELECT seller_id, order_month, revenue, prev_month_revenue,
+       CASE WHEN d IS NULL OR d = 0 OR n IS NULL THEN NULL
+            ELSE sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) / 100.0 END AS change_pct
+FROM p
+"""
