@@ -45,7 +45,9 @@ def ordered_index(
 
     ``order`` must be a total order (end it with a unique key) for positions
     to be deterministic. For each column ``c`` in ``sums`` a column
-    ``running_<c>`` holds the sum of ``c`` over this row and all rows before it.
+    ``running_<c>`` holds the sum of ``c`` over this row and all rows before it
+    and ``grand_<c>`` the sum over all rows (from the per-slice summary, so
+    the input is not aggregated a second time).
     """
     n_parts = _partitions(df, partitions)
     sliced = (
@@ -63,10 +65,12 @@ def ordered_index(
         F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(f"_total_{c}") for c in sums]
     )
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
     offsets = summary.select(
         _PART,
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
         *[F.sum(f"_total_{c}").over(before).alias(f"_before_{c}") for c in sums],
+        *[F.sum(f"_total_{c}").over(everything).alias(f"grand_{c}") for c in sums],
     )
     out = local.join(F.broadcast(offsets), _PART).withColumn(
         position, F.col("_rows_before") + F.col("_local_pos")
@@ -98,9 +102,11 @@ def rank_values(
 
     With ``descending`` the rows before are those with a greater value; NULL
     counts as the smallest value either way. ``1 + rows_before`` is SQL
-    ``RANK`` and ``1 + values_before`` is ``DENSE_RANK``.
+    ``RANK`` and ``1 + values_before`` is ``DENSE_RANK``. The input is
+    checkpointed first because it is read twice (counted, then joined).
     """
     key = "_rank_value"
+    df = df.checkpoint(eager=True)
     counts = df.groupBy(F.col(value).alias(key)).agg(F.count(F.lit(1)).alias("_n"))
     order = F.desc_nulls_last(key) if descending else F.asc_nulls_first(key)
     indexed = ordered_index(counts, [order], sums=["_n"], partitions=partitions).select(

@@ -30,22 +30,18 @@ def _stack(one_row: DataFrame, items: list[tuple[str, list[str]]], names: list[s
 
 
 def key_audit(name: str, df: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """One row for one table: NULL-key rows, repeated key values and rows beyond the first."""
+    """One row for one table: NULL-key rows, repeated key values and rows beyond the first.
+
+    One aggregation by key (partial on the map side), then a global one.
+    """
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-    nulls = df.agg(F.count_if(any_null).alias("null_key_rows"))
-    repeats = (
-        df.where(~any_null)
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .agg(
-            F.count(F.lit(1)).alias("duplicate_keys"),
-            F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("excess_rows"),
-        )
-    )
-    return nulls.crossJoin(repeats).select(
-        F.lit(name).alias("table_name"), "null_key_rows", "duplicate_keys", "excess_rows"
-    )
+    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).withColumn("_null", any_null)
+    repeated = ~F.col("_null") & (F.col("_n") > 1)
+    return per_key.agg(
+        F.coalesce(F.sum(F.when(F.col("_null"), F.col("_n"))), F.lit(0)).alias("null_key_rows"),
+        F.count_if(repeated).alias("duplicate_keys"),
+        F.coalesce(F.sum(F.when(repeated, F.col("_n") - 1)), F.lit(0)).alias("excess_rows"),
+    ).select(F.lit(name).alias("table_name"), "null_key_rows", "duplicate_keys", "excess_rows")
 
 
 def primary_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
@@ -98,11 +94,8 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
         items = []
         for i, col in enumerate(df.columns):
             aggs.append(F.count_if(F.col(col).isNull()).alias(f"n{i}"))
-            items.append((col, [f"n{i}"]))
-        one_row = df.agg(*aggs)
-        stacked = _stack(one_row, items, ["column_name", "null_rows"]).crossJoin(
-            one_row.select("_rows")
-        )
+            items.append((col, [f"n{i}", "_rows"]))
+        stacked = _stack(df.agg(*aggs), items, ["column_name", "null_rows", "_rows"])
         frames.append(
             stacked.select(
                 F.lit(name).alias("table_name"),
@@ -115,13 +108,20 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_row_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: all rows, distinct rows (NULL equal to NULL) and the excess."""
+    """Per table: all rows, distinct rows (NULL equal to NULL) and the excess.
+
+    One aggregation over all columns counts each distinct row's copies; a
+    global sum of those counts gives the row count in the same pass.
+    """
     frames = []
     for name, df in tables.items():
-        total = df.agg(F.count(F.lit(1)).alias("row_count"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        counts = copies.agg(
+            F.coalesce(F.sum("_copies"), F.lit(0)).alias("row_count"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+        )
         frames.append(
-            total.crossJoin(distinct).select(
+            counts.select(
                 F.lit(name).alias("table_name"),
                 "row_count",
                 "distinct_rows",

@@ -115,9 +115,9 @@ def lifetime_value(customers: DataFrame, orders: DataFrame, payments: DataFrame)
     rounded mean times orders times the larger of lifespan and 1; any NULL
     factor makes it NULL.
     """
+    paid = paid_orders(delivered(orders), payments, "customer_id", "order_purchase_timestamp")
     per_person = (
-        person_paid_orders(customers, delivered(orders), payments)
-        .join(orders.select("order_id", "order_purchase_timestamp"), "order_id")
+        with_people(paid, customers)
         .groupBy("customer_unique_id")
         .agg(
             F.count(F.lit(1)).alias("total_orders"),
@@ -231,8 +231,9 @@ def _rfm_scores(people: DataFrame) -> DataFrame:
     worse values first inside each measure. Every measure covers all ``n``
     people, so the running count of earlier measures is ``k * n`` for the
     k-th measure; what remains is the count ``w`` of strictly worse people.
+    The per-person table is checkpointed because it is read four times.
     """
-    n = people.agg(F.count(F.lit(1)).alias("_n"))
+    people = people.checkpoint(eager=True)
     values = None
     for k, (column, larger_is_worse, _) in enumerate(RFM_MEASURES):
         key = F.col(column).cast("decimal(20,2)")
@@ -240,7 +241,9 @@ def _rfm_scores(people: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("_count")
         )
         values = part if values is None else values.unionByName(part)
-    ranked = ordered_index(values, [F.asc("_m"), F.asc("_key")], sums=["_count"]).crossJoin(F.broadcast(n))
+    ranked = ordered_index(values, [F.asc("_m"), F.asc("_key")], sums=["_count"]).withColumn(
+        "_n", F.call_function("div", F.col("grand__count"), F.lit(len(RFM_MEASURES)))
+    )
     ranked = ranked.select(
         "_m",
         "_key",

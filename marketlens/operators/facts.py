@@ -10,7 +10,7 @@ their rows would multiply.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,10 +58,12 @@ def with_people(frame: DataFrame, customers: DataFrame, *customer_columns: str)
 
 
 def with_grand_total(df: DataFrame, column: str, name: str) -> DataFrame:
-    """Attach the sum of ``column`` over all rows as ``name``.
+    """Attach the sum of ``column`` over all rows as ``name``, in the same pass.
 
-    The total is a one-row aggregate joined to every row, so the rows stay
-    spread over their partitions instead of meeting in one window task.
+    Only for small, bounded results (one row per status, tier, month, state or
+    band): the whole-frame window gathers those few rows in one task. Joining a
+    separately aggregated total instead would make Spark compute the upstream
+    plan twice. Growing results take their totals from
+    ``marketlens.functions.ranking.ordered_index``.
     """
-    total = df.agg(F.sum(column).alias(name))
-    return df.crossJoin(F.broadcast(total))
+    return df.withColumn(name, F.sum(column).over(Window.partitionBy()))

@@ -41,13 +41,14 @@ def seller_ranking(items: DataFrame, revenue_above: int = 1000) -> DataFrame:
         .select("seller_id", "total_revenue")
         .where(F.col("total_revenue") > revenue_above)
     )
-    kept = with_grand_total(kept, "total_revenue", "_kept_total")
-    share = percent(F.col("total_revenue"), F.col("_kept_total"), part_scale=2, whole_scale=2)
     numbered = ordered_index(
-        kept.withColumn("platform_share", F.concat(share.cast("string"), F.lit("%"))),
+        kept,
         [F.desc("total_revenue"), F.asc_nulls_first("seller_id")],
         position="row_num",
+        sums=["total_revenue"],
     )
+    share = percent(F.col("total_revenue"), F.col("grand_total_revenue"), part_scale=2, whole_scale=2)
+    numbered = numbered.withColumn("platform_share", F.concat(share.cast("string"), F.lit("%")))
     ranked = rank_values(numbered, "total_revenue")
     return ranked.select(
         "seller_id",
@@ -174,31 +175,29 @@ def seller_scorecard(sellers: DataFrame, items: DataFrame, orders: DataFrame) ->
 
     Every sellers row appears, sellers without items included (counts 0).
     """
-    volume = items.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("item_rows"),
-        F.count_distinct("order_id").alias("distinct_orders"),
-        F.sum("price").cast(MONEY_TOTAL).alias("revenue"),
-        F.sum("freight_value").cast(MONEY_TOTAL).alias("freight"),
-    )
     done = delivered(orders).where(
         F.col("order_delivered_customer_date").isNotNull()
         & F.col("order_estimated_delivery_date").isNotNull()
     )
-    late = (
-        calendar_days("order_delivered_customer_date", "order_estimated_delivery_date") > 0
+    late = calendar_days("order_delivered_customer_date", "order_estimated_delivery_date") > 0
+    per_pair = items.groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("price").alias("_revenue"),
+        F.sum("freight_value").alias("_freight"),
     )
-    lateness = (
-        items.select("seller_id", "order_id")
-        .distinct()
-        .join(done.select("order_id", late.alias("_late")), "order_id")
+    per_seller = (
+        per_pair.join(done.select("order_id", F.lit(True).alias("_done"), late.alias("_late")), "order_id", "left")
         .groupBy("seller_id")
-        .agg(F.count(F.lit(1)).alias("delivered_orders"), F.count_if("_late").alias("late_orders"))
-    )
-    card = (
-        sellers.select("seller_id", "seller_state")
-        .join(volume, "seller_id", "left")
-        .join(lateness, "seller_id", "left")
+        .agg(
+            F.sum("_rows").alias("item_rows"),
+            F.count("order_id").alias("distinct_orders"),
+            F.sum("_revenue").cast(MONEY_TOTAL).alias("revenue"),
+            F.sum("_freight").cast(MONEY_TOTAL).alias("freight"),
+            F.count_if(F.col("_done")).alias("delivered_orders"),
+            F.count_if(F.col("_late")).alias("late_orders"),
+        )
     )
+    card = sellers.select("seller_id", "seller_state").join(per_seller, "seller_id", "left")
     delivered_orders = F.coalesce("delivered_orders", F.lit(0)).alias("delivered_orders")
     late_orders = F.coalesce("late_orders", F.lit(0)).alias("late_orders")
     return card.select(
@@ -236,7 +235,6 @@ def seller_revenue_concentration(items: DataFrame) -> DataFrame:
         .where(F.col("seller_id").isNotNull() & (F.col("priced_rows") > 0))
         .select("seller_id", "total_revenue")
     )
-    revenue = with_grand_total(revenue, "total_revenue", "_all")
     indexed = ordered_index(
         revenue,
         [F.desc("total_revenue"), F.asc("seller_id")],
@@ -247,7 +245,7 @@ def seller_revenue_concentration(items: DataFrame) -> DataFrame:
         "seller_id",
         F.col("revenue_position").cast("long").alias("revenue_position"),
         "total_revenue",
-        percent(F.col("running_total_revenue"), F.col("_all"), part_scale=2, whole_scale=2).alias(
+        percent(F.col("running_total_revenue"), F.col("grand_total_revenue"), part_scale=2, whole_scale=2).alias(
             "cumulative_share_pct"
         ),
     ).orderBy("revenue_position")
