@@ -132,3 +132,19 @@ def test_dashboard_invariants(t):
     clv20 = [tuple(r) for r in customers.customer_lifetime_value(*args).collect()]
     clv50 = [tuple(r)[:-1] for r in customers.clv_tiers(*args).collect()]
     assert clv50[:20] == clv20
+
+
+def test_review_comment_profile_matches_python_strip(t):
+    from marketlens.operators.reviews import review_comment_profile
+
+    got = {r.review_score: r for r in review_comment_profile(t["order_reviews"]).collect()}
+    groups: dict = {}
+    for r in t["order_reviews"].distinct().collect():
+        msg = (r.review_comment_message or "").strip()
+        groups.setdefault(r.review_score, []).append(len(msg) if msg else None)
+    assert got.keys() == groups.keys()
+    for score, lengths in groups.items():
+        comments = [n for n in lengths if n]
+        row = got[score]
+        assert (row.reviews, row.with_comment) == (len(lengths), len(comments))
+        assert row.max_comment_chars == (max(comments) if comments else None)
