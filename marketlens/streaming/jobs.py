@@ -14,9 +14,10 @@ Sinks:
   merged per micro-batch into a ``SnapshotTable``: a replayed batch finds its
   snapshot written and skips it, so restarts neither lose nor repeat rows.
 
-Windowed aggregations run in update mode with a watermark: state of a window
-is dropped once the watermark passes it, and the snapshot always holds the
-latest value of every window, including those still open when the input ends.
+Aggregations run in update mode: the snapshot always holds the latest value
+of every group, including windows still open when the input ends. State is
+bounded either by the calendar (one row per day) or by a watermark (weekly
+seller windows).
 """
 
 from __future__ import annotations
@@ -34,11 +35,10 @@ from marketlens.streaming.snapshots import SnapshotTable
 ORDER_COLUMNS = [f.name for f in SCHEMAS["shop_orders"].fields]
 PAYMENT_COLUMNS = [f.name for f in SCHEMAS["order_payments"].fields]
 
-# How late a row may arrive, in event time, and still count.
-ORDER_LATENESS = "31 days"
-# Deliveries of orders bought around the same time spread over weeks, so the
-# delivered-time watermark allows for that spread on top of arrival delay.
-DELIVERY_LATENESS = "180 days"
+# How far, in delivery time, an order may trail the newest delivery already
+# seen and still count: orders arrive roughly in purchase order, deliveries of
+# orders bought together spread over months, and stragglers add to that.
+DELIVERY_LATENESS = "365 days"
 # A new buying session starts after this many hours without a purchase.
 SESSION_GAP_HOURS = 24
 
@@ -130,14 +130,20 @@ def payment_feed_ingest(
 def daily_order_counts(
     spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = 1
 ) -> DataFrame:
-    """Per purchase day: orders by outcome, counting rows that arrive up to 30 days late."""
+    """Per purchase day: orders by outcome, however late a row arrives.
+
+    Rows come roughly in purchase order, but stragglers can trail the newest
+    purchase seen by well over the 30 days they may arrive late, so a
+    watermark would drop them. The state is one row of counters per calendar
+    day, bounded by the calendar, so it is kept without a watermark and every
+    row counts. Each micro-batch emits the days it changed (update mode) and
+    merges them into the snapshot.
+    """
     ts, status = F.col("order_purchase_timestamp"), F.col("order_status")
     counts = (
         read_stream(spark, source, "shop_orders", files_per_trigger)
         .where(ts.isNotNull())
-        .withColumn("_event", ntz_to_instant(ts))
-        .withWatermark("_event", ORDER_LATENESS)
-        .groupBy(F.window("_event", "1 day").alias("day"))
+        .groupBy(F.to_date(ts).alias("purchase_date"))
         .agg(
             F.count(F.lit(1)).alias("orders"),
             F.count_if(status == "delivered").alias("delivered"),
@@ -147,7 +153,6 @@ def daily_order_counts(
                 "other_status"
             ),
         )
-        .select(F.to_date(instant_to_ntz(F.col("day.start"))).alias("purchase_date"), "orders", "delivered", "shipped", "canceled", "other_status")
     )
     snapshots = SnapshotTable(spark, target)
 

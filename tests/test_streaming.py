@@ -1,5 +1,9 @@
 """Streaming jobs against batch answers, with the input split into files and a restart mid-way.
 
+The order streams are checked on sets stored in arrival order (sf0.001 and
+sf0.01, where some orders trail the newest purchase by over 60 days); the
+odd set is shuffled, so only order-independent jobs run on it.
+
 Each job first sees only the first files, stops, then resumes from its
 checkpoint once the remaining files have arrived; the final table must equal
 the batch result over the whole table.
@@ -53,12 +57,17 @@ def staged(src: str, scratch: str, parts: int = 4):
     return live, lambda: arrive(parts)
 
 
-@pytest.fixture(scope="module")
-def root():
+@pytest.fixture(scope="module", params=[SCALE, "sf0.01", "odd"])
+def root(request):
     base = os.environ.get("TEST_DATA_DIR")
     if not base:
         pytest.skip("TEST_DATA_DIR is not set")
-    return os.path.join(base, SCALE)
+    return os.path.join(base, request.param)
+
+
+def in_arrival_order(root: str) -> None:
+    if root.endswith("odd"):
+        pytest.skip("the odd set is not stored in arrival order")
 
 
 def run_twice(job, live, rest, *args, target, checkpoint):
@@ -68,6 +77,7 @@ def run_twice(job, live, rest, *args, target, checkpoint):
 
 
 def test_order_upsert_equals_latest_arrival(spark, root, scratch):
+    in_arrival_order(root)
     live, rest = staged(f"{root}/shop_orders.parquet", scratch)
     out = run_twice(jobs.order_upsert, live, rest, spark, target=f"{scratch}/t", checkpoint=f"{scratch}/c")
     assert spark_rows(out) == spark_rows(read_table(spark, root, "shop_orders"))
@@ -91,6 +101,7 @@ def test_order_upsert_keeps_the_later_arrival(spark, scratch):
 
 
 def test_daily_order_counts_equal_batch(spark, root, scratch):
+    in_arrival_order(root)
     live, rest = staged(f"{root}/shop_orders.parquet", scratch)
     out = run_twice(jobs.daily_order_counts, live, rest, spark, target=f"{scratch}/t", checkpoint=f"{scratch}/c")
     orders = read_table(spark, root, "shop_orders").where(F.col("order_purchase_timestamp").isNotNull())
@@ -114,6 +125,7 @@ def test_status_revenue_equals_batch(spark, root, scratch):
 
 
 def test_weekly_seller_late_deliveries_equal_batch(spark, root, scratch):
+    in_arrival_order(root)
     live, rest = staged(f"{root}/shop_orders.parquet", scratch)
     items = read_table(spark, root, "order_items")
     out = run_twice(
@@ -167,6 +179,7 @@ def _sessions_by_hand(rows):
 
 
 def test_purchase_sessions_equal_brute_force(spark, root, scratch):
+    in_arrival_order(root)
     live, rest = staged(f"{root}/shop_orders.parquet", scratch)
     customers = read_table(spark, root, "customers")
     out = run_twice(
