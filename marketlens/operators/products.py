@@ -223,6 +223,48 @@ def installments_by_value_band(payments: DataFrame) -> DataFrame:
     )
 
 
+def payment_installment_interest(payments: DataFrame, items: DataFrame) -> DataFrame:
+    """What buyers pay beyond goods and freight, by the order's instalment count.
+
+    Per order, distinct payment rows are summed and the largest
+    ``payment_installments`` is the order's instalment count; distinct item
+    rows give goods (``price``) plus ``freight_value``. Orders with both a
+    payment and an item with a price are compared; the surplus of payments
+    over goods and freight shows the interest charged on instalment plans.
+    Both sides are summed per order before the one-to-one join on
+    ``order_id``, so payments and items never multiply.
+    """
+    paid = payments.distinct().groupBy("order_id").agg(
+        F.sum("payment_value").alias("_paid"),
+        F.max("payment_installments").alias("payment_installments"),
+    )
+    goods = items.distinct().groupBy("order_id").agg(
+        F.sum("price").alias("_goods"),
+        F.sum(F.coalesce(F.col("freight_value"), F.lit(0))).alias("_freight"),
+    )
+    per_order = (
+        paid.join(goods, "order_id")
+        .where(F.col("_paid").isNotNull() & F.col("_goods").isNotNull())
+        .withColumn("_billed", F.col("_goods") + F.col("_freight"))
+    )
+    per_count = per_order.groupBy("payment_installments").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_paid").cast(MONEY_TOTAL).alias("payment_total"),
+        F.sum("_billed").cast(MONEY_TOTAL).alias("goods_and_freight"),
+        F.count_if(F.col("_paid") > F.col("_billed")).alias("_over"),
+    )
+    surplus = (F.col("payment_total") - F.col("goods_and_freight")).cast(MONEY_TOTAL)
+    return per_count.select(
+        F.col("payment_installments").cast("int").alias("payment_installments"),
+        "orders",
+        "payment_total",
+        "goods_and_freight",
+        surplus.alias("surplus"),
+        money_mean(surplus, F.col("orders"), precision=12).alias("avg_surplus_per_order"),
+        percent(surplus, F.col("goods_and_freight"), part_scale=2, whole_scale=2).alias("surplus_pct"),
+        percent(F.col("_over"), F.col("orders")).alias("orders_overpaid_pct"),
+    ).orderBy(F.asc_nulls_first("payment_installments"))
+
 def monthly_kpis(
     orders: DataFrame, items: DataFrame, payments: DataFrame, customers: DataFrame
 ) -> DataFrame:
@@ -291,6 +333,7 @@ run_product_sales_profile = table_job(product_sales_profile, "order_items", "pro
 run_photos_vs_sales = table_job(photos_vs_sales, "products", "order_items")
 run_payment_type_mix = table_job(payment_type_mix, "order_payments")
 run_installments_by_value_band = table_job(installments_by_value_band, "order_payments")
+run_payment_installment_interest = table_job(payment_installment_interest, "order_payments", "order_items")
 run_monthly_kpis = table_job(monthly_kpis, "shop_orders", "order_items", "order_payments", "customers")
 run_weekday_hour_orders = table_job(weekday_hour_orders, "shop_orders")
 
@@ -426,3 +469,30 @@ WITH g AS (
 SELECT weekday, hour, orders, (2 * orders * 10000 + n) // (2 * n) / 100.0 AS pct_of_orders
 FROM g CROSS JOIN a
 """
+
+PAYMENT_INSTALLMENT_INTEREST_SQL = """
+WITH p AS (
+  SELECT order_id, sum(payment_value) AS paid, max(payment_installments) AS payment_installments
+  FROM (SELECT DISTINCT * FROM order_payments) GROUP BY 1
+), g AS (
+  SELECT order_id, sum(price) AS goods, sum(coalesce(freight_value, 0)) AS freight
+  FROM (SELECT DISTINCT * FROM order_items) GROUP BY 1
+), o AS (
+  SELECT p.payment_installments, p.paid, g.goods + g.freight AS billed
+  FROM p JOIN g ON g.order_id = p.order_id WHERE p.paid IS NOT NULL AND g.goods IS NOT NULL
+), c AS (
+  SELECT payment_installments, count(*) AS orders, sum(paid) AS payment_total, sum(billed) AS goods_and_freight,
+         count(*) FILTER (WHERE paid > billed) AS over
+  FROM o GROUP BY 1
+), r AS (
+  SELECT *, payment_total - goods_and_freight AS surplus,
+         CAST((payment_total - goods_and_freight) * 100 AS HUGEINT) AS sn, CAST(goods_and_freight * 100 AS HUGEINT) AS gd
+  FROM c
+)
+SELECT payment_installments, orders, payment_total, goods_and_freight, surplus,
+       sign(sn) * ((2 * abs(sn) + orders) // (2 * orders)) / 100.0 AS avg_surplus_per_order,
+       CASE WHEN gd = 0 THEN NULL ELSE sign(sn) * sign(gd) * ((2 * abs(sn) * 10000 + abs(gd)) // (2 * abs(gd))) / 100.0 END
+         AS surplus_pct,
+       (2 * over * 10000 + orders) // (2 * orders) / 100.0 AS orders_overpaid_pct
+FROM r
+"""

@@ -43,6 +43,45 @@ def review_response_times(reviews: DataFrame) -> DataFrame:
     ).orderBy(F.asc_nulls_first("review_score"))
 
 
+def review_answer_sla_by_seller(reviews: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: reviews of its orders and the share answered within 72 hours.
+
+    A review belongs to every seller with an item in the reviewed order.
+    Unanswered reviews count as not answered in time; answer hours are the
+    mean over answered reviews. The (order, seller) pairs are de-duplicated
+    before the join, so an order's review meets each of its sellers once, and
+    the per-seller counts are partial aggregates, so a seller with a large
+    share of reviews does not gather them in one task.
+    """
+    created, answered_at = F.col("review_creation_date"), F.col("review_answer_timestamp")
+    micros = F.timestamp_diff("MICROSECOND", created, answered_at)
+    order_sellers = (
+        items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
+    )
+    per_seller = (
+        reviews.distinct()
+        .withColumn("_micros", micros)
+        .select("order_id", "_micros")
+        .join(order_sellers, "order_id")
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.count("_micros").alias("answered"),
+            F.count_if(F.col("_micros") <= LATE_ANSWER_HOURS * _MICROS_PER_HOUR).alias(
+                "answered_within_72h"
+            ),
+            F.avg(F.col("_micros") / F.lit(float(_MICROS_PER_HOUR))).alias("avg_answer_hours"),
+        )
+    )
+    return per_seller.select(
+        "seller_id",
+        "reviews",
+        "answered",
+        "answered_within_72h",
+        percent(F.col("answered_within_72h"), F.col("reviews")).alias("within_72h_pct"),
+        "avg_answer_hours",
+    )
+
 def review_comment_profile(reviews: DataFrame) -> DataFrame:
     """Per review score: how often a comment is written and how long comments are.
 
@@ -147,6 +186,7 @@ def category_delivery_performance(
 
 run_review_response_times = table_job(review_response_times, "order_reviews")
 run_review_comment_profile = table_job(review_comment_profile, "order_reviews")
+run_review_answer_sla_by_seller = table_job(review_answer_sla_by_seller, "order_reviews", "order_items")
 run_review_score_by_delay = table_job(review_score_by_delay, "order_reviews", "shop_orders")
 run_category_delivery_performance = table_job(
     category_delivery_performance,
@@ -216,3 +256,19 @@ SELECT l.product_category_name, coalesce(t.product_category_name_english, l.prod
 FROM l LEFT JOIN s USING (product_category_name)
 LEFT JOIN category_translation t ON t.product_category_name = l.product_category_name
 """
+
+REVIEW_ANSWER_SLA_BY_SELLER_SQL = """
+WITH r AS (
+  SELECT order_id, date_diff('microsecond', review_creation_date, review_answer_timestamp) AS us
+  FROM (SELECT DISTINCT * FROM order_reviews)
+), s AS (
+  SELECT DISTINCT order_id, seller_id FROM order_items WHERE seller_id IS NOT NULL
+), g AS (
+  SELECT s.seller_id, count(*) AS reviews, count(us) AS answered,
+         count(*) FILTER (WHERE us <= 72 * 3600000000) AS answered_within_72h, avg(us / 3600000000.0) AS avg_answer_hours
+  FROM r JOIN s ON s.order_id = r.order_id GROUP BY 1
+)
+SELECT seller_id, reviews, answered, answered_within_72h,
+       (2 * answered_within_72h * 10000 + reviews) // (2 * reviews) / 100.0 AS within_72h_pct, avg_answer_hours
+FROM g
+"""

@@ -11,8 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.dates import calendar_days, label_month_index, month_label
-from marketlens.functions.numeric import MONEY_TOTAL, money_mean, percent, ratio
+from marketlens.functions.dates import (
+    calendar_days,
+    label_month_index,
+    month_index,
+    month_label,
+    quarter_index,
+    quarter_label,
+)
+from marketlens.functions.numeric import MONEY_TOTAL, PERCENT, money_mean, percent, ratio
 from marketlens.functions.ranking import ordered_index, rank_values
 from marketlens.operators.facts import delivered, with_grand_total
 from marketlens.sources.tables import table_job
@@ -314,6 +321,111 @@ def seller_monthly_growth(items: DataFrame, orders: DataFrame) -> DataFrame:
     return grown.withColumn("change_pct", change)
 
 
+
+def seller_churn(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Sellers with item sales in a calendar quarter and none in the quarter after.
+
+    Items of every order status count, placed in the quarter of the order's
+    purchase time. The newest quarter with any purchase cannot show churn yet
+    and is left out. ``next_sale_quarter`` is the next quarter in which the
+    seller sold again (NULL if never). Sales are summed per (seller, quarter)
+    first, so the window over a seller holds at most one row per quarter, and
+    the newest quarter is a one-row aggregate.
+    """
+    placed = orders.where(F.col("order_purchase_timestamp").isNotNull()).select(
+        "order_id", quarter_index("order_purchase_timestamp").alias("_q")
+    )
+    per_quarter = (
+        items.where(F.col("seller_id").isNotNull())
+        .select("order_id", "seller_id", "price")
+        .join(placed, "order_id")
+        .groupBy("seller_id", "_q")
+        .agg(
+            F.count(F.lit(1)).alias("item_rows"),
+            F.sum("price").cast(MONEY_TOTAL).alias("quarter_revenue"),
+        )
+    )
+    newest = placed.agg(F.max("_q").alias("_newest"))
+    by_seller = Window.partitionBy("seller_id").orderBy("_q")
+    with_next = per_quarter.withColumn("_next", F.lead("_q").over(by_seller))
+    lapsed = with_next.where(F.col("_next").isNull() | (F.col("_next") > F.col("_q") + 1))
+    return lapsed.join(F.broadcast(newest), F.col("_q") < F.col("_newest")).select(
+        "seller_id",
+        quarter_label("_q").alias("quarter"),
+        "item_rows",
+        "quarter_revenue",
+        F.when(F.col("_next").isNotNull(), quarter_label("_next")).alias("next_sale_quarter"),
+    )
+
+
+def category_monthly_share(
+    items: DataFrame, orders: DataFrame, products: DataFrame, translation: DataFrame
+) -> DataFrame:
+    """Each category's share of a purchase month's item revenue, against the month before.
+
+    Items of delivered orders count. Items whose product is unknown or has no
+    category form the NULL category, so a month's shares add up to 100.
+    ``prev_share_pct`` is the share in the previous calendar month: 0 when
+    that month had item revenue but none in this category, NULL when it had
+    none at all. ``share_change_pct`` is the difference in percentage points.
+    Revenue is summed per (product, month) before the product join; the
+    windows then see one row per (category, month).
+    """
+    done = delivered(orders).where(F.col("order_purchase_timestamp").isNotNull())
+    per_product = (
+        items.select("order_id", "product_id", "price")
+        .join(done.select("order_id", month_index("order_purchase_timestamp").alias("_m")), "order_id")
+        .groupBy("product_id", "_m")
+        .agg(F.sum("price").alias("_rev"))
+    )
+    categorized = products.select("product_id", "product_category_name")
+    per_category = (
+        per_product.join(categorized, "product_id", "left")
+        .groupBy("product_category_name", "_m")
+        .agg(F.sum("_rev").cast(MONEY_TOTAL).alias("revenue"))
+        .where(F.col("revenue").isNotNull())
+    )
+    month_total = F.sum("revenue").over(Window.partitionBy("_m")).cast(MONEY_TOTAL)
+    shared = per_category.withColumn("month_revenue", month_total).withColumn(
+        "share_pct", percent(F.col("revenue"), F.col("month_revenue"), part_scale=2, whole_scale=2)
+    )
+    by_category = Window.partitionBy("product_category_name").orderBy("_m")
+    prev_m = F.lag("_m").over(by_category)
+    # One row per (category, month) at any data size: a single ordered
+    # window over them finds whether the previous month sold anything.
+    previous_month = Window.orderBy("_m").rangeBetween(-1, -1)
+    prev_sold = F.max("_m").over(previous_month).isNotNull()
+    prev_share = (
+        F.when(prev_m == F.col("_m") - 1, F.lag("share_pct").over(by_category))
+        .when(prev_sold, F.lit(0))
+        .cast(PERCENT)
+    )
+    return (
+        shared.withColumn("prev_share_pct", prev_share)
+        .select(
+            F.format_string("%04d-%02d", F.floor((F.col("_m") - 1) / 12), (F.col("_m") - 1) % 12 + 1).alias(
+                "order_month"
+            ),
+            "product_category_name",
+            "revenue",
+            "month_revenue",
+            "share_pct",
+            "prev_share_pct",
+            (F.col("share_pct") - F.col("prev_share_pct")).cast(PERCENT).alias("share_change_pct"),
+        )
+        .join(translation, "product_category_name", "left")
+        .select(
+            "order_month",
+            "product_category_name",
+            "product_category_name_english",
+            "revenue",
+            "month_revenue",
+            "share_pct",
+            "prev_share_pct",
+            "share_change_pct",
+        )
+    )
+
 run_seller_ranking = table_job(seller_ranking, "order_items")
 run_top_sellers_by_state = table_job(top_sellers_by_state, "order_items", "sellers")
 run_top_seller_by_category = table_job(top_seller_by_category, "order_items", "products")
@@ -328,6 +440,10 @@ run_revenue_rollup_state_category = table_job(
     revenue_rollup_state_category, "order_items", "shop_orders", "customers", "products"
 )
 run_seller_monthly_growth = table_job(seller_monthly_growth, "order_items", "shop_orders")
+run_seller_churn = table_job(seller_churn, "order_items", "shop_orders")
+run_category_monthly_share = table_job(
+    category_monthly_share, "order_items", "shop_orders", "products", "category_translation"
+)
 
 
 # DuckDB statements stating the same results, used by the tests.
@@ -479,3 +595,46 @@ SELECT seller_id, order_month, revenue, prev_month_revenue,
             ELSE sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) / 100.0 END AS change_pct
 FROM p
 """
+
+SELLER_CHURN_SQL = """
+WITH p AS (
+  SELECT order_id, year(order_purchase_timestamp) * 4 + quarter(order_purchase_timestamp) - 1 AS q
+  FROM shop_orders WHERE order_purchase_timestamp IS NOT NULL
+), s AS (
+  SELECT i.seller_id, p.q, count(*) AS item_rows, sum(i.price) AS quarter_revenue
+  FROM order_items i JOIN p ON p.order_id = i.order_id
+  WHERE i.seller_id IS NOT NULL GROUP BY 1, 2
+), n AS (
+  SELECT *, lead(q) OVER (PARTITION BY seller_id ORDER BY q) AS nq FROM s
+)
+SELECT seller_id, CAST(q // 4 AS VARCHAR) || '-Q' || CAST(q % 4 + 1 AS VARCHAR) AS quarter, item_rows, quarter_revenue,
+       CASE WHEN nq IS NULL THEN NULL ELSE CAST(nq // 4 AS VARCHAR) || '-Q' || CAST(nq % 4 + 1 AS VARCHAR) END
+         AS next_sale_quarter
+FROM n WHERE (nq IS NULL OR nq > q + 1) AND q < (SELECT max(q) FROM p)
+"""
+
+CATEGORY_MONTHLY_SHARE_SQL = """
+WITH c AS (
+  SELECT pr.product_category_name, strftime(o.order_purchase_timestamp, '%Y-%m') AS order_month,
+         year(o.order_purchase_timestamp) * 12 + month(o.order_purchase_timestamp) AS k, sum(i.price) AS revenue
+  FROM order_items i JOIN shop_orders o ON o.order_id = i.order_id
+  LEFT JOIN products pr ON pr.product_id = i.product_id
+  WHERE o.order_status = 'delivered' AND o.order_purchase_timestamp IS NOT NULL
+  GROUP BY 1, 2, 3 HAVING sum(i.price) IS NOT NULL
+), t AS (
+  SELECT k, sum(revenue) AS month_revenue FROM c GROUP BY 1
+), s AS (
+  SELECT c.*, t.month_revenue,
+         CASE WHEN t.month_revenue = 0 THEN NULL ELSE
+           sign(c.revenue) * sign(t.month_revenue) * ((2 * abs(CAST(c.revenue * 100 AS HUGEINT)) * 10000 + abs(CAST(t.month_revenue * 100 AS HUGEINT)))
+             // (2 * abs(CAST(t.month_revenue * 100 AS HUGEINT)))) / 100.0 END AS share_pct
+  FROM c JOIN t ON t.k = c.k
+)
+SELECT a.order_month, a.product_category_name, tr.product_category_name_english, a.revenue, a.month_revenue, a.share_pct,
+       CASE WHEN b.k IS NOT NULL THEN b.share_pct WHEN pt.k IS NOT NULL THEN 0 END AS prev_share_pct,
+       a.share_pct - CASE WHEN b.k IS NOT NULL THEN b.share_pct WHEN pt.k IS NOT NULL THEN 0 END AS share_change_pct
+FROM s a
+LEFT JOIN s b ON b.product_category_name IS NOT DISTINCT FROM a.product_category_name AND b.k = a.k - 1
+LEFT JOIN t pt ON pt.k = a.k - 1
+LEFT JOIN category_translation tr ON tr.product_category_name = a.product_category_name
+"""
