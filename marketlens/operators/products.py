@@ -265,6 +265,50 @@ def payment_installment_interest(payments: DataFrame, items: DataFrame) -> DataF
         percent(F.col("_over"), F.col("orders")).alias("orders_overpaid_pct"),
     ).orderBy(F.asc_nulls_first("payment_installments"))
 
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def approval_time_by_payment_type(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """How long payment approval takes, per payment type used on the order.
+
+    An order paid with two types counts under each. ``orders`` counts orders
+    with a purchase time, ``approved_orders`` those also approved; hours are
+    from purchase to approval, and the two shares are of approved orders.
+    Distinct (order, type) pairs are formed first, so an order's repeated
+    payment rows add nothing; the per-type counts are partial aggregates over
+    the handful of payment types.
+    """
+    order_types = (
+        payments.where(F.col("payment_type").isNotNull()).select("order_id", "payment_type").distinct()
+    )
+    hours = (
+        F.timestamp_diff("MICROSECOND", F.col("order_purchase_timestamp"), F.col("order_approved_at"))
+        / F.lit(float(_MICROS_PER_HOUR))
+    )
+    timed = orders.where(F.col("order_purchase_timestamp").isNotNull()).select(
+        "order_id", hours.alias("_hours")
+    )
+    per_type = (
+        order_types.join(timed, "order_id")
+        .groupBy("payment_type")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count("_hours").alias("approved_orders"),
+            F.avg("_hours").alias("avg_approval_hours"),
+            F.count_if(F.col("_hours") <= 1).alias("_fast"),
+            F.count_if(F.col("_hours") > 24).alias("_slow"),
+        )
+    )
+    approved = F.col("approved_orders")
+    return per_type.select(
+        "payment_type",
+        "orders",
+        "approved_orders",
+        "avg_approval_hours",
+        percent(F.col("_fast"), approved).alias("within_1h_pct"),
+        percent(F.col("_slow"), approved).alias("over_24h_pct"),
+    ).orderBy(F.desc("orders"), "payment_type")
+
 def monthly_kpis(
     orders: DataFrame, items: DataFrame, payments: DataFrame, customers: DataFrame
 ) -> DataFrame:
@@ -334,6 +378,7 @@ run_photos_vs_sales = table_job(photos_vs_sales, "products", "order_items")
 run_payment_type_mix = table_job(payment_type_mix, "order_payments")
 run_installments_by_value_band = table_job(installments_by_value_band, "order_payments")
 run_payment_installment_interest = table_job(payment_installment_interest, "order_payments", "order_items")
+run_approval_time_by_payment_type = table_job(approval_time_by_payment_type, "shop_orders", "order_payments")
 run_monthly_kpis = table_job(monthly_kpis, "shop_orders", "order_items", "order_payments", "customers")
 run_weekday_hour_orders = table_job(weekday_hour_orders, "shop_orders")
 
@@ -496,3 +541,22 @@ SELECT payment_installments, orders, payment_total, goods_and_freight, surplus,
        (2 * over * 10000 + orders) // (2 * orders) / 100.0 AS orders_overpaid_pct
 FROM r
 """
+
+APPROVAL_TIME_BY_PAYMENT_TYPE_SQL = """
+WITH t AS (
+  SELECT DISTINCT order_id, payment_type FROM order_payments WHERE payment_type IS NOT NULL
+), h AS (
+  SELECT t.payment_type, date_diff('microsecond', o.order_purchase_timestamp, o.order_approved_at) / 3600000000.0 AS hours
+  FROM t JOIN shop_orders o ON o.order_id = t.order_id WHERE o.order_purchase_timestamp IS NOT NULL
+), g AS (
+  SELECT payment_type, count(*) AS orders, count(hours) AS approved_orders, avg(hours) AS avg_approval_hours,
+         count(*) FILTER (WHERE hours <= 1) AS fast, count(*) FILTER (WHERE hours > 24) AS slow
+  FROM h GROUP BY 1
+)
+SELECT payment_type, orders, approved_orders, avg_approval_hours,
+       CASE WHEN approved_orders = 0 THEN NULL ELSE (2 * fast * 10000 + approved_orders) // (2 * approved_orders) / 100.0 END
+         AS within_1h_pct,
+       CASE WHEN approved_orders = 0 THEN NULL ELSE (2 * slow * 10000 + approved_orders) // (2 * approved_orders) / 100.0 END
+         AS over_24h_pct
+FROM g
+"""

@@ -426,6 +426,43 @@ def category_monthly_share(
         )
     )
 
+
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def seller_dispatch_delays(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: item rows handed to the carrier, and how many after their shipping limit.
+
+    Only items with a shipping limit, in orders with a carrier hand-over time,
+    count; each item row counts once, as in the other seller analyses.
+    ``avg_margin_hours`` is the mean of (limit - hand-over) in hours, positive
+    when items leave early. The per-seller sums are partial aggregates, so a
+    seller holding a large share of item rows is folded on the map side.
+    """
+    handed = orders.where(F.col("order_delivered_carrier_date").isNotNull()).select(
+        "order_id", "order_delivered_carrier_date"
+    )
+    margin = F.timestamp_diff("MICROSECOND", F.col("order_delivered_carrier_date"), F.col("shipping_limit_date"))
+    per_seller = (
+        items.where(F.col("seller_id").isNotNull() & F.col("shipping_limit_date").isNotNull())
+        .select("order_id", "seller_id", "shipping_limit_date")
+        .join(handed, "order_id")
+        .withColumn("_margin", margin)
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("dispatched_items"),
+            F.count_if(F.col("_margin") < 0).alias("late_dispatch_items"),
+            F.avg(F.col("_margin") / F.lit(float(_MICROS_PER_HOUR))).alias("avg_margin_hours"),
+        )
+    )
+    return per_seller.select(
+        "seller_id",
+        "dispatched_items",
+        "late_dispatch_items",
+        percent(F.col("late_dispatch_items"), F.col("dispatched_items")).alias("late_dispatch_pct"),
+        "avg_margin_hours",
+    )
+
 run_seller_ranking = table_job(seller_ranking, "order_items")
 run_top_sellers_by_state = table_job(top_sellers_by_state, "order_items", "sellers")
 run_top_seller_by_category = table_job(top_seller_by_category, "order_items", "products")
@@ -441,6 +478,7 @@ run_revenue_rollup_state_category = table_job(
 )
 run_seller_monthly_growth = table_job(seller_monthly_growth, "order_items", "shop_orders")
 run_seller_churn = table_job(seller_churn, "order_items", "shop_orders")
+run_seller_dispatch_delays = table_job(seller_dispatch_delays, "order_items", "shop_orders")
 run_category_monthly_share = table_job(
     category_monthly_share, "order_items", "shop_orders", "products", "category_translation"
 )
@@ -638,3 +676,19 @@ LEFT JOIN s b ON b.product_category_name IS NOT DISTINCT FROM a.product_category
 LEFT JOIN t pt ON pt.k = a.k - 1
 LEFT JOIN category_translation tr ON tr.product_category_name = a.product_category_name
 """
+
+SELLER_DISPATCH_DELAYS_SQL = """
+WITH r AS (
+  SELECT i.seller_id, date_diff('microsecond', o.order_delivered_carrier_date, i.shipping_limit_date) AS us
+  FROM order_items i JOIN shop_orders o ON o.order_id = i.order_id
+  WHERE i.seller_id IS NOT NULL AND i.shipping_limit_date IS NOT NULL AND o.order_delivered_carrier_date IS NOT NULL
+), g AS (
+  SELECT seller_id, count(*) AS dispatched_items, count(*) FILTER (WHERE us < 0) AS late_dispatch_items,
+         avg(us / 3600000000.0) AS avg_margin_hours
+  FROM r GROUP BY 1
+)
+SELECT seller_id, dispatched_items, late_dispatch_items,
+       (2 * late_dispatch_items * 10000 + dispatched_items) // (2 * dispatched_items) / 100.0 AS late_dispatch_pct,
+       avg_margin_hours
+FROM g
+"""

@@ -1,4 +1,5 @@
-"""Seller churn, category monthly shares, instalment surcharge and per-seller answer rates.
+"""Seller churn and dispatch delays, category monthly shares, instalment surcharge,
+approval times by payment type and per-seller answer rates.
 
 Every input row is made up for the test; expected rows were worked out by hand.
 """
@@ -141,3 +142,45 @@ def test_review_answer_sla_by_seller(spark):
     ]
     assert abs(got[0][5] - (72 + 72 + 1 / 60) / 2) < 1e-9
     assert abs(got[1][5] - (72 + 1 / 60)) < 1e-9
+
+
+def test_seller_dispatch_delays(spark):
+    o = frame(spark, "shop_orders", [
+        ("a", "c", "delivered", when("2018-01-01 00:00"), None, when("2018-01-03 12:00"), None, None),
+        ("b", "c", "shipped", when("2018-01-01 00:00"), None, when("2018-01-05 00:00"), None, None),
+        ("c", "c", "processing", when("2018-01-01 00:00"), None, None, None, None),  # not handed over
+    ])
+    limit = when("2018-01-04 00:00")
+    it = frame(spark, "order_items", [
+        ("a", 1, "p", "s1", limit, D("1.00"), None),  # 12 h early
+        ("a", 2, "p", "s1", limit, D("1.00"), None),  # 12 h early
+        ("b", 1, "p", "s1", limit, D("1.00"), None),  # 24 h late
+        ("b", 2, "p", "s2", None, D("1.00"), None),   # no limit
+        ("c", 1, "p", "s2", limit, D("1.00"), None),
+    ])
+    got = rows(se.seller_dispatch_delays(it, o))
+    assert got == [("s1", 3, 1, D("33.33"), 0.0)]
+
+
+def test_approval_time_by_payment_type_counts_each_type_of_an_order(spark):
+    o = frame(spark, "shop_orders", [
+        ("a", "c", "delivered", when("2018-01-01 00:00"), when("2018-01-01 00:30"), None, None, None),
+        ("b", "c", "delivered", when("2018-01-01 00:00"), when("2018-01-02 02:00"), None, None, None),
+        ("c", "c", "canceled", when("2018-01-01 00:00"), None, None, None, None),
+        ("d", "c", "delivered", None, when("2018-01-01 00:00"), None, None, None),  # no purchase time
+    ])
+    pay = frame(spark, "order_payments", [
+        ("a", 1, "credit_card", 1, D("10.00")),
+        ("a", 2, "credit_card", 1, D("10.00")),
+        ("b", 1, "credit_card", 2, D("10.00")),
+        ("b", 2, "voucher", 1, D("5.00")),
+        ("c", 1, "boleto", 1, D("7.00")),
+        ("d", 1, "boleto", 1, D("7.00")),
+    ])
+    got = [tuple(r) for r in pr.approval_time_by_payment_type(o, pay).collect()]
+    assert [r[:3] + r[4:] for r in got] == [
+        ("credit_card", 2, 2, D("50.00"), D("50.00")),
+        ("boleto", 1, 0, None, None),
+        ("voucher", 1, 1, D("0.00"), D("100.00")),
+    ]
+    assert abs(got[0][3] - (0.5 + 26) / 2) < 1e-9 and got[1][3] is None and got[2][3] == 26.0
