@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.dates import calendar_days
+from marketlens.functions.dates import calendar_days, month_label
 from marketlens.functions.numeric import MONEY_TOTAL, count_mean, percent
 from marketlens.functions.text import strip_space
 from marketlens.functions.tiers import ladder
@@ -131,6 +131,41 @@ def estimate_padding_by_state(customers: DataFrame, orders: DataFrame) -> DataFr
     ).orderBy(F.asc_nulls_first("customer_state"))
 
 
+def monthly_delivery_performance(orders: DataFrame) -> DataFrame:
+    """Per purchase month of delivered orders: promised and actual days and the late share.
+
+    Orders need purchase, delivery and estimate times; days are calendar days
+    and late means delivered on a later date than estimated. One aggregation
+    over the orders, keyed by month.
+    """
+    per_month = (
+        fully_timed_deliveries(orders)
+        .select(
+            month_label(PURCHASED_AT).alias("order_month"),
+            calendar_days(ESTIMATED_AT, PURCHASED_AT).alias("_promised"),
+            calendar_days(DELIVERED_AT, PURCHASED_AT).alias("_actual"),
+            arrived_late_by_date().alias("_is_late"),
+        )
+        .groupBy("order_month")
+        .agg(
+            F.count(F.lit(1)).alias("delivered_orders"),
+            F.sum("_promised").alias("_p"),
+            F.sum("_actual").alias("_a"),
+            F.max("_actual").alias("max_actual_days"),
+            F.count_if("_is_late").alias("late_orders"),
+        )
+    )
+    n = F.col("delivered_orders")
+    return per_month.select(
+        "order_month",
+        "delivered_orders",
+        count_mean(F.col("_p"), n).alias("avg_promised_days"),
+        count_mean(F.col("_a"), n).alias("avg_actual_days"),
+        "max_actual_days",
+        "late_orders",
+        percent(F.col("late_orders"), n).alias("late_pct"),
+    ).orderBy("order_month")
+
 def order_lifecycle_audit(orders: DataFrame) -> DataFrame:
     """Six status/timestamp contradictions, one row each with a count and the smallest order id.
 
@@ -291,6 +326,7 @@ run_delivery_delay_tiers = table_job(delivery_delay_tiers, "shop_orders", "order
 run_late_order_summary = table_job(late_order_summary, "shop_orders", "order_payments")
 run_estimate_padding_by_state = table_job(estimate_padding_by_state, "customers", "shop_orders")
 run_order_lifecycle_audit = table_job(order_lifecycle_audit, "shop_orders")
+run_monthly_delivery_performance = table_job(monthly_delivery_performance, "shop_orders")
 run_intra_state_delivery = table_job(
     intra_state_delivery, "order_items", "sellers", "shop_orders", "customers"
 )
@@ -402,3 +438,24 @@ SELECT route, n AS units, sign(d) * ((2 * abs(d) * 100 + n) // (2 * n)) / 100.0
        (2 * l * 10000 + n) // (2 * n) / 100.0 AS late_pct
 FROM g
 """
+
+MONTHLY_DELIVERY_PERFORMANCE_SQL = """
+WITH d AS (
+  SELECT strftime(order_purchase_timestamp, '%Y-%m') AS order_month,
+         date_diff('day', CAST(order_purchase_timestamp AS DATE), CAST(order_estimated_delivery_date AS DATE)) AS promised,
+         date_diff('day', CAST(order_purchase_timestamp AS DATE), CAST(order_delivered_customer_date AS DATE)) AS actual,
+         CAST(order_delivered_customer_date AS DATE) > CAST(order_estimated_delivery_date AS DATE) AS is_late
+  FROM shop_orders
+  WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL
+    AND order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL
+), g AS (
+  SELECT order_month, count(*) AS n, sum(promised) AS p, sum(actual) AS a, max(actual) AS max_actual_days,
+         count(*) FILTER (WHERE is_late) AS late_orders
+  FROM d GROUP BY 1
+)
+SELECT order_month, n AS delivered_orders,
+       sign(p) * ((2 * abs(p) * 100 + n) // (2 * n)) / 100.0 AS avg_promised_days,
+       sign(a) * ((2 * abs(a) * 100 + n) // (2 * n)) / 100.0 AS avg_actual_days,
+       max_actual_days, late_orders, (2 * late_orders * 10000 + n) // (2 * n) / 100.0 AS late_pct
+FROM g
+"""

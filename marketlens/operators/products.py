@@ -309,6 +309,52 @@ def approval_time_by_payment_type(orders: DataFrame, payments: DataFrame) -> Dat
         percent(F.col("_slow"), approved).alias("over_24h_pct"),
     ).orderBy(F.desc("orders"), "payment_type")
 
+# Product weight bands in grams: (upper bound, label); heavier goes to the last label.
+WEIGHT_BANDS = ((500, "0-0.5 kg"), (2000, "0.5-2 kg"), (5000, "2-5 kg"), (10000, "5-10 kg"))
+HEAVIEST_BAND = "10+ kg"
+UNKNOWN_WEIGHT = "unknown"
+_WEIGHT_BAND_ORDER = (*(label for _, label in WEIGHT_BANDS), HEAVIEST_BAND, UNKNOWN_WEIGHT)
+
+
+def freight_by_weight_band(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Freight against goods value per product weight band.
+
+    Items whose product is unknown or has no weight form the ``unknown`` band.
+    Items are summed per product first, so the product join sees one row per
+    product however many items a best seller has.
+    """
+    per_product = items.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("price").alias("_goods"),
+        F.sum("freight_value").alias("_freight"),
+        F.count("freight_value").alias("_freights"),
+    )
+    weight = F.col("product_weight_g")
+    band = ladder(
+        [(weight.isNull(), UNKNOWN_WEIGHT)] + [(weight < bound, label) for bound, label in WEIGHT_BANDS],
+        HEAVIEST_BAND,
+    )
+    per_band = (
+        per_product.join(products.select("product_id", "product_weight_g"), "product_id", "left")
+        .groupBy(band.alias("weight_band"))
+        .agg(
+            F.sum("_rows").alias("item_rows"),
+            F.sum("_goods").cast(MONEY_TOTAL).alias("goods_value"),
+            F.sum("_freight").cast(MONEY_TOTAL).alias("freight_value"),
+            F.sum("_freights").alias("_n"),
+        )
+    )
+    return per_band.select(
+        "weight_band",
+        "item_rows",
+        "goods_value",
+        "freight_value",
+        money_mean(F.col("freight_value"), F.col("_n"), precision=12).alias("avg_freight"),
+        percent(F.col("freight_value"), F.col("goods_value"), part_scale=2, whole_scale=2).alias(
+            "freight_pct_of_goods"
+        ),
+    ).orderBy(F.array_position(F.array(*[F.lit(x) for x in _WEIGHT_BAND_ORDER]), F.col("weight_band")))
+
 def monthly_kpis(
     orders: DataFrame, items: DataFrame, payments: DataFrame, customers: DataFrame
 ) -> DataFrame:
@@ -379,6 +425,7 @@ run_payment_type_mix = table_job(payment_type_mix, "order_payments")
 run_installments_by_value_band = table_job(installments_by_value_band, "order_payments")
 run_payment_installment_interest = table_job(payment_installment_interest, "order_payments", "order_items")
 run_approval_time_by_payment_type = table_job(approval_time_by_payment_type, "shop_orders", "order_payments")
+run_freight_by_weight_band = table_job(freight_by_weight_band, "order_items", "products")
 run_monthly_kpis = table_job(monthly_kpis, "shop_orders", "order_items", "order_payments", "customers")
 run_weekday_hour_orders = table_job(weekday_hour_orders, "shop_orders")
 
@@ -560,3 +607,24 @@ SELECT payment_type, orders, approved_orders, avg_approval_hours,
          AS over_24h_pct
 FROM g
 """
+
+FREIGHT_BY_WEIGHT_BAND_SQL = """
+WITH b AS (
+  SELECT CASE WHEN p.product_weight_g IS NULL THEN 'unknown' WHEN p.product_weight_g < 500 THEN '0-0.5 kg'
+              WHEN p.product_weight_g < 2000 THEN '0.5-2 kg' WHEN p.product_weight_g < 5000 THEN '2-5 kg'
+              WHEN p.product_weight_g < 10000 THEN '5-10 kg' ELSE '10+ kg' END AS weight_band,
+         i.price, i.freight_value
+  FROM order_items i LEFT JOIN products p ON p.product_id = i.product_id
+), g AS (
+  SELECT weight_band, count(*) AS item_rows, sum(price) AS goods_value, sum(freight_value) AS freight_value,
+         count(freight_value) AS n
+  FROM b GROUP BY 1
+), h AS (
+  SELECT *, CAST(freight_value * 100 AS HUGEINT) AS fn, CAST(goods_value * 100 AS HUGEINT) AS gd FROM g
+)
+SELECT weight_band, item_rows, goods_value, freight_value,
+       CASE WHEN n = 0 THEN NULL ELSE sign(fn) * ((2 * abs(fn) + n) // (2 * n)) / 100.0 END AS avg_freight,
+       CASE WHEN gd IS NULL OR gd = 0 THEN NULL
+            ELSE sign(fn) * sign(gd) * ((2 * abs(fn) * 10000 + abs(gd)) // (2 * abs(gd))) / 100.0 END AS freight_pct_of_goods
+FROM h
+"""

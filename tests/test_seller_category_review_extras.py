@@ -1,5 +1,6 @@
 """Seller churn and dispatch delays, category monthly shares, instalment surcharge,
-approval times by payment type and per-seller answer rates.
+approval times by payment type, per-seller answer rates, freight by weight band and
+monthly delivery performance.
 
 Every input row is made up for the test; expected rows were worked out by hand.
 """
@@ -9,6 +10,7 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal as D
 
+from marketlens.operators import delivery as de
 from marketlens.operators import products as pr
 from marketlens.operators import reviews as rv
 from marketlens.operators import sellers as se
@@ -184,3 +186,41 @@ def test_approval_time_by_payment_type_counts_each_type_of_an_order(spark):
         ("voucher", 1, 1, D("0.00"), D("100.00")),
     ]
     assert abs(got[0][3] - (0.5 + 26) / 2) < 1e-9 and got[1][3] is None and got[2][3] == 26.0
+
+
+def test_freight_by_weight_band_puts_unknown_products_in_their_own_band(spark):
+    p = frame(spark, "products", [
+        ("light", None, None, None, None, 499, None, None, None),
+        ("edge", None, None, None, None, 500, None, None, None),
+        ("heavy", None, None, None, None, 12000, None, None, None),
+        ("blank", None, None, None, None, None, None, None, None),
+    ])
+    it = items(spark, [
+        ("a", "light", "s", "100.00", "10.00"),
+        ("a", "light", "s", "100.00", "20.00"),
+        ("b", "edge", "s", "50.00", None),       # no freight: not in the mean
+        ("c", "heavy", "s", "30.00", "30.00"),
+        ("d", "blank", "s", "10.00", "1.00"),
+        ("d", "missing", "s", "10.00", "2.00"),  # not in the catalogue
+    ])
+    assert [tuple(r) for r in pr.freight_by_weight_band(it, p).collect()] == [
+        ("0-0.5 kg", 2, D("200.00"), D("30.00"), D("15.00"), D("15.00")),
+        ("0.5-2 kg", 1, D("50.00"), None, None, None),
+        ("10+ kg", 1, D("30.00"), D("30.00"), D("30.00"), D("100.00")),
+        ("unknown", 2, D("20.00"), D("3.00"), D("1.50"), D("15.00")),
+    ]
+
+
+def test_monthly_delivery_performance(spark):
+    o = frame(spark, "shop_orders", [
+        # order, customer, status, purchased, approved, carrier, delivered, estimated
+        ("a", "c", "delivered", when("2018-01-31 23:00"), None, None, when("2018-02-05 01:00"), when("2018-02-10 00:00")),
+        ("b", "c", "delivered", when("2018-01-02 10:00"), None, None, when("2018-01-20 23:00"), when("2018-01-20 00:00")),
+        ("c", "c", "delivered", when("2018-01-03 00:00"), None, None, when("2018-01-25 00:00"), when("2018-01-21 00:00")),
+        ("d", "c", "shipped", when("2018-01-04 00:00"), None, None, when("2018-01-09 00:00"), when("2018-01-30 00:00")),
+        ("e", "c", "delivered", when("2018-02-01 00:00"), None, None, None, when("2018-02-20 00:00")),
+    ])
+    assert [tuple(r) for r in de.monthly_delivery_performance(o).collect()] == [
+        # promised 10 + 18 + 18, actual 5 + 18 + 22; only c arrives on a later date
+        ("2018-01", 3, D("15.33"), D("15.00"), 22, 1, D("33.33")),
+    ]
