@@ -198,6 +198,7 @@ def rfm_segments(customers: DataFrame, orders: DataFrame, payments: DataFrame) -
     as_of = person_orders.agg(
         F.date_add(F.max(F.to_date("order_purchase_timestamp")), 1).alias("_as_of")
     )
+    # One row (the as-of date), broadcast beside every person.
     people = per_person.crossJoin(F.broadcast(as_of)).select(
         "customer_unique_id",
         F.datediff("_as_of", "_last").alias("recency_days"),

@@ -255,6 +255,7 @@ def person_history(
     )
     if until is None:
         end = timed.agg(F.date_add(F.max(F.to_date("order_purchase_timestamp")), 1).alias("_until"))
+        # One row (the day after the newest purchase), broadcast beside every person.
         per_person = per_person.crossJoin(F.broadcast(end))
     else:
         per_person = per_person.withColumn("_until", F.to_date(until))

@@ -42,6 +42,7 @@ def product_pairs_bought_together(items: DataFrame, min_orders: int = 2) -> Data
     return (
         pairs.join(fa, "product_a")
         .join(fb, "product_b")
+        # A one-row global count, broadcast beside every pair.
         .crossJoin(F.broadcast(orders_with_items))
         .select(
             "product_a",

@@ -113,6 +113,7 @@ def headline_findings(customers_df: DataFrame, orders: DataFrame, payments: Data
         F.col("late_order_revenue").alias("late_delivery_revenue"),
     )
     repeat = customers.repeat_customer_rate(customers_df, orders, payments).select("repeat_rate_pct")
+    # Each of the four frames is a single aggregated row.
     return tiers.crossJoin(value).crossJoin(late).crossJoin(repeat).select(
         "early_delivery_pct", "high_value_pct", "late_delivery_pct", "late_delivery_revenue", "repeat_rate_pct"
     )
