@@ -247,6 +247,40 @@ def intra_state_delivery(
     return _band_summary(units.withColumn("route", route), "route").orderBy("route")
 
 
+def delivery_routes(
+    items: DataFrame, sellers: DataFrame, orders: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Delivery days and lateness per route from seller state to customer state.
+
+    A unit is one seller's part of a fully timed delivered order; states are
+    trimmed and upper-cased, and units with either state unknown are left
+    out. Routes are bounded by the number of state pairs, so the grouped
+    result stays small at any data size.
+    """
+    units = _seller_customer_units(orders, items, customers, sellers, "customer_state").join(
+        sellers.select("seller_id", "seller_state"), "seller_id"
+    )
+    routed = units.select(
+        _normalized_state("seller_state").alias("seller_state"),
+        _normalized_state("customer_state").alias("customer_state"),
+        "_days",
+        "_late",
+    ).where(F.col("seller_state").isNotNull() & F.col("customer_state").isNotNull())
+    per_route = routed.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("units"),
+        F.sum("_days").alias("_days"),
+        F.count_if("_late").alias("late_units"),
+    )
+    n = F.col("units")
+    return per_route.select(
+        "seller_state",
+        "customer_state",
+        "units",
+        count_mean(F.col("_days"), n).alias("avg_delivery_days"),
+        "late_units",
+        percent(F.col("late_units"), n).alias("late_pct"),
+    ).orderBy("seller_state", "customer_state")
+
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
     """One point per zip prefix: the mean of its distinct plausible observations.
 
@@ -327,6 +361,7 @@ run_late_order_summary = table_job(late_order_summary, "shop_orders", "order_pay
 run_estimate_padding_by_state = table_job(estimate_padding_by_state, "customers", "shop_orders")
 run_order_lifecycle_audit = table_job(order_lifecycle_audit, "shop_orders")
 run_monthly_delivery_performance = table_job(monthly_delivery_performance, "shop_orders")
+run_delivery_routes = table_job(delivery_routes, "order_items", "sellers", "shop_orders", "customers")
 run_intra_state_delivery = table_job(
     intra_state_delivery, "order_items", "sellers", "shop_orders", "customers"
 )
@@ -459,3 +494,23 @@ SELECT order_month, n AS delivered_orders,
        max_actual_days, late_orders, (2 * late_orders * 10000 + n) // (2 * n) / 100.0 AS late_pct
 FROM g
 """
+
+DELIVERY_ROUTES_SQL = """
+WITH u AS (SELECT DISTINCT order_id, seller_id FROM order_items),
+j AS (
+  SELECT upper(trim(s.seller_state)) AS seller_state, upper(trim(c.customer_state)) AS customer_state,
+         date_diff('day', CAST(o.order_purchase_timestamp AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS days,
+         CAST(o.order_delivered_customer_date AS DATE) > CAST(o.order_estimated_delivery_date AS DATE) AS late
+  FROM u JOIN shop_orders o ON o.order_id = u.order_id
+  JOIN customers c ON c.customer_id = o.customer_id JOIN sellers s ON s.seller_id = u.seller_id
+  WHERE o.order_status = 'delivered' AND o.order_purchase_timestamp IS NOT NULL
+    AND o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL
+    AND c.customer_state IS NOT NULL AND s.seller_state IS NOT NULL
+), g AS (
+  SELECT seller_state, customer_state, count(*) AS n, CAST(sum(days) AS HUGEINT) AS d, count(*) FILTER (WHERE late) AS l
+  FROM j GROUP BY 1, 2
+)
+SELECT seller_state, customer_state, n AS units, sign(d) * ((2 * abs(d) * 100 + n) // (2 * n)) / 100.0 AS avg_delivery_days,
+       l AS late_units, (2 * l * 10000 + n) // (2 * n) / 100.0 AS late_pct
+FROM g
+"""

@@ -1,6 +1,6 @@
 """Seller churn and dispatch delays, category monthly shares, instalment surcharge,
-approval times by payment type, per-seller answer rates, freight by weight band and
-monthly delivery performance.
+approval times by payment type, per-seller answer rates, freight by weight band,
+monthly delivery performance and delivery routes.
 
 Every input row is made up for the test; expected rows were worked out by hand.
 """
@@ -224,3 +224,24 @@ def test_monthly_delivery_performance(spark):
         # promised 10 + 18 + 18, actual 5 + 18 + 22; only c arrives on a later date
         ("2018-01", 3, D("15.33"), D("15.00"), 22, 1, D("33.33")),
     ]
+
+
+def test_delivery_routes_normalise_states_and_count_each_seller_once_per_order(spark):
+    o = frame(spark, "shop_orders", [
+        ("a", "c1", "delivered", when("2018-01-01 00:00"), None, None, when("2018-01-05 00:00"), when("2018-01-10 00:00")),
+        ("b", "c2", "delivered", when("2018-01-01 00:00"), None, None, when("2018-01-12 00:00"), when("2018-01-10 00:00")),
+        ("c", "c1", "shipped", when("2018-01-01 00:00"), None, None, None, when("2018-01-10 00:00")),
+    ])
+    c = frame(spark, "customers", [("c1", "u1", None, None, "sp"), ("c2", "u2", None, None, None)])
+    s = frame(spark, "sellers", [("s1", None, None, " SP "), ("s2", None, None, "RJ")])
+    it = items(spark, [
+        ("a", "p", "s1", "1.00", None),
+        ("a", "q", "s1", "1.00", None),  # same seller again: one unit
+        ("a", "p", "s2", "1.00", None),
+        ("b", "p", "s1", "1.00", None),  # customer state unknown
+        ("c", "p", "s1", "1.00", None),  # not delivered
+    ])
+    assert [tuple(r) for r in de.delivery_routes(it, s, o, c).collect()] == [
+        ("RJ", "SP", 1, D("4.00"), 0, D("0.00")),
+        ("SP", "SP", 1, D("4.00"), 0, D("0.00")),
+    ]
