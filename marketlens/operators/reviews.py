@@ -82,6 +82,44 @@ def review_answer_sla_by_seller(reviews: DataFrame, items: DataFrame) -> DataFra
         "avg_answer_hours",
     )
 
+LOW_SCORE = 2
+
+
+def seller_review_scores(reviews: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: reviews of its orders, the mean score and the share of low scores.
+
+    A review belongs to every seller with an item in the reviewed order and
+    is counted once per seller. Scores of 1 or 2 are low; the mean and the
+    low share are over reviews with a score. As in the answer-rate analysis,
+    (order, seller) pairs are de-duplicated before the join and the
+    per-seller counts are partial aggregates.
+    """
+    order_sellers = (
+        items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
+    )
+    score = F.col("review_score")
+    per_seller = (
+        reviews.distinct()
+        .select("order_id", "review_score")
+        .join(order_sellers, "order_id")
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.count("review_score").alias("scored_reviews"),
+            F.sum("review_score").alias("_sum"),
+            F.count_if(score <= LOW_SCORE).alias("low_score_reviews"),
+        )
+    )
+    scored = F.col("scored_reviews")
+    return per_seller.select(
+        "seller_id",
+        "reviews",
+        "scored_reviews",
+        count_mean(F.col("_sum"), scored).alias("avg_review_score"),
+        "low_score_reviews",
+        percent(F.col("low_score_reviews"), scored).alias("low_score_pct"),
+    )
+
 def review_comment_profile(reviews: DataFrame) -> DataFrame:
     """Per review score: how often a comment is written and how long comments are.
 
@@ -187,6 +225,7 @@ def category_delivery_performance(
 run_review_response_times = table_job(review_response_times, "order_reviews")
 run_review_comment_profile = table_job(review_comment_profile, "order_reviews")
 run_review_answer_sla_by_seller = table_job(review_answer_sla_by_seller, "order_reviews", "order_items")
+run_seller_review_scores = table_job(seller_review_scores, "order_reviews", "order_items")
 run_review_score_by_delay = table_job(review_score_by_delay, "order_reviews", "shop_orders")
 run_category_delivery_performance = table_job(
     category_delivery_performance,
@@ -272,3 +311,20 @@ SELECT seller_id, reviews, answered, answered_within_72h,
        (2 * answered_within_72h * 10000 + reviews) // (2 * reviews) / 100.0 AS within_72h_pct, avg_answer_hours
 FROM g
 """
+
+SELLER_REVIEW_SCORES_SQL = """
+WITH r AS (SELECT order_id, review_score FROM (SELECT DISTINCT * FROM order_reviews)),
+s AS (SELECT DISTINCT order_id, seller_id FROM order_items WHERE seller_id IS NOT NULL),
+g AS (
+  SELECT s.seller_id, count(*) AS reviews, count(review_score) AS scored_reviews, sum(review_score) AS total,
+         count(*) FILTER (WHERE review_score <= 2) AS low_score_reviews
+  FROM r JOIN s ON s.order_id = r.order_id GROUP BY 1
+)
+SELECT seller_id, reviews, scored_reviews,
+       CASE WHEN scored_reviews = 0 THEN NULL
+            ELSE sign(total) * ((2 * abs(total) * 100 + scored_reviews) // (2 * scored_reviews)) / 100.0 END AS avg_review_score,
+       low_score_reviews,
+       CASE WHEN scored_reviews = 0 THEN NULL
+            ELSE (2 * low_score_reviews * 10000 + scored_reviews) // (2 * scored_reviews) / 100.0 END AS low_score_pct
+FROM g
+"""

@@ -1,6 +1,6 @@
 """Seller churn and dispatch delays, category monthly shares, instalment surcharge,
-approval times by payment type, per-seller answer rates, freight by weight band,
-monthly delivery performance and delivery routes.
+approval times by payment type, per-seller answer rates and review scores, freight
+by weight band, monthly delivery performance and delivery routes.
 
 Every input row is made up for the test; expected rows were worked out by hand.
 """
@@ -245,3 +245,23 @@ def test_delivery_routes_normalise_states_and_count_each_seller_once_per_order(s
         ("RJ", "SP", 1, D("4.00"), 0, D("0.00")),
         ("SP", "SP", 1, D("4.00"), 0, D("0.00")),
     ]
+
+
+def test_seller_review_scores(spark):
+    reviews = frame(spark, "order_reviews", [
+        ("r1", "a", 5, None, None, None, None),
+        ("r1", "a", 5, None, None, None, None),     # exact repeat
+        ("r2", "b", 1, None, None, None, None),
+        ("r3", "b", None, None, None, None, None),  # no score
+        ("r4", "z", 2, None, None, None, None),     # order without items
+    ])
+    it = items(spark, [
+        ("a", "p", "s1", "1.00", None),
+        ("a", "q", "s1", "1.00", None),
+        ("b", "p", "s1", "1.00", None),
+        ("b", "p", "s2", "1.00", None),
+    ])
+    assert rows(rv.seller_review_scores(reviews, it)) == [
+        ("s1", 3, 2, D("3.00"), 1, D("50.00")),
+        ("s2", 2, 1, D("1.00"), 1, D("100.00")),
+    ]
