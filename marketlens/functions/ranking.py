@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import saved
+
 _PART = "_slice"
 
 
@@ -50,11 +52,7 @@ def ordered_index(
     the input is not aggregated a second time).
     """
     n_parts = _partitions(df, partitions)
-    sliced = (
-        df.repartitionByRange(n_parts, *order)
-        .withColumn(_PART, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    sliced = saved(df.repartitionByRange(n_parts, *order).withColumn(_PART, F.spark_partition_id()))
     within = Window.partitionBy(_PART).orderBy(*order)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = sliced.withColumn("_local_pos", F.row_number().over(within))
@@ -106,7 +104,7 @@ def rank_values(
     checkpointed first because it is read twice (counted, then joined).
     """
     key = "_rank_value"
-    df = df.checkpoint(eager=True)
+    df = saved(df)
     counts = df.groupBy(F.col(value).alias(key)).agg(F.count(F.lit(1)).alias("_n"))
     order = F.desc_nulls_last(key) if descending else F.asc_nulls_first(key)
     indexed = ordered_index(counts, [order], sums=["_n"], partitions=partitions).select(

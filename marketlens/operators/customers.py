@@ -24,6 +24,7 @@ from marketlens.operators.facts import (
     with_people,
 )
 from marketlens.sources.tables import table_job
+from marketlens.session import saved
 
 # Spend tiers; a negative lifetime spend carries the delivery label "Early
 # Delivery", as the original dashboard labels it.
@@ -234,7 +235,7 @@ def _rfm_scores(people: DataFrame) -> DataFrame:
     k-th measure; what remains is the count ``w`` of strictly worse people.
     The per-person table is checkpointed because it is read four times.
     """
-    people = people.checkpoint(eager=True)
+    people = saved(people)
     values = None
     for k, (column, larger_is_worse, _) in enumerate(RFM_MEASURES):
         key = F.col(column).cast("decimal(20,2)")

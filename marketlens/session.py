@@ -3,15 +3,17 @@
 Jobs that write intermediate or final tables (report exports, streaming
 checkpoints, fitted models) put them under the shared folder the cluster names
 in ``spark.checkpoint.dir``, so every executor and any restarted driver can
-reach them. Nothing is written to a machine-local temporary folder.
+reach them. On a cluster that setting is required. A session in local mode, where
+driver and executors are one process, may leave it out and gets a folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit every job here: adaptive execution (runtime join choice,
 # partition coalescing and skew-join splitting) and zone-less timestamps.
@@ -33,14 +35,28 @@ def build_session(app_name: str = "marketlens", master: str | None = None, **con
     return builder.getOrCreate()
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """``<spark.checkpoint.dir>/marketlens/<name>``; fails when no shared folder is configured."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder for reliable checkpoints and written tables, set on the context if need be."""
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder that every executor can reach"
-        )
-    return f"{base.rstrip('/')}/marketlens/{name}"
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise RuntimeError("spark.checkpoint.dir is not set: name a folder that every executor can reach")
+        base = tempfile.mkdtemp(prefix="marketlens-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """``<checkpoint folder>/marketlens/<name>``."""
+    return f"{checkpoint_folder(spark).rstrip('/')}/marketlens/{name}"
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder, where every executor can reread it."""
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def new_run_id() -> str:
