@@ -29,7 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import components
-from marketlens.llm.text_arrays import mix, saved, shingle_sets, text_blocks, word_hashes
+from marketlens.llm.text_arrays import mix, shingle_sets, text_blocks, word_hashes
+from marketlens.session import saved
 
 HASHES, BANDS, SKETCH_WORDS, HUBS = 64, 16, 16, 2
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 2**63, (2, HASHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)

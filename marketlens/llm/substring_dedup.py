@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.text_arrays import BYTE_CODE, mix, powers, saved, text_blocks
+from marketlens.llm.text_arrays import BYTE_CODE, mix, powers, text_blocks
+from marketlens.session import saved
 
 CORE = 32
 _NONE = np.uint64(2**64 - 1)
@@ -357,6 +358,18 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     )
 
 
+def _decoded_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [kept.as_py().decode(errors="ignore") for kept in batch.column("kept")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+
+def cleaned_texts(documents: DataFrame, length: int = 100) -> DataFrame:
+    """``doc_id, text`` of the documents that lose bytes; characters cut in half go as well."""
+    changed = remove_repeats(documents, length).filter(F.size("removed") > 0).select("doc_id", "kept")
+    return changed.mapInArrow(_decoded_text, "doc_id long, text string")
+
+
 def run_repeat_removal(spark: SparkSession, root: str) -> DataFrame:
     """Digest of ``remove_repeats`` over all documents: sizes, span count and hash of what is kept."""
     result = remove_repeats(spark.read.parquet(f"{root}/documents.parquet"))

@@ -12,9 +12,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-from marketlens.session import shared_folder
 
 BLOCK_BYTES = 2 << 20
 _RANDOM = np.random.default_rng(20)
@@ -27,18 +24,6 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _powers = np.ones(1, np.uint64)
 
 
-def ensure_checkpoint_folder(spark: SparkSession) -> None:
-    """Point reliable checkpoints at the shared folder of the session, unless that is done."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark, "checkpoints"))
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared folder, where every executor can reread it."""
-    ensure_checkpoint_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def powers(n: int) -> np.ndarray:
     """The first ``n`` powers of the hash base, modulo 2**64."""
     global _powers
@@ -105,7 +90,7 @@ def shingle_sets(words: np.ndarray, ends: np.ndarray, size: int = 5) -> Iterator
     A text with fewer words has one shingle, its whole word sequence; a text
     without words has none.
     """
-    salts = [np.uint64(2 * i + 1) * _BASE for i in range(size)]
+    salts = [np.uint64((2 * i + 1) * int(_BASE) % 2**64) for i in range(size)]
     n = len(words) - size + 1
     rolled = np.zeros(max(n, 0), np.uint64)
     for i in range(size if n > 0 else 0):
@@ -116,8 +101,8 @@ def shingle_sets(words: np.ndarray, ends: np.ndarray, size: int = 5) -> Iterator
             yield np.unique(rolled[a : b - size + 1])
         elif b > a:
             whole = np.full(1, b - a, np.uint64)
-            for i, w in enumerate(words[a:b]):
-                whole = (whole ^ w) * salts[i]
+            for i in range(b - a):
+                whole = (whole ^ words[a + i]) * salts[i]
             yield mix(whole ^ _BASE)
         else:
             yield np.zeros(0, np.uint64)

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.ranking import ordered_index
-from marketlens.llm.text_arrays import ensure_checkpoint_folder
 from marketlens.llm.token_ids import END_ID, default_tokenizer, encoder
 from marketlens.session import new_run_id, shared_folder
 
@@ -133,7 +132,6 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str | None =
     repeat one are ordered by text. Other columns are ignored.
     """
     slots = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ensure_checkpoint_folder(documents.sparkSession)
     (
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         .repartitionByRange(slots, "doc_id")
