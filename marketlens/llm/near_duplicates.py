@@ -80,15 +80,18 @@ def _differing(a: str, b: str) -> Column:
 
 
 def _most_differing(percent: int) -> int:
-    """Sketch bits that a pair at the threshold stays under, save for one in a million."""
-    share = 1 - percent / 100
-    most = HASHES * share + 5 * (HASHES * share * (1 - share)) ** 0.5
-    return int(2 * min(most, HASHES)) + 1
+    """Sketch bits that a pair at the threshold stays under, save for one in 100,000.
+
+    ``d`` differing values flip ``2 d`` random bits, some of them back.
+    """
+    share, bits = 1 - percent / 100, 64 * SKETCH_WORDS
+    most = min(HASHES * share + 4.3 * (HASHES * share * (1 - share)) ** 0.5, HASHES)
+    return int(bits / 2 * (1 - (1 - 2 / bits) ** (2 * most))) + 1
 
 
 def _confirm(percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
             sets = []
             for side in ("text_a", "text_b"):
                 sets.append([s for _, data, offsets in text_blocks([batch], side) for s in shingle_sets(*word_hashes(data, offsets))])

@@ -19,7 +19,7 @@ window. Equal windows have equal anchors, so no repeat is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -163,17 +163,19 @@ def _runs(length: int, slots: int):
         ids, places, parts, held = [], [], [], 0
         for batch, data, offsets in text_blocks(batches):
             lists = batch.column("places")
-            counts = np.diff(lists.offsets.to_numpy())
+            counts = lists.value_lengths().fill_null(0).to_numpy()
             at = lists.flatten().to_numpy().astype(np.int64)
+            if not len(at):
+                continue
             doc = np.repeat(np.arange(batch.num_rows), counts)
             spot = (at + offsets[doc])[:, None] + np.arange(-reach, length)
             within = (spot >= offsets[doc][:, None]) & (spot < offsets[doc + 1][:, None])
             # one more than the byte, so that 0 marks what lies outside the text
             parts.append(np.where(within, data[np.clip(spot, 0, len(data) - 1)] + np.uint8(1), np.uint8(0)))
-            ids.append(batch.column("doc_id").to_numpy()[doc])
+            ids.append(batch.column("doc_id").fill_null(0).to_numpy()[doc])
             places.append(at)
             held += len(at)
-            if held > 200_000:
+            if held > 50_000:
                 yield from pack(ids, places, parts)
                 ids, places, parts, held = [], [], [], 0
         yield from pack(ids, places, parts)
@@ -283,56 +285,60 @@ def _edges(length: int):
     return run
 
 
+def _merged(starts: np.ndarray, ends: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """Union of spans, clipped to a text of ``size`` bytes."""
+    if not len(starts):
+        return []
+    order = np.argsort(starts, kind="stable")
+    starts, ends = np.maximum(starts[order], 0), np.maximum.accumulate(np.minimum(ends[order], size))
+    first = np.concatenate([[True], starts[1:] > ends[:-1]])
+    return list(zip(starts[first].tolist(), ends[np.append(first[1:], True)].tolist()))
+
+
 def _cut(length: int):
     reach = length - CORE
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            texts = batch.column("text").cast(pa.binary()).fill_null(b"")
-            for i, text in enumerate(texts):
-                raw = text.as_py()
-                settled = np.array(batch.column("settled")[i].as_py() or [], np.int64)
-                starts = np.concatenate([settled - reach, np.array(batch.column("starts")[i].as_py() or [], np.int64)])
-                ends = np.concatenate([settled + length, np.array(batch.column("ends")[i].as_py() or [], np.int64)])
-                spans: list[list[int]] = []
-                order = np.argsort(starts, kind="stable")
-                for a, b in zip(np.maximum(starts[order], 0).tolist(), np.minimum(ends[order], len(raw)).tolist()):
-                    if spans and a <= spans[-1][1]:
-                        spans[-1][1] = max(spans[-1][1], b)
-                    else:
-                        spans.append([a, b])
-                kept, at = [], 0
-                for a, b in spans:
-                    kept.append(raw[at:a])
-                    at = b
-                kept.append(raw[at:])
-                out.append((b"".join(kept), [{"start": a, "end": b} for a, b in spans], len(raw)))
-            kept, spans, sizes = zip(*out) if out else ((), (), ())
+        for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
+            sizes, left, removed = [], [], []
+            texts = batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()
+            lists = (batch.column(c).to_pylist() for c in ("settled", "starts", "ends"))
+            for raw, settled, starts, ends in zip(texts, *lists):
+                settled = np.array(settled or [], np.int64)
+                starts = np.concatenate([settled - reach, np.array(starts or [], np.int64)])
+                ends = np.concatenate([settled + length, np.array(ends or [], np.int64)])
+                spans = _merged(starts, ends, len(raw))
+                edges = [0, *(x for span in spans for x in span), len(raw)]
+                left.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))
+                removed.append([{"start": a, "end": b} for a, b in spans])
+                sizes.append(len(raw))
             span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, pa.list_(span))],
-                ["doc_id", "n_bytes", "kept", "removed"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(left, pa.binary()), pa.array(removed, pa.list_(span)), batch.column("carried")],
+                ["doc_id", "n_bytes", "kept", "removed", "carried"],
             )
 
     return run
 
 
-def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
-    """Per document the bytes left and the removed spans: ``doc_id, n_bytes, kept, removed``.
+def remove_repeats(documents: DataFrame, length: int = 100, carry: Sequence[str] = ()) -> DataFrame:
+    """Per document the bytes left and the removed spans: ``doc_id, n_bytes, kept, removed, carried``.
 
     ``kept`` is binary, as a repeat may begin or end inside a character. Earlier
     means a smaller ``doc_id``, or an earlier start in the same document. Null
     texts are empty; shorter texts stay whole; rows with a null ``doc_id`` stay
     whole and remove nothing elsewhere. Rows that repeat a ``doc_id`` count as
-    one document. Other columns are ignored.
+    one document. ``carried`` is a struct of the columns named in ``carry``; others
+    are ignored.
     """
     if length <= CORE:
         raise ValueError(f"length must exceed {CORE}")
     slots = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    carried = F.struct(*[F.col(c) for c in carry]) if carry else F.lit(None).cast("boolean")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", carried.alias("carried"))
     marks = (
         texts.filter("doc_id IS NOT NULL")
+        .select("doc_id", "text")
         .mapInArrow(_mark(length), "core long, around long, doc_id long, place int, settled boolean")
         .repartition(slots, "core")
         .mapInArrow(_match, "doc_id long, place int, settled boolean")
@@ -343,31 +349,37 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
             F.collect_set(F.when(~F.col("settled"), F.col("place"))).alias("places"),
         )
     )
+    # both uses below read the same columns, so Spark shuffles the texts once
+    marked = texts.join(marks, "doc_id", "left")
     edges = (
-        texts.join(marks.filter(F.size("places") > 0).select("doc_id", "places"), "doc_id")
-        .mapInArrow(_runs(length, slots), "slot long, shared binary, rest binary, left binary, docs binary, places binary")
+        marked.mapInArrow(_runs(length, slots), "slot long, shared binary, rest binary, left binary, docs binary, places binary")
         .repartition(slots, "slot")
         .mapInArrow(_edges(length), "doc_id long, start long, end long")
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     )
-    return (
-        texts.join(marks.select("doc_id", "settled"), "doc_id", "left")
-        .join(edges, "doc_id", "left")
-        .mapInArrow(_cut(length), "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
+    kind = texts.schema["carried"].dataType.simpleString()
+    return marked.join(edges, "doc_id", "left").mapInArrow(
+        _cut(length), f"doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>, carried {kind}"
     )
 
 
 def _decoded_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [kept.as_py().decode(errors="ignore") for kept in batch.column("kept")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+        yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), *batch.columns[1:]], ["text", "changed", "carried"])
 
 
-def cleaned_texts(documents: DataFrame, length: int = 100) -> DataFrame:
-    """``doc_id, text`` of the documents that lose bytes; characters cut in half go as well."""
-    changed = remove_repeats(documents, length).filter(F.size("removed") > 0).select("doc_id", "kept")
-    return changed.mapInArrow(_decoded_text, "doc_id long, text string")
+def clean_documents(documents: DataFrame, length: int = 100) -> DataFrame:
+    """The documents with repeats cut out of ``text``, and whether a row ``changed``.
+
+    Characters cut in half go as well. A null text becomes empty.
+    """
+    others = [c for c in documents.columns if c != "text"]
+    cut = remove_repeats(documents, length, others)
+    kind = cut.schema["carried"].dataType.simpleString()
+    texts = cut.select("kept", (F.size("removed") > 0).alias("changed"), "carried").mapInArrow(_decoded_text, f"text string, changed boolean, carried {kind}")
+    return texts.select(*[F.col("text") if c == "text" else F.col("carried")[c].alias(c) for c in documents.columns], "changed")
 
 
 def run_repeat_removal(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 
 END_ID = 1
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 200_000
 
 
 def default_tokenizer() -> str:
