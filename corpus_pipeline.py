@@ -15,7 +15,7 @@ from marketlens.llm.decontamination import find_leaks
 from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.quality import held_out, score_quality, train_quality
-from marketlens.llm.substring_dedup import cleaned_texts
+from marketlens.llm.substring_dedup import clean_documents
 from marketlens.session import new_run_id, shared_folder
 
 
@@ -37,12 +37,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document of which nothing but white space is left goes.
     """
-    cleaned = cleaned_texts(docs).dropDuplicates(["doc_id"]).select("doc_id", F.col("text").alias("_cleaned"))
-    out = docs.join(cleaned, "doc_id", "left").filter("_cleaned IS NULL OR _cleaned RLIKE '[^ \\t\\r\\n]'")
-    out = out.withColumn("text", F.coalesce("_cleaned", "text"))
+    cleaned = clean_documents(docs).filter("NOT changed OR text RLIKE '[^ \\t\\r\\n]'")
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_cleaned").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+        kind = docs.schema["n_chars"].dataType
+        cleaned = cleaned.withColumn("n_chars", F.when(F.col("changed"), F.length("text").cast(kind)).otherwise(F.col("n_chars")))
+    return cleaned.select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
