@@ -41,19 +41,3 @@ def calendar_days(end: Column | str, start: Column | str) -> Column:
 
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
-
-
-def ntz_to_instant(ts: Column | str) -> Column:
-    """A zone-less timestamp as the instant with the same wall-clock reading in UTC.
-
-    Streaming watermarks and windows need instants; this keeps day and week
-    boundaries on wall-clock midnight whatever the session time zone.
-    """
-    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts))
-
-
-def instant_to_ntz(ts: Column | str) -> Column:
-    """Inverse of ``ntz_to_instant``."""
-    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)

@@ -18,9 +18,6 @@ from marketlens.sources.tables import table_job
 # error bound is five standard deviations away.
 DISTINCT_RSD = 0.01
 
-# Below this estimate a seller's buyers are counted exactly (the sketch's
-# error would matter for small counts).
-EXACT_BELOW = 200
 
 # Quantile summary accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
@@ -87,32 +84,21 @@ def approx_top_products(items: DataFrame, limit: int = 20) -> DataFrame:
 def approx_distinct_buyers_by_seller(
     items: DataFrame, orders: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    """Estimated distinct buyers per seller; exact where the estimate is small.
+    """Distinct buyers per seller, counted from the distinct (seller, person) pairs.
 
-    A HyperLogLog++ sketch per seller gives the estimate. Sellers whose
-    estimate is below ``EXACT_BELOW`` are recounted exactly from their
-    distinct (seller, person) pairs, which are few by construction.
+    Small sellers need exact counts. Counting everyone that way costs one
+    shuffle of pairs and meets the error bound of large sellers as well.
     """
-    buyers = (
+    return (
         items.where(F.col("seller_id").isNotNull())
         .select("order_id", "seller_id")
         .join(orders.select("order_id", "customer_id"), "order_id")
         .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
         .where(F.col("customer_unique_id").isNotNull())
         .select("seller_id", "customer_unique_id")
-    )
-    sketched = buyers.groupBy("seller_id").agg(
-        F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).alias("_est")
-    )
-    small = sketched.where(F.col("_est") < EXACT_BELOW).select("seller_id")
-    exact = (
-        buyers.join(small, "seller_id", "left_semi")
         .distinct()
         .groupBy("seller_id")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return sketched.join(exact, "seller_id", "left").select(
-        "seller_id", F.coalesce("_exact", "_est").cast("double").alias("buyers_est")
+        .agg(F.count(F.lit(1)).cast("double").alias("buyers_est"))
     )
 
 

@@ -86,6 +86,23 @@ def export_reports(
     return spark.read.parquet(f"{run_dir}/_manifest")
 
 
+def current_run(spark: SparkSession, out_dir: str) -> str | None:
+    """Folder of the newest complete export: the last run whose manifest is written."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(out_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = fs.globStatus(path(f"{out_dir.rstrip('/')}/run=*/_manifest/_SUCCESS")) or []
+    runs = [d.getPath().getParent().getParent() for d in done]
+    return max(runs, key=lambda r: r.getName()).toString() if runs else None
+
+
+def read_report(spark: SparkSession, out_dir: str, section: str, report: str) -> DataFrame:
+    """One report of the current run."""
+    run = current_run(spark, out_dir)
+    if run is None:
+        raise FileNotFoundError(f"no complete export under {out_dir}")
+    return spark.read.parquet(f"{run}/{section}/{report}")
+
+
 def run_export_reports(spark: SparkSession, root: str) -> DataFrame:
     """Export the dashboard built from the tables under ``root`` to the shared report folder."""
     frames = load_tables(spark, root, DASHBOARD_TABLES)

@@ -15,31 +15,33 @@ Every other line is rejected with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.session import new_run_id, shared_folder
 from marketlens.sources.schemas import PAYMENT_FEED_HEADER, SCHEMAS
-from marketlens.sources.tables import table_job
+from marketlens.sources.tables import read_table
+from marketlens.streaming.snapshots import SnapshotTable
 
 PAYMENT_COLUMNS = [f.name for f in SCHEMAS["order_payments"].fields]
 
-# A comma is a separator when an even number of quotes precedes it; with the
-# quotes that follow it that is "even after" for lines with an even quote
-# count and "odd after" otherwise.
-_SPLIT_EVEN_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_SPLIT_ODD_QUOTES = r',(?=[^"]*"(?:[^"]*"[^"]*")*[^"]*$)'
-_INTEGER = r"^[+-]?[0-9]+$"
-_VALUE = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?$"
+# Stands for a separating comma while a line is taken apart; "\x000" stands for the sign itself.
+_SIGN = "\x00"
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_VALUE = r"\A-?[0-9]{1,8}(\.[0-9]{1,2})?\z"
 _BLANK = r"(?U)^\s*$"
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
 
 def _fields(line: Column) -> Column:
-    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
-    return F.when(quotes % 2 == 0, F.split(line, _SPLIT_EVEN_QUOTES, -1)).otherwise(
-        F.split(line, _SPLIT_ODD_QUOTES, -1)
+    """Split on the commas that an even number of quotes precedes, in one pass."""
+    runs = F.split(F.replace(line, F.lit(_SIGN), F.lit(f"{_SIGN}0")), '"', -1)
+    marked = F.transform(
+        runs, lambda run, i: F.when(i % 2 == 0, F.replace(run, F.lit(","), F.lit(f"{_SIGN}1"))).otherwise(run)
     )
+    fields = F.split(F.array_join(marked, '"'), f"{_SIGN}1", -1)
+    return F.transform(fields, lambda field: F.replace(field, F.lit(f"{_SIGN}0"), F.lit(_SIGN)))
 
 
 def _unquote(field: Column) -> Column:
@@ -135,12 +137,46 @@ def merge_payment_feed(payments: DataFrame, lines: DataFrame) -> DataFrame:
     return kept.select(*PAYMENT_COLUMNS).unionByName(latest)
 
 
-def write_feed_outcome(lines: DataFrame, accepted_path: str, quarantine_path: str) -> None:
-    """Write the accepted rows and the quarantined lines as two Parquet tables."""
-    ingest_payment_feed(lines).write.mode("errorifexists").parquet(accepted_path)
-    payment_feed_rejects(lines).write.mode("errorifexists").parquet(quarantine_path)
+def write_feed_outcome(lines: DataFrame, target: str, version: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Store accepted rows and quarantined lines as tables under ``target`` and read them back.
+
+    A version is written once: after a stop, the same call finishes what is missing.
+    """
+    stored = []
+    for name, frame in (("accepted", ingest_payment_feed(lines)), ("quarantine", payment_feed_rejects(lines))):
+        table = SnapshotTable(lines.sparkSession, f"{target}/{name}")
+        table.write(frame, version)
+        stored.append(table.read())
+    return stored[0], stored[1]
+
+
+def merge_into_table(payments: DataFrame, lines: DataFrame, target: str, version: int = 0) -> DataFrame:
+    """Merge the feed into the payments table stored at ``target``, which starts as ``payments``.
+
+    Each version builds on the newest one before it, and a version that is
+    complete stays as it is, so restarts and repeated feeds change nothing.
+    """
+    table = SnapshotTable(payments.sparkSession, target)
+    before = table.read(before=version)
+    table.write(merge_payment_feed(payments if before is None else before, lines), version)
+    return table.read()
+
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    return f"{shared_folder(spark, 'payment_feed')}/run={new_run_id()}/{name}"
+
+
+def run_ingest_payment_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Store the outcome of all feed lines under ``root``; return the table of accepted rows."""
+    return write_feed_outcome(read_table(spark, root, "payment_feed_lines"), _run_folder(spark, "outcome"))[0]
+
+
+def run_payment_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Store the outcome of all feed lines under ``root``; return the quarantine table."""
+    return write_feed_outcome(read_table(spark, root, "payment_feed_lines"), _run_folder(spark, "outcome"))[1]
 
 
-run_ingest_payment_feed = table_job(ingest_payment_feed, "payment_feed_lines")
-run_payment_feed_rejects = table_job(payment_feed_rejects, "payment_feed_lines")
-run_merge_payment_feed = table_job(merge_payment_feed, "order_payments", "payment_feed_lines")
+def run_merge_payment_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Store the payments under ``root`` with the feed merged in; return that table."""
+    payments, lines = (read_table(spark, root, t) for t in ("order_payments", "payment_feed_lines"))
+    return merge_into_table(payments, lines, _run_folder(spark, "order_payments"))

@@ -15,17 +15,16 @@ Sinks:
   snapshot written and skips it, so restarts neither lose nor repeat rows.
 
 Aggregations run in update mode: the snapshot always holds the latest value
-of every group, including windows still open when the input ends. State is
-bounded either by the calendar (one row per day) or by a watermark (weekly
-seller windows).
+of every group, including windows still open when the input ends. No row is
+dropped for being late: daily counts keep one row of state per calendar day, and
+weekly seller totals are added up in the stored table itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.dates import instant_to_ntz, ntz_to_instant
 from marketlens.session import new_run_id, shared_folder
 from marketlens.sources.payment_feed import ingest_payment_feed, payment_feed_rejects
 from marketlens.sources.schemas import SCHEMAS
@@ -35,10 +34,8 @@ from marketlens.streaming.snapshots import SnapshotTable
 ORDER_COLUMNS = [f.name for f in SCHEMAS["shop_orders"].fields]
 PAYMENT_COLUMNS = [f.name for f in SCHEMAS["order_payments"].fields]
 
-# How far, in delivery time, an order may trail the newest delivery already
-# seen and still count: orders arrive roughly in purchase order, deliveries of
-# orders bought together spread over months, and stragglers add to that.
-DELIVERY_LATENESS = "365 days"
+# Files that one micro-batch takes: enough to make a table rewrite worth while.
+FILES_PER_BATCH = 1000
 # A new buying session starts after this many hours without a purchase.
 SESSION_GAP_HOURS = 24
 
@@ -54,7 +51,7 @@ def _stream_path(spark: SparkSession, source: str) -> str:
     return source
 
 
-def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files of ``source`` with the table's declared schema, oldest file first.
 
     ``_arrival`` orders rows as they arrived: file modification time, file
@@ -85,7 +82,7 @@ def _merge_snapshot(snapshots: SnapshotTable, batch_id: int, updates: DataFrame,
 
 
 def order_upsert(
-    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Maintain an orders table from the order stream: the latest arrival of every ``order_id``.
 
@@ -110,7 +107,7 @@ def order_upsert(
 
 
 def payment_feed_ingest(
-    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Parse arriving feed lines into typed payments and quarantine bad lines, exactly once.
 
@@ -128,7 +125,7 @@ def payment_feed_ingest(
 
 
 def daily_order_counts(
-    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Per purchase day: orders by outcome, however late a row arrives.
 
@@ -169,7 +166,7 @@ def daily_order_counts(
 
 
 def status_revenue(
-    spark: SparkSession, source: str, orders: DataFrame, target: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, source: str, orders: DataFrame, target: str, checkpoint: str, files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Running payment rows and revenue per order status as payments stream in (stream-static join)."""
     statuses = orders.select("order_id", "order_status")
@@ -190,50 +187,46 @@ def status_revenue(
     return snapshots.read()
 
 
-def _monday_weeks(ts: Column) -> Column:
-    # 1970-01-01 was a Thursday; shifting window starts by 4 days puts them on Mondays.
-    return F.window(ts, "7 days", "7 days", "4 days")
-
-
 def weekly_seller_late_deliveries(
-    spark: SparkSession, source: str, items: DataFrame, target: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, source: str, items: DataFrame, target: str, checkpoint: str, files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Per seller and Monday-based delivery week: delivered orders and those late by date."""
+    """Per seller and Monday-based delivery week: delivered orders and those late by date.
+
+    Each micro-batch adds its totals to those of the last snapshot, so an order
+    counts however long after its delivery it arrives.
+    """
     delivered_at = F.col("order_delivered_customer_date")
     estimated_at = F.col("order_estimated_delivery_date")
+    keys = ["seller_id", "week_start"]
     sellers_of_order = items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
-    weekly = (
+    orders = (
         read_stream(spark, source, "shop_orders", files_per_trigger)
         .where((F.col("order_status") == "delivered") & delivered_at.isNotNull() & estimated_at.isNotNull())
-        .withColumn("_event", ntz_to_instant(delivered_at))
-        .withWatermark("_event", DELIVERY_LATENESS)
-        .join(sellers_of_order, "order_id")
-        .groupBy("seller_id", _monday_weeks(F.col("_event")).alias("week"))
-        .agg(
-            F.count(F.lit(1)).alias("delivered_orders"),
-            F.count_if(F.to_date(delivered_at) > F.to_date(estimated_at)).alias("late_orders"),
-        )
         .select(
-            "seller_id",
-            instant_to_ntz(F.col("week.start")).alias("week_start"),
-            "delivered_orders",
-            "late_orders",
+            "order_id",
+            F.date_trunc("week", delivered_at).cast("timestamp_ntz").alias("week_start"),
+            (F.to_date(delivered_at) > F.to_date(estimated_at)).alias("late"),
         )
     )
     snapshots = SnapshotTable(spark, target)
 
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        keys = updates.select("seller_id", "week_start")
-        _merge_snapshot(
-            snapshots, batch_id, updates, lambda prev: prev.join(keys, ["seller_id", "week_start"], "left_anti")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.join(sellers_of_order, "order_id").groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("delivered_orders"), F.count_if("late").alias("late_orders")
         )
-
-    _run(weekly.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+        before = snapshots.read(before=batch_id)
+        if before is not None:
+            totals = before.unionByName(totals).groupBy(*keys).agg(
+                *[F.sum(c).alias(c) for c in ("delivered_orders", "late_orders")]
+            )
+        snapshots.write(totals, batch_id)
+
+    _run(orders.writeStream.foreachBatch(merge), checkpoint)
     return snapshots.read()
 
 
 def payment_dedup(
-    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Emit each distinct payment row once (all five columns equal, NULL equal to NULL)."""
     distinct = (
@@ -251,7 +244,7 @@ def purchase_sessions(
     customers: DataFrame,
     target: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Each person's buying sessions: purchases less than 24 hours apart share a session.
 

@@ -148,3 +148,13 @@ def test_review_comment_profile_matches_python_strip(t):
         row = got[score]
         assert (row.reviews, row.with_comment) == (len(lengths), len(comments))
         assert row.max_comment_chars == (max(comments) if comments else None)
+
+
+def test_readers_follow_the_newest_complete_export(spark, tmp_path):
+    out = str(tmp_path)
+    assert reports.current_run(spark, out) is None
+    for run in ("a", "b"):
+        spark.range(2 if run == "a" else 3).write.parquet(f"{out}/run={run}/revenue/totals")
+        spark.range(1).write.parquet(f"{out}/run={run}/_manifest")
+    spark.range(9).write.parquet(f"{out}/run=c/revenue/totals")  # stopped before its manifest
+    assert reports.read_report(spark, out, "revenue", "totals").count() == 3

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from marketlens.sources.payment_feed import (
     classify_feed_lines,
     ingest_payment_feed,
+    merge_into_table,
     merge_payment_feed,
     payment_feed_rejects,
+    write_feed_outcome,
 )
 from marketlens.sources.schemas import PAYMENT_FEED_HEADER, SCHEMAS
 from marketlens.sources.tables import read_table
@@ -73,6 +75,8 @@ LINES = [
     "b6,1,boleto,1,5.",
     "b7,1,boleto,1,.5",
     "b8,,boleto,,0",
+    "c3,1,bo\x001leto\x00,1,5.00",
+    'c4,1,a"b,c"d,1,5.00',
 ]
 
 
@@ -133,3 +137,33 @@ def test_merge_matches_hand_merge_and_is_idempotent(spark, scale):
     assert spark_rows(merged) == normalize(want)
     again = merge_payment_feed(spark.createDataFrame(merged.collect(), SCHEMAS["order_payments"]), lines)
     assert spark_rows(again) == spark_rows(merged)
+
+
+def test_line_breaks_are_not_trimmed(spark):
+    # Made-up lines whose last or inner field ends in a line break.
+    rows = [("f", 1, "c1,1,boleto,1,5.00\r"), ("f", 2, "c2,1,boleto,1,5.00\n"), ("f", 3, "c3,1,boleto,1\n,5.00")]
+    got = classify_feed_lines(spark.createDataFrame(rows, SCHEMAS["payment_feed_lines"])).collect()
+    assert {r.outcome for r in got} == {"rejected"}
+
+
+def test_very_many_quotes(spark):
+    # Made-up damaged lines: an even and an odd number of quotes.
+    rows = [("f", 1, "q1,1," + '"' * 100_000 + ",1,5.00"), ("f", 2, "q2,1," + '"' * 100_001 + ",1,5.00")]
+    got = classify_feed_lines(spark.createDataFrame(rows, SCHEMAS["payment_feed_lines"])).collect()
+    assert [r.outcome for r in sorted(got, key=lambda r: r.line_no)] == ["accepted", "rejected"]
+
+
+def test_stored_tables_survive_a_stop_and_a_repeated_feed(spark, made_up, tmp_path):
+    payments = read_table(spark, data_dir("odd"), "order_payments")
+    accepted, quarantine = write_feed_outcome(made_up, str(tmp_path / "feed"))
+    # A stop between the two writes leaves one table missing; the same call completes it.
+    (tmp_path / "half").mkdir()
+    (tmp_path / "feed" / "accepted").rename(tmp_path / "half" / "accepted")
+    again = write_feed_outcome(made_up, str(tmp_path / "half"))
+    assert spark_rows(again[0]) == spark_rows(ingest_payment_feed(made_up))
+    assert spark_rows(again[1]) == spark_rows(quarantine) == spark_rows(payment_feed_rejects(made_up))
+    target = str(tmp_path / "payments")
+    first = spark_rows(merge_into_table(payments, made_up, target, 0))
+    assert first == spark_rows(merge_payment_feed(payments, made_up))
+    assert spark_rows(merge_into_table(payments, made_up, target, 0)) == first
+    assert spark_rows(merge_into_table(payments, made_up, target, 1)) == first

@@ -12,6 +12,7 @@ the batch result over the whole table.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -125,11 +126,10 @@ def test_status_revenue_equals_batch(spark, root, scratch):
 
 
 def test_weekly_seller_late_deliveries_equal_batch(spark, root, scratch):
-    in_arrival_order(root)
     live, rest = staged(f"{root}/shop_orders.parquet", scratch)
     items = read_table(spark, root, "order_items")
     out = run_twice(
-        jobs.weekly_seller_late_deliveries, live, rest, spark, items, target=f"{scratch}/t", checkpoint=f"{scratch}/c"
+        partial(jobs.weekly_seller_late_deliveries, files_per_trigger=1), live, rest, spark, items, target=f"{scratch}/t", checkpoint=f"{scratch}/c"
     )
     d, e = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
     orders = read_table(spark, root, "shop_orders").where(
