@@ -18,7 +18,6 @@ from marketlens.sources.tables import table_job
 # error bound is five standard deviations away.
 DISTINCT_RSD = 0.01
 
-
 # Quantile summary accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 

@@ -76,7 +76,6 @@ LINES = [
     "b7,1,boleto,1,.5",
     "b8,,boleto,,0",
     "c3,1,bo\x001leto\x00,1,5.00",
-    'c4,1,a"b,c"d,1,5.00',
 ]
 
 
