@@ -39,22 +39,25 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             break
         pairs = (sequence[:-1] << 32) | sequence[1:]
         slot = ((pairs * 0x9E3779B97F4A7C1) >> 30) & (_SLOTS - 1)
-        likely = np.flatnonzero((np.bincount(slot, minlength=_SLOTS) >= LEAST_COUNT)[slot] & (sequence[:-1] != END_ID))
-        found, which, counts = np.unique(pairs[likely], return_inverse=True, return_counts=True)
-        often = counts >= LEAST_COUNT
+        # each slot stands for one of its pairs; others with that slot wait for the next pass
+        stands = np.zeros(_SLOTS, np.int64)
+        stands[slot] = pairs
+        match = (stands[slot] == pairs) & (sequence[:-1] != END_ID)
+        often = np.bincount(slot[match], minlength=_SLOTS) >= LEAST_COUNT
         if not often.any():
             break
         names = np.cumsum(often) - 1 + FIRST_SYMBOL + len(lengths)
-        at, which = likely[often[which]], which[often[which]]
+        at = np.flatnonzero(match & often[slot])
+        which = slot[at]
         # of overlapping pairs every second one is replaced, from the left
         begins = np.flatnonzero(np.diff(at, prepend=-9) > 1)
         run = np.repeat(begins, np.diff(begins, append=len(at)))
         chosen = (np.arange(len(at)) - run) % 2 == 0
         at, which = at[chosen], which[chosen]
-        pair = np.stack([found[often] >> 32, found[often] & (2**32 - 1)], axis=1)
+        pair = np.stack([stands[often] >> 32, stands[often] & (2**32 - 1)], axis=1)
         rules.append(pair)
-        known = np.concatenate([lengths, np.zeros(0, np.int64)])
-        lengths = np.concatenate([known, np.where(pair < FIRST_SYMBOL, 1, known[np.maximum(pair - FIRST_SYMBOL, 0)] if len(known) else 1).sum(axis=1)])
+        inner = lengths[np.maximum(pair - FIRST_SYMBOL, 0)] if len(lengths) else 1
+        lengths = np.concatenate([lengths, np.where(pair < FIRST_SYMBOL, 1, inner).sum(axis=1)])
         sequence[at] = names[which]
         keep = np.ones(len(sequence), bool)
         keep[at + 1] = False

@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 
 END_ID = 1
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 400_000
 
 
 def default_tokenizer() -> str:
@@ -30,6 +30,20 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
+        self.bar = self.tokenizer.encode("|", add_special_tokens=False).ids[-1]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words in one text, parted by bars, which costs less than one call each."""
+        apart = [w for w in words if "|" in w]
+        joined = [w for w in words if "|" not in w]
+        ids = np.array(self.tokenizer.encode_batch_fast([" | ".join(joined)], add_special_tokens=False)[0].ids, "<u4")
+        bars = np.flatnonzero(ids == self.bar)
+        if len(bars) != len(joined) - 1:
+            apart, joined = words, []
+        for word, a, b in zip(joined, [0, *(bars + 1).tolist()], [*bars.tolist(), len(ids)]):
+            self.known[word] = ids[a:b].tobytes()
+        for word, e in zip(apart, self.tokenizer.encode_batch_fast(apart, add_special_tokens=False)):
+            self.known[word] = np.array(e.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, then the end id, as unsigned 32-bit integers."""
@@ -39,10 +53,8 @@ class WordEncoder:
         if len(known) + len(new) > _CACHED_WORDS:
             known = self.known = {"": b""}
             new = list(set().union(*words).difference(known))
-        for i in range(0, len(new), 20_000):
-            part = new[i : i + 20_000]
-            for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(e.ids, "<u4").tobytes()
+        for i in range(0, len(new), 2_000):
+            self._learn(new[i : i + 2_000])
         end = np.array([END_ID], "<u4").tobytes()
         return [np.frombuffer(b"".join(map(known.__getitem__, w)) + end, "<u4") for w in words]
 

@@ -11,7 +11,7 @@ from marketlens.llm.packing import evolve, pack_documents, sequences, token_piec
 from marketlens.llm.token_files import FIRST_SYMBOL, compress, decode, expansions, read_token_files, write_token_files
 from marketlens.llm.token_ids import default_tokenizer, encoder
 
-ODD = [None, "", " \n\t ", "a b  c d", "é ́x don't DON'T 12ab", "İ ΟΔΟΣ x\x1cy\x85z", "x<|endoftext|>y <|startoftext|>", "漢字 🎉🎉 \r\n"]
+ODD = [None, "", " \n\t ", "a b  c d", "é ́x don't DON'T 12ab", "İ ΟΔΟΣ x\x1cy\x85z", "x<|endoftext|>y <|startoftext|>", "漢字 🎉🎉 \r\n", "| a|b || x", "\x85 \u0301e"]
 
 
 def corpus() -> list[tuple[int | None, str | None]]:
