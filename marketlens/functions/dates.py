@@ -38,6 +38,3 @@ def quarter_label(index: Column | str) -> Column:
 def calendar_days(end: Column | str, start: Column | str) -> Column:
     """Whole calendar days from ``start`` to ``end``, time of day ignored."""
     return F.datediff(F.to_date(end), F.to_date(start))
-
-
-_EPOCH_NTZ = "1970-01-01 00:00:00"
