@@ -66,7 +66,7 @@ NOTICES = {
     ],
     "proprietary": ["All rights reserved.", "Unauthorized copying of this file, via any medium, is strictly prohibited."],
 }
-SLOTS, VARIANTS, STEPS, ORDINARY = 4096, 40, 300, 1500
+SLOTS, VARIANTS, STEPS, ORDINARY = 4096, 40, 100, 1000
 _CUT = np.full(256, ord(" "), np.uint8)  # letters and digits stay, all else parts words
 _KEEP = [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256), 10]
 _CUT[_KEEP] = _KEEP
@@ -120,7 +120,7 @@ def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def fit(ordinary: list[str], notices: dict[str, list[str]] = NOTICES, seed: int = 0) -> LicenceModel:
     """Train on varied notices and ordinary paragraphs; every fourth row only sets the temperature."""
     rng = np.random.default_rng(seed)
-    filler = " ".join(ordinary).split() or ["and"]
+    filler = np.array(" ".join(ordinary).split() or ["and"])
     texts, labels = list(ordinary), [0] * len(ordinary)
     for label, family in enumerate(notices.values(), 1):
         for notice in family:
