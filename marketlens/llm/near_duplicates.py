@@ -16,6 +16,10 @@ groups are the connected components of the links.
 Within a band all pairs of a large group would be far too many. First every
 member is compared with a few hubs of its band. After the confirmed links are
 joined into components, only members of *different* components are paired.
+
+Pairs are confirmed in *cells*. The members of a band fall into blocks of bounded
+size, and a cell holds the pairs of two blocks. Each text goes to a cell once,
+however many partners it has there.
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ from marketlens.llm.text_arrays import mix, shingle_sets, text_blocks, word_hash
 from marketlens.session import saved
 
 HASHES, BANDS, SKETCH_WORDS, HUBS = 64, 16, 16, 2
+BLOCK_MEMBERS, BLOCK_SHINGLES = 256, 1 << 20
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 2**63, (2, HASHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SIGNATURE = "doc_id long, n_shingles long, class_key binary, sketch array<long>, bands array<long>"
 
@@ -89,17 +94,40 @@ def _most_differing(percent: int) -> int:
     return int(bits / 2 * (1 - (1 - 2 / bits) ** (2 * most))) + 1
 
 
+def _linked(sets: dict[int, np.ndarray], partners: dict[int, list[int]], percent: int) -> pa.RecordBatch:
+    """The pairs of a cell whose shingle sets overlap enough."""
+    ids = list(sets)
+    codes = np.unique(np.concatenate([sets[i] for i in ids]), return_inverse=True)[1]
+    coded = dict(zip(ids, np.split(codes, np.cumsum([len(sets[i]) for i in ids])[:-1])))
+    inside = np.zeros(len(codes), bool)
+    links = []
+    for a, others in partners.items():
+        inside[coded[a]] = True
+        for b in others:
+            both = int(np.count_nonzero(inside[coded[b]]))
+            if 100 * both >= percent * (len(coded[a]) + len(coded[b]) - both):
+                links.append((a, b))
+        inside[coded[a]] = False
+    pairs = np.array(links, np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+
 def _confirm(percent: int):
+    """Check the pairs of each cell; rows ``cell, id, partners, text`` come in order of cells."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
-            sets = []
-            for side in ("text_a", "text_b"):
-                sets.append([s for _, data, offsets in text_blocks([batch], side) for s in shingle_sets(*word_hashes(data, offsets))])
-            linked = []
-            for x, y in zip(*sets):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+        cell, sets, partners = None, {}, {}
+        for batch, data, offsets in text_blocks(batches):
+            rows = zip(*(batch.column(c).to_pylist() for c in ("cell", "id", "partners")))
+            for (at, own, others), shingles in zip(rows, shingle_sets(*word_hashes(data, offsets))):
+                if at != cell and sets:
+                    yield _linked(sets, partners, percent)
+                    sets, partners = {}, {}
+                cell, sets[own] = at, shingles
+                if others:
+                    partners[own] = others
+        if sets:
+            yield _linked(sets, partners, percent)
 
     return run
 
@@ -116,40 +144,49 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     signed = saved(texts.mapInArrow(_signatures, _SIGNATURE))
     able = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = saved(
-        able.groupBy("class_key").agg(F.min("doc_id").alias("id"), F.min_by(F.struct("sketch", "bands"), "doc_id").alias("s"))
+        able.groupBy("class_key").agg(F.min("doc_id").alias("id"), F.min_by(F.struct("n_shingles", "sketch", "bands"), "doc_id").alias("s"))
         .select("class_key", "id", "s.*")
     )
-    banded = classes.select("id", "sketch", F.explode("bands").alias("band"))
+    banded = classes.select("id", "n_shingles", "sketch", F.explode("bands").alias("band"))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES))
     shared = banded.groupBy("band").agg(
         F.count(F.lit(1)).alias("members"),
-        *[F.min_by(F.struct("id", "sketch"), F.xxhash64("id", F.lit(i)) if i else F.col("id")).alias(f"hub{i}") for i in range(HUBS)],
+        blocks.alias("blocks"),
+        *[F.min_by(F.struct("id", "n_shingles", "sketch"), F.xxhash64("id", F.lit(i)) if i else F.col("id")).alias(f"hub{i}") for i in range(HUBS)],
     )
     banded = saved(banded.join(shared.filter("members > 1"), "band"))
     texts = saved(texts.join(banded.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    close = F.col("bits") <= _most_differing(percent)
+
+    def close(a: str, b: str) -> Column:
+        """Whether sizes and sketches leave a link possible."""
+        size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+        alike = 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
+        return alike & (_differing(f"{a}.sketch", f"{b}.sketch") <= _most_differing(percent))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-        right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-        return saved(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirm(percent), "a long, b long"))
-
-    hubs = banded.select("id", "sketch", F.explode(F.array(*[f"hub{i}" for i in range(HUBS)])).alias("hub"))
-    near = hubs.select(F.col("id").alias("a"), F.col("hub.id").alias("b"), _differing("sketch", "hub.sketch").alias("bits"))
-    links = confirmed(near.filter(close & (F.col("a") != F.col("b"))))
+        """The links among pairs ``a, b, band, blocks``; a pair found in several bands is checked in one."""
+        pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.min(F.struct("band", "blocks")).alias("at"))
+        block_a, block_b = (F.pmod(F.xxhash64(side), "at.blocks") for side in ("a", "b"))
+        pairs = pairs.withColumn("cell", F.xxhash64("at.band", F.least(block_a, block_b), F.greatest(block_a, block_b)))
+        ends = F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("partner")), F.struct(F.col("b").alias("id"), F.lit(None).cast("long").alias("partner"))))
+        needed = pairs.select("cell", ends.alias("end")).groupBy("cell", "end.id").agg(F.collect_list("end.partner").alias("partners"))
+        rows = needed.join(texts.withColumnRenamed("doc_id", "id"), "id").select("cell", "id", "partners", "text")
+        return saved(rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(_confirm(percent), "a long, b long"))
+
+    own = F.struct("id", "n_shingles", "sketch")
+    hubs = banded.select("band", "blocks", own.alias("x"), F.explode(F.array(*[f"hub{i}" for i in range(HUBS)])).alias("y"))
+    links = confirmed(hubs.filter((F.col("x.id") != F.col("y.id")) & close("x", "y")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), "band", "blocks"))
     joined = components(links)
 
-    member = banded.select("band", "id", "sketch").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = member.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("band")
-    member = saved(member.join(split, "band"))
-    member = member.select("id", "band", "sketch", "component")
-    one = member.toDF("id_a", "band", "sketch_a", "component_a")
-    two = member.toDF("id_b", "band_b", "sketch_b", "component_b")
-    across = one.join(
-        two,
-        (F.col("band") == F.col("band_b")) & (F.col("component_a") < F.col("component_b")) & (_differing("sketch_a", "sketch_b") <= _most_differing(percent)),
-    )
-    links = links.union(confirmed(across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))))
+    member = banded.select("band", "blocks", "id", own.alias("own")).join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = member.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most").select("band")
+    member = saved(member.join(split, "band").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")))
+    # every block meets every block of its band, each pair of blocks in a place of its own
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    one = member.select("band", "blocks", F.col("block").alias("i"), every.alias("j"), F.col("own").alias("x"), F.col("component").alias("component_x"))
+    two = member.select("band", F.col("block").alias("j"), every.alias("i"), F.col("own").alias("y"), F.col("component").alias("component_y"))
+    across = one.join(two, ["band", "i", "j"]).filter((F.col("component_x") < F.col("component_y")) & close("x", "y"))
+    links = links.union(confirmed(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), "band", "blocks")))
     groups = components(links)
 
     result = (

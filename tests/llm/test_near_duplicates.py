@@ -3,6 +3,9 @@
 import itertools
 import random
 
+import pytest
+
+from marketlens.llm import near_duplicates as module
 from marketlens.llm.components import components
 from marketlens.llm.near_duplicates import near_duplicates
 
@@ -30,8 +33,10 @@ def brute(docs: list[tuple[int, str | None]]) -> dict:
     return {i: (len(s), top(i), top(i) == i) for i, s in sets.items()}
 
 
-def test_equals_all_pairs(spark):
+@pytest.mark.parametrize("block", [module.BLOCK_MEMBERS, 2])
+def test_equals_all_pairs(spark, monkeypatch, block):
     """Made-up texts: chains of edited copies, exact copies, short and odd ones."""
+    monkeypatch.setattr(module, "BLOCK_MEMBERS", block)
     rng = random.Random(5)
     docs: list[tuple[int, str | None]] = [(0, None), (1, ""), (2, " \n"), (3, "One two"), (4, "one TWO"), (5, "É two"), (6, "é two")]
     for i in range(7, 160):
