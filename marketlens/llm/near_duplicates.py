@@ -17,9 +17,10 @@ Within a band all pairs of a large group would be far too many. First every
 member is compared with a few hubs of its band. After the confirmed links are
 joined into components, only members of *different* components are paired.
 
-Pairs are confirmed in *cells*. The members of a band fall into blocks of bounded
-size, and a cell holds the pairs of two blocks. Each text goes to a cell once,
-however many partners it has there.
+Pairs are never rows of their own. The members of a band fall into blocks of
+bounded size, and a *cell* is where two blocks meet: one step compares their
+sketches and lists possible partners, the next confirms these on the texts. Each
+text goes to a cell once, however many partners it has there.
 """
 
 from __future__ import annotations
@@ -84,6 +85,58 @@ def _differing(a: str, b: str) -> Column:
     return reduce(lambda x, y: x + y, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS)])
 
 
+def _runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """All rows of each key, from batches sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for a, b in zip(edges[:-1], edges[1:]):
+            if held and held[0].column(key)[0].as_py() != keys[a]:
+                yield pa.concat_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _matrix(column: pa.ListArray) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), -1)
+
+
+def _partners(percent: int):
+    """Possible links within each cell: members of two components that sizes and sketches allow.
+
+    A pair that shares several bands is listed in the first of them only.
+    """
+    most = _most_differing(percent)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _runs(batches, "cell"):
+            ids, band, block, size, component = (cell.column(c).to_numpy() for c in ("id", "band", "block", "n_shingles", "component"))
+            sketch, bands = _matrix(cell.column("sketch")), _matrix(cell.column("bands"))
+            one_block = block.min() == block.max()
+            partners: dict[int, list[int]] = {}
+            for i in range(len(ids)):
+                near = (component > component[i]) & (one_block | (block != block[i]))
+                near &= 100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])
+                near = np.flatnonzero(near)
+                near = near[np.bitwise_count(sketch[near] ^ sketch[i]).sum(axis=1, dtype=np.int64) <= most]
+                near = near[bands[i][(bands[near] == bands[i]).argmax(axis=1)] == band[i]]
+                if len(near):
+                    partners.setdefault(i, []).extend(ids[near].tolist())
+                    for j in near.tolist():
+                        partners.setdefault(j, [])
+            if partners:
+                rows = list(partners)
+                yield pa.RecordBatch.from_arrays(
+                    [cell.column("cell").take(pa.array(rows)), pa.array(ids[rows]), pa.array(list(partners.values()), pa.list_(pa.int64()))],
+                    ["cell", "id", "partners"],
+                )
+
+    return run
+
+
 def _most_differing(percent: int) -> int:
     """Sketch bits that a pair at the threshold stays under, save for one in 100,000.
 
@@ -147,46 +200,39 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         able.groupBy("class_key").agg(F.min("doc_id").alias("id"), F.min_by(F.struct("n_shingles", "sketch", "bands"), "doc_id").alias("s"))
         .select("class_key", "id", "s.*")
     )
-    banded = classes.select("id", "n_shingles", "sketch", F.explode("bands").alias("band"))
+    bands = classes.select("id", "n_shingles", F.explode("bands").alias("band"))
     blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES))
-    shared = banded.groupBy("band").agg(
-        F.count(F.lit(1)).alias("members"),
-        blocks.alias("blocks"),
-        *[F.min_by(F.struct("id", "n_shingles", "sketch"), F.xxhash64("id", F.lit(i)) if i else F.col("id")).alias(f"hub{i}") for i in range(HUBS)],
-    )
-    banded = saved(banded.join(shared.filter("members > 1"), "band"))
-    texts = saved(texts.join(banded.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-
-    def close(a: str, b: str) -> Column:
-        """Whether sizes and sketches leave a link possible."""
-        size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-        alike = 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
-        return alike & (_differing(f"{a}.sketch", f"{b}.sketch") <= _most_differing(percent))
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The links among pairs ``a, b, band, blocks``; a pair found in several bands is checked in one."""
-        pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.min(F.struct("band", "blocks")).alias("at"))
-        block_a, block_b = (F.pmod(F.xxhash64(side), "at.blocks") for side in ("a", "b"))
-        pairs = pairs.withColumn("cell", F.xxhash64("at.band", F.least(block_a, block_b), F.greatest(block_a, block_b)))
-        ends = F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("partner")), F.struct(F.col("b").alias("id"), F.lit(None).cast("long").alias("partner"))))
-        needed = pairs.select("cell", ends.alias("end")).groupBy("cell", "end.id").agg(F.collect_list("end.partner").alias("partners"))
-        rows = needed.join(texts.withColumnRenamed("doc_id", "id"), "id").select("cell", "id", "partners", "text")
+    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("members"), blocks.alias("blocks")).filter("members > 1")
+    banded = saved(bands.drop("n_shingles").join(shared, "band").join(classes.drop("class_key"), "id"))
+    texts = saved(texts.withColumnRenamed("doc_id", "id").join(banded.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
+
+    def confirmed(partners: DataFrame) -> DataFrame:
+        """The links among the listed ``cell, id, partners``; every partner has a row in the cell."""
+        rows = partners.join(texts, "id").select("cell", "id", "partners", "text")
         return saved(rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(_confirm(percent), "a long, b long"))
 
     own = F.struct("id", "n_shingles", "sketch")
-    hubs = banded.select("band", "blocks", own.alias("x"), F.explode(F.array(*[f"hub{i}" for i in range(HUBS)])).alias("y"))
-    links = confirmed(hubs.filter((F.col("x.id") != F.col("y.id")) & close("x", "y")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), "band", "blocks"))
+    hubs = banded.groupBy("band").agg(F.array(*[F.min_by(own, F.xxhash64("id", F.lit(i)) if i else F.col("id")) for i in range(HUBS)]).alias("hubs"))
+    near = banded.join(hubs, "band").select("id", "n_shingles", "sketch", F.xxhash64("band", F.pmod(F.xxhash64("id"), "blocks")).alias("cell"), F.explode("hubs").alias("hub"))
+    near = near.filter(
+        (F.col("id") != F.col("hub.id"))
+        & (100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles"))
+        & (_differing("sketch", "hub.sketch") <= _most_differing(percent))
+    )
+    near = near.groupBy("id", F.col("hub.id").alias("hub")).agg(F.min("cell").alias("cell"))
+    ends = F.explode(F.array(F.struct("id", F.col("hub").alias("partner")), F.struct(F.col("hub").alias("id"), F.lit(None).cast("long").alias("partner"))))
+    links = confirmed(near.select("cell", ends.alias("end")).groupBy("cell", "end.id").agg(F.collect_set("end.partner").alias("partners")))
     joined = components(links)
 
-    member = banded.select("band", "blocks", "id", own.alias("own")).join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    member = banded.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = member.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most").select("band")
-    member = saved(member.join(split, "band").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")))
-    # every block meets every block of its band, each pair of blocks in a place of its own
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    one = member.select("band", "blocks", F.col("block").alias("i"), every.alias("j"), F.col("own").alias("x"), F.col("component").alias("component_x"))
-    two = member.select("band", F.col("block").alias("j"), every.alias("i"), F.col("own").alias("y"), F.col("component").alias("component_y"))
-    across = one.join(two, ["band", "i", "j"]).filter((F.col("component_x") < F.col("component_y")) & close("x", "y"))
-    links = links.union(confirmed(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), "band", "blocks")))
+    member = member.join(split, "band").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    # every block meets every block of its band
+    member = member.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    member = member.withColumn("cell", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")))
+    member = member.select("cell", "id", "band", "block", "n_shingles", "component", "sketch", "bands")
+    across = member.repartition("cell").sortWithinPartitions("cell").mapInArrow(_partners(percent), "cell long, id long, partners array<long>")
+    links = links.union(confirmed(across))
     groups = components(links)
 
     result = (
