@@ -49,10 +49,11 @@ class WordEncoder:
         """Ids of each text, then the end id, as unsigned 32-bit integers."""
         words = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         known = self.known
-        new = list(set().union(*words).difference(known))
+        present = set().union(*words)
+        new = list(present.difference(known))
         if len(known) + len(new) > _CACHED_WORDS:
-            known = self.known = {"": b""}
-            new = list(set().union(*words).difference(known))
+            # words of these texts are the likeliest to come again
+            known = self.known = {"": b""} | {w: known[w] for w in present.intersection(known)}
         for i in range(0, len(new), 2_000):
             self._learn(new[i : i + 2_000])
         end = np.array([END_ID], "<u4").tobytes()
