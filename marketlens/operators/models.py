@@ -58,18 +58,25 @@ def _num(c: Column | str) -> Column:
 def order_features(
     orders: DataFrame,
     items: DataFrame,
-    products: DataFrame,
     sellers: DataFrame,
     customers: DataFrame,
+    products: DataFrame | None = None,
     payments: DataFrame | None = None,
 ) -> DataFrame:
-    """Per order, what is known at purchase time: basket, weight, sellers, route, promise, calendar."""
-    weighted = items.select("order_id", "product_id", "seller_id", "price", "freight_value").join(
-        products.select("product_id", "product_weight_g"), "product_id", "left"
-    ).join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+    """Per order: basket, sellers, route, promise, calendar and approval time.
+
+    ``products`` adds the basket's weight and ``payments`` how it was paid.
+    """
+    lines = items.select("order_id", "product_id", "seller_id", "price", "freight_value").join(
+        sellers.select("seller_id", "seller_state"), "seller_id", "left"
+    )
+    weight = []
+    if products is not None:
+        lines = lines.join(products.select("product_id", "product_weight_g"), "product_id", "left")
+        weight = [F.sum("product_weight_g").alias("weight_g")]
     states = customers.select("customer_id", "customer_state")
     basket = (
-        weighted.join(orders.select("order_id", "customer_id"), "order_id")
+        lines.join(orders.select("order_id", "customer_id"), "order_id")
         .join(states, "customer_id", "left")
         .groupBy("order_id")
         .agg(
@@ -77,7 +84,7 @@ def order_features(
             F.count_distinct("seller_id").alias("n_sellers"),
             F.sum("price").alias("goods"),
             F.sum("freight_value").alias("freight"),
-            F.sum("product_weight_g").alias("weight_g"),
+            *weight,
             F.count_if(F.upper(F.trim("seller_state")) != F.upper(F.trim("customer_state"))).alias(
                 "cross_state_items"
             ),
@@ -110,17 +117,16 @@ def order_features(
     return out
 
 
+# Known at the moment of purchase.
 PURCHASE_FEATURES = [
     "promised_days",
     "month",
     "weekday",
     "hour",
-    "approval_hours",
     "n_items",
     "n_sellers",
     "goods",
     "freight",
-    "weight_g",
     "cross_state_items",
 ]
 
@@ -148,7 +154,8 @@ def fit_late_delivery_classifier(
     Trained on delivered orders bought before the split date; scored on every
     order bought on or after it.
     """
-    feats = _assembled(order_features(orders, items, products, sellers, customers), PURCHASE_FEATURES)
+    features = [*PURCHASE_FEATURES, "weight_g"]
+    feats = _assembled(order_features(orders, items, sellers, customers, products), features)
     ts = F.col("order_purchase_timestamp")
     done = (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull() & F.col(
         "order_estimated_delivery_date"
@@ -158,7 +165,7 @@ def fit_late_delivery_classifier(
         (calendar_days("order_delivered_customer_date", "order_estimated_delivery_date") > 0).cast("double"),
     )
     train = labelled.where(ts < F.lit(SPLIT_DATE).cast("timestamp_ntz"))
-    model = _classifier(PURCHASE_FEATURES).fit(train)
+    model = _classifier(features).fit(train)
     later = feats.where(ts >= F.lit(SPLIT_DATE).cast("timestamp_ntz"))
     scored = model.transform(later).select("order_id", _p_true().alias("p_late"))
     held_out = model.transform(labelled.where(ts >= F.lit(SPLIT_DATE).cast("timestamp_ntz")))
@@ -173,6 +180,7 @@ def _auc(predictions: DataFrame) -> float | None:
 
 
 REVIEW_FEATURES = PURCHASE_FEATURES + [
+    "approval_hours",
     "delay_days",
     "delivery_days",
     "late",
@@ -191,7 +199,6 @@ def fit_low_review_score_model(
     payments: DataFrame,
     sellers: DataFrame,
     customers: DataFrame,
-    products: DataFrame | None = None,
 ) -> FittedModel:
     """Logistic model of a low review score (1 or 2) from the order, its items, payments and route.
 
@@ -199,10 +206,7 @@ def fit_low_review_score_model(
     before the split date train, later ones are scored. No feature comes from
     the review row itself.
     """
-    catalogue = products if products is not None else items.select("product_id").distinct().withColumn(
-        "product_weight_g", F.lit(None).cast("int")
-    )
-    feats = order_features(orders, items, catalogue, sellers, customers, payments).withColumn(
+    feats = order_features(orders, items, sellers, customers, payments=payments).withColumn(
         "delay_days", calendar_days("order_delivered_customer_date", "order_estimated_delivery_date")
     ).withColumn(
         "delivery_days", calendar_days("order_delivered_customer_date", "order_purchase_timestamp")
@@ -351,8 +355,10 @@ def fit_repeat_purchase_propensity(
     """Logistic model of a second order within ``horizon_months`` of a person's first order.
 
     People whose first order leaves a full horizon before the end of the data
-    train the model; every one-time buyer is then scored. Features describe
-    the first order: value, basket, payment, delivery and its review score.
+    train the model. Scored are the one-time buyers whose horizon is still open, so
+    nobody is both. The metric comes from a model fitted on the earlier four fifths
+    of the training period's buyers and checked on the later ones. Features describe the
+    first order: value, basket, payment, delivery and its review score.
     """
     ts = F.col("order_purchase_timestamp")
     timed = with_people(
@@ -368,7 +374,7 @@ def fit_repeat_purchase_propensity(
     )
     with_first = timed.join(per_person, "customer_unique_id")
     next_order = with_first.where(
-        (ts > F.col("_first.ts")) & (ts <= F.add_months(F.col("_first.ts"), horizon_months))
+        (F.col("order_id") != F.col("_first.order_id")) & (ts <= F.add_months(F.col("_first.ts"), horizon_months))
     ).groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("_next"))
     firsts = per_person.select("customer_unique_id", "_orders", F.col("_first.order_id").alias("order_id"),
                                F.col("_first.ts").alias("_first_ts"))
@@ -395,14 +401,15 @@ def fit_repeat_purchase_propensity(
     )
     frame = _assembled(frame, feats_cols)
     data_end = orders.agg(F.max(ts).cast("string").alias("_end")).first()["_end"]
-    horizon_end = F.add_months(F.col("_first_ts"), horizon_months)
-    train = frame.where(horizon_end <= F.lit(data_end).cast("timestamp_ntz"))
+    over = F.add_months(F.col("_first_ts"), horizon_months) <= F.lit(data_end).cast("timestamp_ntz")
+    train = frame.where(over)
     model = _classifier(feats_cols).fit(train)
-    one_time = frame.where(F.col("_orders") == 1)
+    one_time = frame.where((F.col("_orders") == 1) & ~over)
     scored = model.transform(one_time)
     scores = scored.select("customer_unique_id", _p_true().alias("p_repeat"))
-    fit_part, check_part = train.randomSplit([0.8, 0.2], seed=SEED)
-    auc = _auc(_classifier(feats_cols).fit(fit_part).transform(check_part))
+    day = F.unix_date(F.to_date("_first_ts"))
+    cut = train.agg(F.percentile_approx(day, 0.8).alias("cut")).first()["cut"]
+    auc = _auc(_classifier(feats_cols).fit(train.where(day < cut)).transform(train.where(day >= cut)))
     return FittedModel(model, scores, "areaUnderROC", auc)
 
 
@@ -421,11 +428,11 @@ def run_low_review_score_model(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(
         spark,
         root,
-        ("order_reviews", "shop_orders", "order_items", "order_payments", "sellers", "customers", "products"),
+        ("order_reviews", "shop_orders", "order_items", "order_payments", "sellers", "customers"),
     )
     fitted = fit_low_review_score_model(
         t["order_reviews"], t["shop_orders"], t["order_items"], t["order_payments"], t["sellers"],
-        t["customers"], t["products"],
+        t["customers"],
     )
     _save(spark, fitted, "low_review_score_model")
     return fitted.scores

@@ -86,7 +86,7 @@ def test_distinct_buyers_exact_when_small(t):
 def test_low_review_score_model_beats_chance_on_later_reviews(t):
     fitted = models.fit_low_review_score_model(
         t["order_reviews"], t["shop_orders"], t["order_items"], t["order_payments"], t["sellers"],
-        t["customers"], t["products"],
+        t["customers"],
     )
     assert fitted.metric is not None and fitted.metric >= 0.55
     scores = fitted.scores
@@ -94,6 +94,20 @@ def test_low_review_score_model_beats_chance_on_later_reviews(t):
     assert scores.where((F.col("p_low") < 0) | (F.col("p_low") > 1)).count() == 0
 
 
+def test_repeat_purchase_model_scores_only_buyers_outside_its_training(t):
+    fitted = models.fit_repeat_purchase_propensity(
+        t["customers"], t["shop_orders"], t["order_items"], t["order_payments"], t["order_reviews"]
+    )
+    ts = F.col("order_purchase_timestamp")
+    firsts = t["shop_orders"].join(t["customers"], "customer_id").groupBy("customer_unique_id").agg(
+        F.min(ts).alias("first"), F.count(ts).alias("n")
+    )
+    end = t["shop_orders"].agg(F.max(ts)).first()[0]
+    still_open = firsts.where((F.col("n") == 1) & (F.add_months("first", 6) > F.lit(end)))
+    expected = {r.customer_unique_id for r in still_open.collect() if r.customer_unique_id is not None}
+    assert expected and {r.customer_unique_id for r in fitted.scores.collect()} == expected
+
+
 def test_headline_findings_repeat_their_sources(t):
     args = (t["customers"], t["shop_orders"], t["order_payments"])
     row = reports.headline_findings(*args).first()
