@@ -36,6 +36,8 @@ PAYMENT_COLUMNS = [f.name for f in SCHEMAS["order_payments"].fields]
 
 # Files that one micro-batch takes: enough to make a table rewrite worth while.
 FILES_PER_BATCH = 1000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # A new buying session starts after this many hours without a purchase.
 SESSION_GAP_HOURS = 24
 
@@ -228,13 +230,21 @@ def weekly_seller_late_deliveries(
 def payment_dedup(
     spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Emit each distinct payment row once (all five columns equal, NULL equal to NULL)."""
+    """Emit each distinct payment row once (all five columns equal, NULL equal to NULL).
+
+    The state holds every distinct row, so it is kept on disk, not on the heap.
+    """
     distinct = (
         read_stream(spark, source, "order_payments", files_per_trigger)
         .select(*PAYMENT_COLUMNS)
         .dropDuplicates(PAYMENT_COLUMNS)
     )
-    _run(distinct.writeStream.format("parquet").outputMode("append").option("path", target), checkpoint)
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        _run(distinct.writeStream.format("parquet").outputMode("append").option("path", target), checkpoint)
+    finally:
+        spark.conf.set(STATE_STORE, before)
     return spark.read.parquet(target)
 
 
