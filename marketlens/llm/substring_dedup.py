@@ -148,6 +148,8 @@ def _runs(length: int, slots: int):
         around = np.concatenate(parts)
         doc, place = np.concatenate(ids), np.concatenate(places)
         right, left = np.ascontiguousarray(around[:, reach:]), around[:, :reach]
+        # bytes from the anchor to the end of its text, as far as a window may reach
+        ahead = np.count_nonzero(right, axis=1).astype(np.uint8)
         slot = (BYTE_CODE[right[:, :CORE]] * powers(CORE)).sum(axis=1, dtype=np.uint64)
         slot = (mix(slot) % np.uint64(slots)).astype(np.int64)
         order = np.lexsort((np.argsort(np.argsort(right.view(f"S{length}").ravel(), kind="stable")), slot))
@@ -156,8 +158,8 @@ def _runs(length: int, slots: int):
         for a, b in zip(cuts[:-1], cuts[1:]):
             own = order[a:b]
             shared, rest = front_code(right[own])
-            out.append((int(slot[own[0]]), shared.astype(np.uint8).tobytes(), rest, left[own].tobytes(), doc[own].tobytes(), place[own].tobytes()))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["slot", "shared", "rest", "left", "docs", "places"])
+            out.append((int(slot[own[0]]), shared.astype(np.uint8).tobytes(), rest, left[own].tobytes(), ahead[own].tobytes(), doc[own].tobytes(), place[own].tobytes()))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["slot", "shared", "rest", "left", "ahead", "docs", "places"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, places, parts, held = [], [], [], 0
@@ -257,6 +259,7 @@ def _edges(length: int):
         shared = merged[:, 1]
         doc, place = (np.concatenate([np.frombuffer(r[c], np.int64) for r in rows])[order] for c in ("docs", "places"))
         left = np.concatenate([np.frombuffer(r["left"], np.uint8).reshape(-1, reach) for r in rows])[order]
+        ahead = np.concatenate([np.frombuffer(r["ahead"], np.uint8) for r in rows])[order]
         del rows
         earliest = np.empty(len(order), np.int64)
         earliest[np.lexsort((place, doc))] = np.arange(len(order))
@@ -271,7 +274,8 @@ def _edges(length: int):
             # windows that start `back` bytes before the anchor, in classes of equal text
             same = np.cumsum(shared < length - back).astype(np.uint64)
             key = mix(same + before)
-            own = np.flatnonzero(open_left)
+            # both ends of a window lie inside its text
+            own = np.flatnonzero(open_left & (ahead >= length - back))
             own = own[np.lexsort((earliest[own], key[own]))]
             repeat = own[1:][key[own[1:]] == key[own[:-1]]]
             furthest[repeat] = back
@@ -352,7 +356,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, carry: Sequence[str]
     # both uses below read the same columns, so Spark shuffles the texts once
     marked = texts.join(marks, "doc_id", "left")
     edges = (
-        marked.mapInArrow(_runs(length, slots), "slot long, shared binary, rest binary, left binary, docs binary, places binary")
+        marked.mapInArrow(_runs(length, slots), "slot long, shared binary, rest binary, left binary, ahead binary, docs binary, places binary")
         .repartition(slots, "slot")
         .mapInArrow(_edges(length), "doc_id long, start long, end long")
         .groupBy("doc_id")

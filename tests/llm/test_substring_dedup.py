@@ -42,6 +42,9 @@ def corpus(seed: int) -> list[tuple[int, str | None]]:
             cut = rng.randrange(len(base))
             own = base[:cut] + "#" + base[cut:] + shared[:150]
         docs.append((i, own))
+    # shared endings of 32 to 99 bytes, too short to count as repeats
+    ending = text(40).replace("é", "e").replace("ê", "e")[:99]
+    docs += [(60 + i, text(30) + ending[-n:]) for i, n in enumerate([*range(32, 100, 3), 99, 98])]
     return docs
 
 
