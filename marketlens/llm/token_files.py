@@ -31,7 +31,7 @@ _BLOCK = "part int, block int, n_ids long, doc_ids binary, symbols binary, rules
 
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sequence, rules (pairs of symbols) and expansion lengths; no rule spans an end id."""
+    """Sequence, rules (pairs of symbols) and expansion lengths; no rule holds an end id."""
     sequence = ids.astype(np.int64)
     rules, lengths = [np.zeros((0, 2), np.int64)], np.zeros(0, np.int64)
     for _ in range(PASSES):
@@ -40,9 +40,10 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         pairs = (sequence[:-1] << 32) | sequence[1:]
         slot = ((pairs * 0x9E3779B97F4A7C1) >> 30) & (_SLOTS - 1)
         # each slot stands for one of its pairs; others with that slot wait for the next pass
+        inside = (sequence[:-1] != END_ID) & (sequence[1:] != END_ID)
         stands = np.zeros(_SLOTS, np.int64)
-        stands[slot] = pairs
-        match = (stands[slot] == pairs) & (sequence[:-1] != END_ID)
+        stands[slot[inside]] = pairs[inside]
+        match = (stands[slot] == pairs) & inside
         often = np.bincount(slot[match], minlength=_SLOTS) >= LEAST_COUNT
         if not often.any():
             break

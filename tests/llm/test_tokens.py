@@ -51,6 +51,13 @@ def test_files_round_trip(spark, tmp_path):
     assert got == want
 
 
+def test_files_keep_documents_with_equal_ends_apart(spark, tmp_path):
+    rows = [(i, f"start {'one two three '[: i % 15]} finish") for i in range(900)]
+    write_token_files(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), str(tmp_path / "ids"))
+    got = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in read_token_files(spark, str(tmp_path / "ids")).collect()}
+    assert got == {doc: plain(text) for doc, text in rows}
+
+
 def test_packing_is_whole_gapless_and_tight(spark):
     rows = corpus()
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("bin", F.lit("clash"))
