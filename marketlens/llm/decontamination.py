@@ -66,7 +66,8 @@ class Items:
         sizes = np.array([len(t) for t in self.texts])
         self.budget = (sizes * edits).astype(np.int64)
         self.least = np.maximum(sizes - Q + 1 - self.budget * Q, 1)
-        self.step = int(self.budget.max()) + 1
+        # each item's bands are as wide as its own edits ask for
+        self.step = self.budget + 1
         grams = [_grams(t) for t in self.texts]
         codes = np.concatenate(grams)
         order = np.argsort(codes, kind="stable")
@@ -88,7 +89,7 @@ class Items:
         entry = np.repeat(self.first[found] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         item = self.item[entry]
         longest = max(map(len, self.texts))
-        half = (np.repeat(at, counts) - self.place[entry] + longest) // self.step
+        half = (np.repeat(at, counts) - self.place[entry] + longest) // self.step[item]
         key, shared = np.unique(item * (1 << 32) + half, return_counts=True)
         # a band is two neighbouring halves
         after = np.minimum(np.searchsorted(key, key + 1), len(key) - 1)
@@ -98,7 +99,7 @@ class Items:
         enough = total >= self.least[key >> 32]
         first = enough | (alone & (shared >= self.least[key >> 32]))
         key = key[first]
-        return key >> 32, (key & (2**32 - 1)) * self.step - longest
+        return key >> 32, (key & (2**32 - 1)) * self.step[key >> 32] - longest
 
 
 def _find(items: Items):
@@ -107,12 +108,14 @@ def _find(items: Items):
             data = _SAME[data]
             ids, out = batch.column("doc_id").to_pylist(), {}
             for item, low in zip(*map(np.ndarray.tolist, items.bands(data))):
-                text, budget, width = items.texts[item], int(items.budget[item]), 2 * items.step
-                # the band may touch two documents
-                ends = {int(np.searchsorted(offsets, np.clip(p, 0, len(data) - 1), "right")) - 1 for p in (low, low + width + len(text) // 2, low + len(text))}
-                for doc in ends:
+                text, budget, width = items.texts[item], int(items.budget[item]), 2 * int(items.step[item])
+                # the band may touch several documents
+                first, last = np.searchsorted(offsets, np.clip([low - budget, low + width + len(text) + budget], 0, len(data) - 1), "right") - 1
+                for doc in range(int(first), int(last) + 1):
                     a = max(int(offsets[doc]), low - budget)
                     own = data[a : min(int(offsets[doc + 1]), low + width + len(text) + budget)]
+                    if len(own) < len(text) - budget:
+                        continue
                     exact = own.tobytes().find(text.tobytes())
                     if exact >= 0:
                         edits, start, end = 0, exact, exact + len(text)

@@ -59,6 +59,18 @@ def test_equals_plain_search(spark):
             assert fewest_edits(low(dict(items)[r.item_id]), part) == r.edits
 
 
+def test_long_and_short_items_together(spark):
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choice("abcdefghij klmnop") for _ in range(n))
+    items = [(1, letters(60)), (2, letters(5000))]
+    docs = [(i, letters(100)) for i in range(90)]
+    docs[40] = (40, letters(20) + items[0][1] + letters(20))
+    docs[60] = (60, letters(20) + changed(rng, items[0][1], 2) + letters(20))
+    df = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    found = find_leaks(df, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(40, 1), (60, 1)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a" * 99)], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a" * 60)], "item_id long, text string")
