@@ -5,7 +5,7 @@ pairs that occur often are replaced by new symbols, again and again; the block
 stores the rules, the length of each symbol's expansion and the remaining
 sequence. A document is decoded from its own symbols alone: the stored lengths
 say where it begins. Plain Re-Pair replaces one pair per pass; here each pass
-replaces all pairs above a count at once, which numpy does in a few scans.
+replaces all pairs above a count at once, until no pair reaches it.
 
 Layout: ``<folder>/blocks`` holds the blocks and ``<folder>/index`` the number of
 ids before each block.
@@ -25,7 +25,7 @@ from marketlens.llm.token_ids import END_ID, default_tokenizer, encoder
 from marketlens.session import new_run_id, shared_folder
 
 FIRST_SYMBOL = 1 << 20
-PASSES, LEAST_COUNT, BLOCK_CHARS = 3, 24, 4 << 20
+LEAST_COUNT, BLOCK_CHARS = 24, 4 << 20
 _SLOTS = 1 << 18
 _BLOCK = "part int, block int, n_ids long, doc_ids binary, symbols binary, rules binary, lengths binary, sequence binary"
 
@@ -34,28 +34,24 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sequence, rules (pairs of symbols) and expansion lengths; no rule holds an end id."""
     sequence = ids.astype(np.int64)
     rules, lengths = [np.zeros((0, 2), np.int64)], np.zeros(0, np.int64)
-    for _ in range(PASSES):
-        if len(sequence) < 2:
-            break
+    while len(sequence) > 1:
         pairs = (sequence[:-1] << 32) | sequence[1:]
-        slot = ((pairs * 0x9E3779B97F4A7C1) >> 30) & (_SLOTS - 1)
-        # each slot stands for one of its pairs; others with that slot wait for the next pass
         inside = (sequence[:-1] != END_ID) & (sequence[1:] != END_ID)
-        stands = np.zeros(_SLOTS, np.int64)
-        stands[slot[inside]] = pairs[inside]
-        match = (stands[slot] == pairs) & inside
-        often = np.bincount(slot[match], minlength=_SLOTS) >= LEAST_COUNT
+        # only pairs in a slot with enough pairs of any kind need an exact count
+        slot = ((pairs * 0x9E3779B97F4A7C1) >> 30) & (_SLOTS - 1)
+        at = np.flatnonzero(inside & (np.bincount(slot[inside], minlength=_SLOTS) >= LEAST_COUNT)[slot])
+        distinct, which, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
+        often = counts >= LEAST_COUNT
         if not often.any():
             break
         names = np.cumsum(often) - 1 + FIRST_SYMBOL + len(lengths)
-        at = np.flatnonzero(match & often[slot])
-        which = slot[at]
+        at, which = at[often[which]], which[often[which]]
         # of overlapping pairs every second one is replaced, from the left
         begins = np.flatnonzero(np.diff(at, prepend=-9) > 1)
         run = np.repeat(begins, np.diff(begins, append=len(at)))
         chosen = (np.arange(len(at)) - run) % 2 == 0
         at, which = at[chosen], which[chosen]
-        pair = np.stack([stands[often] >> 32, stands[often] & (2**32 - 1)], axis=1)
+        pair = np.stack([distinct[often] >> 32, distinct[often] & (2**32 - 1)], axis=1)
         rules.append(pair)
         inner = lengths[np.maximum(pair - FIRST_SYMBOL, 0)] if len(lengths) else 1
         lengths = np.concatenate([lengths, np.where(pair < FIRST_SYMBOL, 1, inner).sum(axis=1)])

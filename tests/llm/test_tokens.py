@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.llm.packing import evolve, pack_documents, sequences, token_pieces
-from marketlens.llm.token_files import FIRST_SYMBOL, compress, decode, expansions, read_token_files, write_token_files
+from marketlens.llm.token_files import FIRST_SYMBOL, LEAST_COUNT, compress, decode, expansions, read_token_files, write_token_files
 from marketlens.llm.token_ids import default_tokenizer, encoder
 
 ODD = [None, "", " \n\t ", "a b  c d", "é ́x don't DON'T 12ab", "İ ΟΔΟΣ x\x1cy\x85z", "x<|endoftext|>y <|startoftext|>", "漢字 🎉🎉 \r\n", "| a|b || x", "\x85 \u0301e"]
@@ -40,6 +40,16 @@ def test_grammar_round_trip():
     assert len(compress(np.full(3001, 7, "<u4"))[0]) < 400 < FIRST_SYMBOL
 
 
+def test_grammar_leaves_no_frequent_pair():
+    rng = np.random.default_rng(3)
+    passage = rng.integers(2, 5000, 64)
+    ids = np.concatenate([np.append(passage, rng.integers(2, 5000, 9)) for _ in range(200)])
+    sequence, _, lengths = compress(ids.astype("<u4"))
+    pairs = np.stack([sequence[:-1], sequence[1:]])
+    assert np.unique(pairs, axis=1, return_counts=True)[1].max() < LEAST_COUNT
+    assert lengths.max() == len(passage)
+
+
 def test_files_round_trip(spark, tmp_path):
     rows = corpus()
     write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), str(tmp_path / "ids"))
