@@ -27,8 +27,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    copies = near_duplicates(docs).filter("NOT kept").select("doc_id").distinct()
+    """One document of each group of near duplicates, which share 80 percent of their shingles."""
+    copies = near_duplicates(docs, percent=80).filter("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -6,9 +6,10 @@ groups are the connected components of the links.
 
 * Documents with equal sets are folded into one *class* before anything else, so
   thousands of exact copies count as one row.
-* 64 MinHash values per class form 16 bands. A pair at 85 % overlap shares no
-  band with a probability below one in 100,000.
-* An *odd sketch* folds the MinHash values into a parity bitmap. The population
+* MinHash values of each class form bands of four, as many as it takes for a pair
+  at the threshold to share none with a probability below one in 100,000: 16
+  bands at 85 % overlap, 22 at 80 %.
+* An *odd sketch* folds 64 MinHash values into a parity bitmap. The population
   count of the XOR of two sketches estimates how many values differ, which
   drops most of the weaker pairs that share a band.
 * Pairs that remain are confirmed on the full shingle sets.
@@ -27,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -37,17 +39,27 @@ from marketlens.llm.components import components
 from marketlens.llm.text_arrays import mix, shingle_sets, text_blocks, word_hashes
 from marketlens.session import saved
 
-HASHES, BANDS, SKETCH_WORDS, HUBS = 64, 16, 16, 2
+HASHES, BAND_VALUES, SKETCH_WORDS, HUBS = 64, 4, 16, 2
 BLOCK_MEMBERS, BLOCK_SHINGLES = 256, 1 << 20
-_MULTIPLIERS = np.random.default_rng(7).integers(0, 2**63, (2, HASHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SIGNATURE = "doc_id long, n_shingles long, class_key binary, sketch array<long>, bands array<long>"
 
 
-def min_hashes(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each of ``HASHES`` hash functions over a set."""
-    least = np.full(HASHES, 2**64 - 1, np.uint64)
+def band_count(percent: int) -> int:
+    """Bands of which a pair at the threshold misses all once in 100,000 times at most."""
+    return ceil(log(1e-5) / log(1 - min(percent / 100, 0.99) ** BAND_VALUES))
+
+
+def multipliers(count: int) -> np.ndarray:
+    """Two odd factors for each of ``count`` hash functions; more functions leave the first as they are."""
+    parts = [np.random.default_rng(7 + i).integers(0, 2**63, (2, HASHES), dtype=np.uint64) for i in range(ceil(count / HASHES))]
+    return np.concatenate(parts, axis=1)[:, :count] * np.uint64(2) + np.uint64(1)
+
+
+def min_hashes(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The smallest value of each hash function over a set."""
+    least = np.full(factors.shape[1], 2**64 - 1, np.uint64)
     for i in range(0, len(shingles), 4096):
-        part = (shingles[i : i + 4096] ^ _MULTIPLIERS[0][:, None]) * _MULTIPLIERS[1][:, None]
+        part = (shingles[i : i + 4096] ^ factors[0][:, None]) * factors[1][:, None]
         np.minimum(least, part.min(axis=1), out=least)
     return least
 
@@ -62,22 +74,28 @@ def odd_sketches(signatures: np.ndarray) -> np.ndarray:
     return out
 
 
-def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, data, offsets in text_blocks(batches):
-        sizes, keys, signatures = [], [], []
-        for shingles in shingle_sets(*word_hashes(data, offsets)):
-            sizes.append(len(shingles))
-            keys.append(b"".join(int(mix(shingles * np.uint64(m)).sum(dtype=np.uint64)).to_bytes(8, "little") for m in (3, 5)))
-            signatures.append(min_hashes(shingles))
-        values = np.array(signatures, np.uint64)
-        bands = np.zeros((len(values), BANDS), np.uint64)
-        for i, column in enumerate(values.reshape(len(values), BANDS, -1).transpose(2, 0, 1)):
-            bands = mix(bands ^ column) + np.arange(BANDS, dtype=np.uint64) * np.uint64(i + 1)
-        lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1]).cast(pa.list_(pa.int64())) for x in (odd_sketches(values), bands)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), *lists],
-            ["doc_id", "n_shingles", "class_key", "sketch", "bands"],
-        )
+def _signatures(percent: int):
+    n_bands = band_count(percent)
+    factors = multipliers(max(n_bands * BAND_VALUES, HASHES))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in text_blocks(batches):
+            sizes, keys, signatures = [], [], []
+            for shingles in shingle_sets(*word_hashes(data, offsets)):
+                sizes.append(len(shingles))
+                keys.append(b"".join(int(mix(shingles * np.uint64(m)).sum(dtype=np.uint64)).to_bytes(8, "little") for m in (3, 5)))
+                signatures.append(min_hashes(shingles, factors))
+            values = np.array(signatures, np.uint64)
+            bands = np.zeros((len(values), n_bands), np.uint64)
+            for i, column in enumerate(values[:, : n_bands * BAND_VALUES].reshape(len(values), n_bands, -1).transpose(2, 0, 1)):
+                bands = mix(bands ^ column) + np.arange(n_bands, dtype=np.uint64) * np.uint64(i + 1)
+            lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1]).cast(pa.list_(pa.int64())) for x in (odd_sketches(values[:, :HASHES]), bands)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), *lists],
+                ["doc_id", "n_shingles", "class_key", "sketch", "bands"],
+            )
+
+    return run
 
 
 def _differing(a: str, b: str) -> Column:
@@ -194,7 +212,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     in no group and are kept. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = saved(texts.mapInArrow(_signatures, _SIGNATURE))
+    signed = saved(texts.mapInArrow(_signatures(percent), _SIGNATURE))
     able = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = saved(
         able.groupBy("class_key").agg(F.min("doc_id").alias("id"), F.min_by(F.struct("n_shingles", "sketch", "bands"), "doc_id").alias("s"))

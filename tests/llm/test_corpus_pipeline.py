@@ -3,11 +3,22 @@
 import random
 
 import corpus_pipeline
+from marketlens.llm.near_duplicates import band_count
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
+def test_near_duplicates_from_four_fifths_on(spark):
+    words = [f"w{i}" for i in range(104)]
+    edited = lambda places: " ".join("new" + w if i in places else w for i, w in enumerate(words))
+    # 90 of 110 and 85 of 115 shingles are shared
+    rows = [(1, " ".join(words)), (2, edited({30, 60})), (3, edited({10, 45, 80}))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+    assert [(1 - (p / 100) ** 4) ** band_count(p) < 1e-5 for p in (80, 85)] == [True, True]
+
+
 def test_stages_keep_clean_documents_and_columns(spark, tmp_path):
     rng = random.Random(3)
     words = lambda n: " ".join(rng.choice(["lorem", "ipsum", "dolor", "sit", "amet", "quis"]) + rng.choice("aeiou") * rng.randrange(3) for _ in range(n))
