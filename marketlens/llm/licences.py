@@ -1,7 +1,8 @@
 """Licence notices in documents, found by a trained paragraph classifier.
 
-Every line of a text is a paragraph. A multinomial logistic regression over its
-words and word pairs names the licence family or ``none``. It is trained here on
+Every line of a text is looked at alone and, as notices are often wrapped, together
+with its neighbours up to the next line without words. A multinomial logistic
+regression over the words and word pairs names the licence family or ``none``. It is trained here on
 known notices, varied at random, and on ordinary paragraphs of the corpus. A
 *temperature*, fitted on variations kept apart, makes its probabilities honest; a
 paragraph whose best family stays below the bar counts as unknown. A prediction
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,7 @@ NOTICES = {
     ],
     "LGPL": [
         "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
         "SPDX-License-Identifier: LGPL-2.1-only",
     ],
     "MPL": [
@@ -94,23 +97,69 @@ class LicenceModel:
     temperature: float
     notices: list[list[np.ndarray]]
 
-    def probabilities(self, slots: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Class probabilities of each line; a line without words is ``none``."""
-        counts = np.diff(ends)
-        full = np.flatnonzero(counts)
-        out = np.zeros((len(counts), len(self.base)))
-        out[:, 0] = 1
+    def __post_init__(self):
+        # per family the notices of others that hold all words of one of its own, and more
+        inside = lambda short, long: len(short) < len(long) and np.isin(short, long).all()
+        self.longer = [
+            [(other, n) for other, notices in enumerate(self.notices) if notices is not own for n in notices if any(inside(m, n) for m in own)]
+            for own in self.notices
+        ]
+
+    def sums(self, slots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Summed weights of each line."""
+        full = np.flatnonzero(np.diff(ends))
+        out = np.zeros((len(ends) - 1, len(self.base)), np.float32)
         if len(full):
-            sums = np.add.reduceat(self.weights[slots[0]] + self.weights[slots[1]], ends[:-1][full], axis=0)
-            logits = (sums / np.sqrt(2 * counts[full])[:, None] + self.base) / self.temperature
-            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-            out[full] = odds / odds.sum(axis=1, keepdims=True)
+            out[full] = np.add.reduceat(self.weights[slots[0]] + self.weights[slots[1]], ends[:-1][full], axis=0)
+        return out
+
+    def probabilities(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Class probabilities of passages of ``counts`` words; one without words is ``none``."""
+        logits = (sums / np.sqrt(2 * np.maximum(counts, 1))[:, None] + self.base) / self.temperature
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+        out = odds / odds.sum(axis=1, keepdims=True)
+        out[counts == 0] = np.arange(len(self.base)) == 0
         return out
 
     def overlap(self, family: int, words: np.ndarray) -> float:
         """The largest share of a notice's words that the line holds."""
         return max(float(np.isin(n, words).mean()) for n in self.notices[family])
 
+    def named(self, chances: np.ndarray, words: np.ndarray) -> tuple[int, float]:
+        """The family of a passage and its probability.
+
+        Some notices differ by one word only, as GPL and LGPL do. If the passage holds
+        the whole longer notice, that one's family takes over the other's chance.
+        """
+        family = int(chances[1:].argmax())
+        for other, notice in self.longer[family]:
+            if np.isin(notice, words).all():
+                return other, float(chances[family + 1] + chances[other + 1])
+        return family, float(chances[family + 1])
+
+
+def _windows(sums: np.ndarray, ends: np.ndarray, heads: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Neighbouring lines that a notice of ``longest`` words may be wrapped over.
+
+    Yields the number of lines, the first lines and the summed weights. ``heads``
+    are the first lines of texts. A window holds no line without words, and the
+    lines between its first and last have fewer words than the notice.
+    """
+    counts = np.diff(ends)
+    breaks = counts == 0
+    breaks[heads] = True
+    part = np.cumsum(breaks)
+    first, total, size = np.flatnonzero(counts), sums[counts > 0], 1
+    while len(first):
+        size += 1
+        last = first + size - 1
+        fits = last < len(counts)
+        fits[fits] = part[last[fits]] == part[first[fits]]
+        fits[fits] = ends[last[fits]] - ends[first[fits] + 1] < longest
+        first, total = first[fits], total[fits] + sums[last[fits]]
+        if len(first):
+            yield size, first, total
+
 
 def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     raw = [t.replace("\n", " ").encode() + b"\n" for t in texts]
@@ -164,27 +213,41 @@ def fit(ordinary: list[str], notices: dict[str, list[str]] = NOTICES, seed: int
 def find_licences(documents: DataFrame, model: LicenceModel, families: Iterable[str] = NOTICES, least: float = 0.6, overlap: float = 0.75) -> DataFrame:
     """Each licence notice: ``doc_id, line, family, probability, overlap, text``.
 
-    A line that is no ``none`` but reaches neither ``least`` for one family nor
+    A notice wrapped over several lines is one row with its first line's number and
+    the text of all its lines. A passage that is no ``none`` but reaches neither ``least`` for one family nor
     ``overlap`` with its notices is reported as ``unknown`` if it speaks of a licence
     with at least half of a notice's words, and left out otherwise. Null and empty
     texts hold no notice. Other columns are ignored.
     """
     names = list(families)
+    # the model keeps distinct words; a notice has less than twice as many in all
+    longest = max(len(notice) for family in model.notices for notice in family) * 2
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_blocks(batches):
             lines, ends, words, slots = _line_grams(data, offsets)
-            chances = model.probabilities(slots, ends)
-            rows, ids = [], batch.column("doc_id").to_pylist()
-            for i in np.flatnonzero(chances[:, 0] < 0.5).tolist():
-                family = int(chances[i, 1:].argmax())
-                share = model.overlap(family, words[ends[i] : ends[i + 1]])
-                sure = chances[i, family + 1] >= least and share >= overlap
-                if sure or share >= 0.5:
+            sums = model.sums(slots, ends)
+            heads = np.searchsorted(lines, offsets[:-1][offsets[:-1] < len(data)])
+            found = []
+            for size, first, total in chain([(1, np.arange(len(sums)), sums)], _windows(sums, ends, heads, longest)):
+                chances = model.probabilities(total, ends[first + size] - ends[first])
+                for at in np.flatnonzero(chances[:, 0] < 0.5).tolist():
+                    i = int(first[at])
+                    own = words[ends[i] : ends[i + size]]
+                    family, chance = model.named(chances[at], own)
+                    share = model.overlap(family, own)
+                    sure = chance >= least and share >= overlap
+                    if sure or share >= 0.5:
+                        # single lines that name a family come first, then the fullest and shortest windows
+                        found.append((not sure, size > 1, -share, size, i, family, chance))
+            rows, ids, taken = [], batch.column("doc_id").to_pylist(), np.zeros(len(sums), bool)
+            for unsure, _, share, size, i, family, chance in sorted(found):
+                if not taken[i : i + size].any():
+                    taken[i : i + size] = True
                     doc = int(np.searchsorted(offsets, lines[i], "right")) - 1
                     nth = i - int(np.searchsorted(lines, offsets[doc]))
-                    text = data[lines[i] : lines[i + 1]].tobytes().decode(errors="replace").strip()
-                    rows.append((ids[doc], nth, names[family] if sure else "unknown", float(chances[i, family + 1]), share, text))
+                    text = data[lines[i] : lines[i + size]].tobytes().decode(errors="replace").strip()
+                    rows.append((ids[doc], nth, "unknown" if unsure else names[family], chance, -share, text))
             types = [pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string()]
             columns = list(zip(*rows)) or [()] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [c.split()[0] for c in _FOUND.split(", ")])

@@ -20,6 +20,29 @@ def test_families_and_odd_texts(spark):
     assert got == {(1, 1, "MIT"), (2, 0, "Apache-2.0"), (3, 0, "GPL"), (4, 0, "CC-BY-NC"), (None, 0, "MPL")}
 
 
+def test_wrapped_headers(spark):
+    """The usual file headers, wrapped and behind comment signs."""
+    mit = """// Permission is hereby granted, free of charge, to any person obtaining a copy
+// of this software and associated documentation files (the "Software"), to deal
+// in the Software without restriction, including without limitation the rights"""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ *
+ * the ship left the harbour in the morning"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    lgpl = gpl.replace("GNU General", "GNU Lesser General")
+    narrow = "\n".join(mit.replace("//", "").split()[:19])
+    apart = "Redistribution and use in source and binary\n\nforms, with or without modification, are permitted"
+    rows = [(1, mit), (2, "int x;\n\n" + bsd), (3, gpl), (4, lgpl), (5, narrow), (6, apart), (7, "Redistribution and use in source and binary forms,"), (8, "with or without modification, are permitted provided that")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = find_licences(df, fit(ORDINARY)).collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in found if r.family != "unknown") == [(1, 0, "MIT"), (2, 2, "BSD"), (3, 0, "GPL"), (4, 0, "LGPL"), (5, 0, "MIT")]
+    assert next(r.text for r in found if r.doc_id == 2) == "\n".join(bsd.split("\n")[:2]).strip()
+
+
 def test_sample_documents(spark):
     """Every line that names a licence or reserves rights is found, and no other."""
     docs = spark.read.parquet(data_dir() + "/documents.parquet").select("doc_id", "text").collect()
