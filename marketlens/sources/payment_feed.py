@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.text import split_csv_record, unquote
 from marketlens.session import new_run_id, shared_folder
 from marketlens.sources.schemas import PAYMENT_FEED_HEADER, SCHEMAS
 from marketlens.sources.tables import read_table
@@ -25,8 +26,6 @@ from marketlens.streaming.snapshots import SnapshotTable
 
 PAYMENT_COLUMNS = [f.name for f in SCHEMAS["order_payments"].fields]
 
-# Stands for a separating comma while a line is taken apart; "\x000" stands for the sign itself.
-_SIGN = "\x00"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _VALUE = r"\A-?[0-9]{1,8}(\.[0-9]{1,2})?\z"
 _BLANK = r"(?U)^\s*$"
@@ -34,22 +33,6 @@ _BLANK = r"(?U)^\s*$"
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
 
-def _fields(line: Column) -> Column:
-    """Split on the commas that an even number of quotes precedes, in one pass."""
-    runs = F.split(F.replace(line, F.lit(_SIGN), F.lit(f"{_SIGN}0")), '"', -1)
-    marked = F.transform(
-        runs, lambda run, i: F.when(i % 2 == 0, F.replace(run, F.lit(","), F.lit(f"{_SIGN}1"))).otherwise(run)
-    )
-    fields = F.split(F.array_join(marked, '"'), f"{_SIGN}1", -1)
-    return F.transform(fields, lambda field: F.replace(field, F.lit(f"{_SIGN}0"), F.lit(_SIGN)))
-
-
-def _unquote(field: Column) -> Column:
-    wrapped = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(wrapped, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def _int_ok(field: Column) -> Column:
     """Empty, or an optionally signed integer that fits 32 bits."""
     return (field == "") | (field.rlike(_INTEGER) & field.try_cast("int").isNotNull())
@@ -58,8 +41,8 @@ def _int_ok(field: Column) -> Column:
 def classify_feed_lines(lines: DataFrame) -> DataFrame:
     """Every feed line with its outcome (``accepted``, ``rejected``, ``skipped``), reason and typed fields."""
     line = F.col("line")
-    parts = lines.withColumn("_f", _fields(line))
-    f = [_unquote(F.col("_f")[i]) for i in range(5)]
+    parts = lines.withColumn("_f", split_csv_record(line))
+    f = [unquote(F.col("_f")[i]) for i in range(5)]
     order_id, seq, ptype, inst, value = f
     blank = line.rlike(_BLANK)
     reason = (
