@@ -10,17 +10,25 @@ their rows would multiply.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.dates import calendar_days, month_label
+from marketlens.functions.numeric import MONEY_TOTAL, count_mean, money_sum
+from marketlens.session import new_run_id, shared_folder
+from marketlens.sources.tables import load_tables
+
 
 def order_payment_totals(payments: DataFrame) -> DataFrame:
     """Per ``order_id`` in the payments: rows, non-NULL values and their sum.
 
     Columns: ``order_id``, ``payment_rows`` (every row, repeats included),
     ``payment_values`` (non-NULL values), ``payment_total`` (sum of non-NULL
-    values, NULL if none).
+    values, NULL if none). Totals made by this function pass through as they are,
+    so reports that share a stored copy need not sum the payments again.
     """
+    if "payment_total" in payments.columns:
+        return payments
     return payments.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("payment_rows"),
         F.count("payment_value").alias("payment_values"),
@@ -28,6 +36,63 @@ def order_payment_totals(payments: DataFrame) -> DataFrame:
     )
 
 
+FACT_TABLES = ("shop_orders", "customers", "order_items", "order_payments", "order_reviews")
+
+
+def order_facts(
+    orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """One row per order with its buyer, goods, payments, delivery times and mean review score.
+
+    Items, payments and reviews are summed per order before they are joined, so rows never
+    multiply. Repeated item and payment rows count each time, repeated review rows once.
+    """
+    goods = items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("item_rows"),
+        money_sum("price").alias("goods_value"),
+        money_sum("freight_value").alias("freight_value"),
+    )
+    scores = reviews.distinct().groupBy("order_id").agg(
+        count_mean(F.sum("review_score"), F.count("review_score")).alias("avg_review_score")
+    )
+    people = customers.select("customer_id", "customer_unique_id", "customer_state")
+    rows = (
+        orders.join(people, "customer_id", "left")
+        .join(goods, "order_id", "left")
+        .join(order_payment_totals(payments), "order_id", "left")
+        .join(scores, "order_id", "left")
+    )
+    days = lambda end, start: calendar_days(end, start).cast("int")
+    return rows.select(
+        "order_id",
+        "customer_unique_id",
+        "customer_state",
+        "order_status",
+        month_label("order_purchase_timestamp").alias("order_month"),
+        F.coalesce("item_rows", F.lit(0)).alias("item_rows"),
+        "goods_value",
+        "freight_value",
+        F.coalesce("payment_rows", F.lit(0)).alias("payment_rows"),
+        F.col("payment_total").cast(MONEY_TOTAL).alias("payment_value"),
+        days("order_delivered_customer_date", "order_purchase_timestamp").alias("delivery_days"),
+        days("order_delivered_customer_date", "order_estimated_delivery_date").alias("delay_days"),
+        "avg_review_score",
+    )
+
+
+def store_order_facts(tables: dict[str, DataFrame], path: str) -> DataFrame:
+    """Write the order facts of ``tables`` as a table at ``path`` and return it."""
+    facts = order_facts(*(tables[t] for t in FACT_TABLES))
+    facts.write.parquet(path)
+    return facts.sparkSession.read.schema(facts.schema).parquet(path)
+
+
+def run_order_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Store the order facts of the tables under ``root`` in a new shared folder."""
+    path = f"{shared_folder(spark, 'order_facts')}/run={new_run_id()}"
+    return store_order_facts(load_tables(spark, root, FACT_TABLES), path)
+
+
 def order_item_totals(items: DataFrame) -> DataFrame:
     """Per ``order_id`` in the items: rows, non-NULL prices and their sum."""
     return items.groupBy("order_id").agg(
@@ -67,3 +132,21 @@ def with_grand_total(df: DataFrame, column: str, name: str) -> DataFrame:
     ``marketlens.functions.ranking.ordered_index``.
     """
     return df.withColumn(name, F.sum(column).over(Window.partitionBy()))
+
+
+# DuckDB statement stating the same result, used by the tests.
+
+ORDER_FACTS_SQL = """
+SELECT o.order_id, c.customer_unique_id, c.customer_state, o.order_status,
+  strftime(o.order_purchase_timestamp, '%Y-%m') AS order_month,
+  (SELECT count(*) FROM order_items i WHERE i.order_id = o.order_id) AS item_rows,
+  (SELECT sum(price) FROM order_items i WHERE i.order_id = o.order_id) AS goods_value,
+  (SELECT sum(freight_value) FROM order_items i WHERE i.order_id = o.order_id) AS freight_value,
+  (SELECT count(*) FROM order_payments p WHERE p.order_id = o.order_id) AS payment_rows,
+  (SELECT sum(payment_value) FROM order_payments p WHERE p.order_id = o.order_id) AS payment_value,
+  o.order_delivered_customer_date::date - o.order_purchase_timestamp::date AS delivery_days,
+  o.order_delivered_customer_date::date - o.order_estimated_delivery_date::date AS delay_days,
+  (SELECT round(sum(review_score)::decimal(20,6) / count(review_score), 2)
+   FROM (SELECT DISTINCT * FROM order_reviews) r WHERE r.order_id = o.order_id) AS avg_review_score
+FROM shop_orders o LEFT JOIN customers c ON c.customer_id = o.customer_id
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.dates import month_index, month_label
+from marketlens.functions.dates import calendar_days, month_index, month_label
 from marketlens.functions.numeric import percent
 from marketlens.operators.facts import delivered, with_people
 from marketlens.sources.tables import table_job
@@ -77,6 +77,32 @@ def cohort_retention_rate(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def time_to_second_order(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Share of buyers who have returned within each number of days, as a survival estimate.
+
+    A buyer without a second order was watched until the newest purchase, and counts
+    among those at risk only up to then, so recent buyers do not lower the share. After
+    the first aggregation there is one row per number of days, whatever the input.
+    """
+    timed = orders.where(F.col("order_purchase_timestamp").isNotNull()).select("order_id", "customer_id", "order_purchase_timestamp")
+    person_orders = with_people(timed, customers).where(F.col("customer_unique_id").isNotNull())
+    by_person = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
+    firsts = person_orders.withColumn("_n", F.row_number().over(by_person)).where(F.col("_n") <= 2)
+    people = firsts.groupBy("customer_unique_id").agg(
+        F.min("order_purchase_timestamp").alias("first"),
+        F.min(F.when(F.col("_n") == 2, F.col("order_purchase_timestamp"))).alias("second"),
+    )
+    newest = person_orders.agg(F.max("order_purchase_timestamp").alias("newest"))
+    people = people.crossJoin(F.broadcast(newest))  # one row
+    days = calendar_days(F.coalesce("second", "newest"), "first").cast("int")
+    per_day = people.groupBy(days.alias("day")).agg(F.count(F.lit(1)).alias("people"), F.count("second").alias("returned"))
+    later = Window.orderBy(F.desc("day"))
+    at_risk = per_day.withColumn("at_risk", F.sum("people").over(later)).where("returned > 0")
+    waiting = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("day"))
+    return at_risk.select("day", "at_risk", "returned", (100 * (1 - waiting)).alias("returned_pct")).orderBy("day")
+
+
+run_time_to_second_order = table_job(time_to_second_order, "customers", "shop_orders")
 run_cohort_retention = table_job(cohort_retention, "customers", "shop_orders")
 run_cohort_sizes = table_job(cohort_sizes, "customers", "shop_orders")
 run_cohort_retention_rate = table_job(cohort_retention_rate, "customers", "shop_orders")
@@ -125,3 +151,21 @@ SELECT cells.*, z.cohort_size,
        (2 * active_customers * 10000 + cohort_size) // (2 * cohort_size) / 100.0 AS retention_pct
 FROM cells JOIN z USING (cohort_month)
 """
+
+TIME_TO_SECOND_ORDER_SQL = """
+WITH buys AS (
+  SELECT c.customer_unique_id AS person, o.order_purchase_timestamp::date AS day,
+    row_number() OVER (PARTITION BY person ORDER BY o.order_purchase_timestamp, o.order_id) AS n
+  FROM shop_orders o JOIN customers c ON c.customer_id = o.customer_id
+  WHERE c.customer_unique_id IS NOT NULL AND o.order_purchase_timestamp IS NOT NULL
+), people AS (
+  SELECT a.person, b.day IS NOT NULL AS back, coalesce(b.day, (SELECT max(day) FROM buys)) - a.day AS days
+  FROM buys a LEFT JOIN buys b ON b.person = a.person AND b.n = 2 WHERE a.n = 1
+), steps AS (
+  SELECT days AS day, (SELECT count(*) FROM people q WHERE q.days >= p.days) AS at_risk, count(*) AS returned
+  FROM people p WHERE back GROUP BY days
+)
+SELECT day, at_risk, returned,
+  100 * (1 - (SELECT product(1 - t.returned / t.at_risk) FROM steps t WHERE t.day <= s.day)) AS returned_pct
+FROM steps s
+"""

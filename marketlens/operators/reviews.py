@@ -222,6 +222,22 @@ def category_delivery_performance(
     )
 
 
+def low_score_review_words(reviews: DataFrame, low_score: int = 2) -> DataFrame:
+    """Per word of the review messages: reviews that hold it and how many of them scored low.
+
+    A word is a run of letters with their accents, in lower case. Repeated rows count once,
+    and so does a word repeated within a message.
+    """
+    rated = reviews.where("review_score IS NOT NULL AND review_comment_message IS NOT NULL").distinct()
+    words = F.array_distinct(F.regexp_extract_all(F.lower("review_comment_message"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))
+    per_word = rated.select("review_score", F.explode(words).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("review_score") <= low_score).alias("low_reviews")
+    )
+    return per_word.withColumn("low_score_pct", percent(F.col("low_reviews"), F.col("reviews")))
+
+
+run_low_score_review_words = table_job(low_score_review_words, "order_reviews")
+
 run_review_response_times = table_job(review_response_times, "order_reviews")
 run_review_comment_profile = table_job(review_comment_profile, "order_reviews")
 run_review_answer_sla_by_seller = table_job(review_answer_sla_by_seller, "order_reviews", "order_items")
@@ -328,3 +344,12 @@ SELECT seller_id, reviews, scored_reviews,
             ELSE (2 * low_score_reviews * 10000 + scored_reviews) // (2 * scored_reviews) / 100.0 END AS low_score_pct
 FROM g
 """
+
+LOW_SCORE_REVIEW_WORDS_SQL = r"""
+SELECT word, count(*) AS reviews, count(*) FILTER (WHERE review_score <= 2) AS low_reviews,
+  round(count(*) FILTER (WHERE review_score <= 2) * 100.0::decimal(20,6) / count(*), 2) AS low_score_pct
+FROM (
+  SELECT review_score, unnest(list_distinct(regexp_extract_all(lower(review_comment_message), '[\p{L}\p{M}]+'))) AS word
+  FROM (SELECT DISTINCT * FROM order_reviews) WHERE review_score IS NOT NULL
+) GROUP BY word
+"""

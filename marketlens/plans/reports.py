@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import customers, delivery, leakage, retention, revenue, sellers
-from marketlens.session import new_run_id, shared_folder
+from marketlens.operators.audits import null_profile
+from marketlens.operators.facts import order_payment_totals
+from marketlens.session import new_run_id, saved, shared_folder
 from marketlens.sources.tables import load_tables, table_job
 
 ORDERS, PAYMENTS, ITEMS = "shop_orders", "order_payments", "order_items"
@@ -75,6 +77,9 @@ def export_reports(
     what readers will see.
     """
     spark = next(iter(frames.values())).sparkSession
+    if PAYMENTS in frames:
+        # Nearly all reports need the payments of each order: sum and store them once.
+        frames = {**frames, PAYMENTS: saved(order_payment_totals(frames[PAYMENTS]))}
     run_dir = f"{out_dir.rstrip('/')}/run={run_id or new_run_id()}"
     manifest = []
     for report in DASHBOARD:
@@ -103,6 +108,30 @@ def read_report(spark: SparkSession, out_dir: str, section: str, report: str) ->
     return spark.read.parquet(f"{run}/{section}/{report}")
 
 
+def dashboard_tables(spark: SparkSession, out_dir: str) -> dict[tuple[str, str], DataFrame]:
+    """All reports of the current run, by section and name."""
+    run = current_run(spark, out_dir)
+    if run is None:
+        raise FileNotFoundError(f"no complete export under {out_dir}")
+    listing = spark.read.parquet(f"{run}/_manifest").select("section", "report").collect()  # one row per report
+    return {(r.section, r.report): spark.read.parquet(f"{run}/{r.section}/{r.report}") for r in listing}
+
+
+def dashboard_profile(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per column of every current report: the report's rows and the NULL values of the column."""
+    tables = dashboard_tables(spark, out_dir)
+    sections = [F.when(F.col("table_name") == name, section) for section, name in tables]
+    profile = null_profile({name: table for (_, name), table in tables.items()})
+    return profile.select(F.coalesce(*sections).alias("section"), F.col("table_name").alias("report"), "column_name", "row_count", "null_rows")
+
+
+def run_dashboard_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Export the dashboard of the tables under ``root`` to a new folder and profile what readers find there."""
+    out_dir = f"{shared_folder(spark, 'dashboard')}/run={new_run_id()}"
+    export_reports(load_tables(spark, root, DASHBOARD_TABLES), out_dir)
+    return dashboard_profile(spark, out_dir)
+
+
 def run_export_reports(spark: SparkSession, root: str) -> DataFrame:
     """Export the dashboard built from the tables under ``root`` to the shared report folder."""
     frames = load_tables(spark, root, DASHBOARD_TABLES)
@@ -115,6 +144,7 @@ def headline_findings(customers_df: DataFrame, orders: DataFrame, payments: Data
     Each figure is a one-row aggregate of another analysis; the four rows are
     cross-joined (every side has exactly one row). A missing source row gives NULL.
     """
+    payments = saved(order_payment_totals(payments))
     tiers = delivery.delivery_delay_tiers(orders, payments).agg(
         F.max(F.when(F.col("delay_status") == delivery.EARLY, F.col("percentage"))).alias(
             "early_delivery_pct"

@@ -54,9 +54,10 @@ def shared_folder(spark: SparkSession, name: str) -> str:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the checkpoint folder, where every executor can reread it."""
-    checkpoint_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` computed once and kept as a table in the shared folder, where every executor can reread it."""
+    path = f"{shared_folder(df.sparkSession, 'saved')}/run={new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def new_run_id() -> str:

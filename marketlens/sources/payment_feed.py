@@ -15,13 +15,16 @@ Every other line is rejected with a reason.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.numeric import MONEY_TOTAL
 from marketlens.functions.text import split_csv_record, unquote
 from marketlens.session import new_run_id, shared_folder
 from marketlens.sources.schemas import PAYMENT_FEED_HEADER, SCHEMAS
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import read_table, table_job
 from marketlens.streaming.snapshots import SnapshotTable
 
 PAYMENT_COLUMNS = [f.name for f in SCHEMAS["order_payments"].fields]
@@ -120,6 +123,36 @@ def merge_payment_feed(payments: DataFrame, lines: DataFrame) -> DataFrame:
     return kept.select(*PAYMENT_COLUMNS).unionByName(latest)
 
 
+def payment_feed_reconciliation(payments: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """What merging the feed changes, one row per (order_id, payment_sequential) in it.
+
+    ``outcome`` is ``new`` without a payment of that key before, ``unchanged`` if one equal
+    row was there, else ``corrected``. ``value_change`` is the new value less all old ones.
+    """
+    new = latest_feed_payments(ingest_payment_feed(lines))
+    old = payments.select(*[F.col(c).alias(f"old_{c}") for c in PAYMENT_COLUMNS])
+    same_key = (new["order_id"] == old["old_order_id"]) & new["payment_sequential"].eqNullSafe(old["old_payment_sequential"])
+    equal = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in PAYMENT_COLUMNS])
+    money = lambda c: F.coalesce(c, F.lit(0)).cast(MONEY_TOTAL)
+    per_key = new.join(old, same_key, "left").groupBy("order_id", "payment_sequential").agg(
+        F.count("old_order_id").alias("old_rows"),
+        F.count_if(equal).alias("equal_rows"),
+        money(F.sum("old_payment_value")).alias("old_value"),
+        money(F.max("payment_value")).alias("new_value"),
+    )
+    known = orders.select("order_id", F.lit(True).alias("known"))
+    outcome = F.when(F.col("old_rows") == 0, "new").when((F.col("old_rows") == 1) & (F.col("equal_rows") == 1), "unchanged")
+    return per_key.join(known, "order_id", "left").select(
+        "order_id",
+        "payment_sequential",
+        outcome.otherwise("corrected").alias("outcome"),
+        F.coalesce("known", F.lit(False)).alias("order_known"),
+        "old_value",
+        "new_value",
+        (F.col("new_value") - F.col("old_value")).cast(MONEY_TOTAL).alias("value_change"),
+    )
+
+
 def write_feed_outcome(lines: DataFrame, target: str, version: int = 0) -> tuple[DataFrame, DataFrame]:
     """Store accepted rows and quarantined lines as tables under ``target`` and read them back.
 
@@ -163,3 +196,6 @@ def run_merge_payment_feed(spark: SparkSession, root: str) -> DataFrame:
     """Store the payments under ``root`` with the feed merged in; return that table."""
     payments, lines = (read_table(spark, root, t) for t in ("order_payments", "payment_feed_lines"))
     return merge_into_table(payments, lines, _run_folder(spark, "order_payments"))
+
+
+run_payment_feed_reconciliation = table_job(payment_feed_reconciliation, "order_payments", "payment_feed_lines", "shop_orders")
