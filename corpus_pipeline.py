@@ -20,9 +20,12 @@ from marketlens.session import new_run_id, shared_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose quality score reaches 0.7."""
+    """Documents whose quality score reaches 0.7; all of them if there are no labels to learn from."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~held_out())
-    poor = score_quality(docs, train_quality(docs, labels)).filter("score < 0.7").select("doc_id")
+    model = train_quality(docs, labels)
+    if not model.rows:
+        return docs
+    poor = score_quality(docs, model).filter("score < 0.7").select("doc_id")
     return docs.join(poor.distinct(), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -6,6 +6,8 @@ of the item's q-grams, all on diagonals at most ``k`` apart. So the shared
 q-grams of a text are counted in overlapping bands of diagonals, and only
 bands that reach this bound are aligned.
 
+Short items have too few q-grams for that. They are searched for as exact runs of words.
+
 Texts are compared as UTF-8 bytes, A-Z as a-z and any ASCII white space as a blank.
 """
 
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.text_arrays import text_blocks
+from marketlens.llm.text_arrays import mix, text_blocks, word_hashes
 
 Q = 8
 _SAME = np.arange(256, dtype=np.uint8)
@@ -26,6 +28,9 @@ _SAME[65:91] += 32
 _SAME[9:14] = 32
 _SLOTS = np.uint64(44)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_CUT = np.full(256, 32, np.uint8)  # letters and digits stay, all else parts words
+_IN_WORD = [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]
+_CUT[_IN_WORD] = _IN_WORD
 _LEAK = "doc_id long, item_id long, start long, end long, edits int"
 
 
@@ -144,28 +149,77 @@ def _find(items: Items):
     return run
 
 
+def _phrases(words: np.ndarray, count: int) -> np.ndarray:
+    """A hash of each ``count`` words in a row."""
+    total = np.zeros(max(len(words) - count + 1, 0), np.uint64)
+    for i in range(count if len(total) else 0):
+        total = mix(total * np.uint64(3) + words[i : i + len(total)])
+    return total
+
+
+def _find_short(items: list[tuple[int, bytes]]):
+    """Items as runs of words, whatever signs stand between them."""
+    data = np.frombuffer(b"".join(t for _, t in items), np.uint8)
+    words, ends = word_hashes(_CUT[data], np.cumsum([0, *(len(t) for _, t in items)]))
+    known: dict[int, dict[int, list[int]]] = {}
+    for (item_id, _), a, b in zip(items, ends[:-1], ends[1:]):
+        if b > a:
+            known.setdefault(int(b - a), {}).setdefault(int(_phrases(words[a:b], b - a)[0]), []).append(item_id)
+    codes = {count: np.array(list(found), np.uint64) for count, found in known.items()}
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in text_blocks(batches):
+            cut = _CUT[data]
+            words, ends = word_hashes(cut, offsets)
+            # a text's edge parts words too
+            inside = np.insert(cut != 32, offsets[1:-1], False)
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
+            shift = np.searchsorted(offsets[1:-1] + np.arange(len(offsets) - 2), edges)
+            begin, end = (edges - shift)[::2], (edges - shift)[1::2]
+            doc = np.searchsorted(ends, np.arange(len(words)), "right") - 1
+            ids, rows = batch.column("doc_id").to_pylist(), []
+            for count, found in known.items():
+                phrases = _phrases(words, count)
+                for i in np.flatnonzero(np.isin(phrases, codes[count])).tolist():
+                    if doc[i] == doc[i + count - 1]:
+                        at = int(offsets[doc[i]])
+                        rows += [(ids[doc[i]], item, int(begin[i]) - at, int(end[i + count - 1]) - at, 0) for item in found[int(phrases[i])]]
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 5, types)], ["doc_id", "item_id", "start", "end", "edits"])
+
+    return run
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, edits: float = 0.08, shortest: int = 40, block_bytes: int = 4 << 20) -> DataFrame:
     """Each benchmark passage in a document: ``doc_id, item_id, start, end, edits`` (byte span).
 
     ``edits`` is the share of an item's bytes that may differ, up to 0.1. Items
-    under ``shortest`` bytes are left out, as they occur by chance. The items
-    are sent to the executors in blocks of ``block_bytes``; a larger benchmark takes
+    under ``shortest`` bytes must occur word for word, as a near match would often be
+    chance; one without letters or digits is never found. The items are sent to the executors in blocks of ``block_bytes``; a larger benchmark takes
     several passes over the documents. Null and empty texts hold no passage.
     Other columns are ignored.
     """
     if not 0 <= edits <= 0.1:
         raise ValueError("edits must lie between 0 and 0.1")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary")).filter(F.octet_length("text") >= shortest)
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary"))
     spark = documents.sparkSession
-    leaks, block, size = spark.createDataFrame([], _LEAK), [], 0
-    for item_id, text in items.toLocalIterator():
-        block.append((item_id, bytes(text)))
-        size += len(text)
-        if size >= block_bytes:
-            leaks = leaks.union(texts.mapInArrow(_find(Items(block, edits)), _LEAK))
-            block, size = [], 0
-    return leaks.union(texts.mapInArrow(_find(Items(block, edits)), _LEAK)) if block else leaks
+    leaks = spark.createDataFrame([], _LEAK)
+    searches = (
+        (items.filter(F.octet_length("text") >= shortest), lambda block: _find(Items(block, edits))),
+        (items.filter(F.octet_length("text") < shortest), _find_short),
+    )
+    for some, search in searches:
+        block, size = [], 0
+        for item_id, text in some.toLocalIterator():
+            block.append((item_id, bytes(text)))
+            size += len(text)
+            if size >= block_bytes:
+                leaks = leaks.union(texts.mapInArrow(search(block), _LEAK))
+                block, size = [], 0
+        if block:
+            leaks = leaks.union(texts.mapInArrow(search(block), _LEAK))
+    return leaks
 
 
 def run_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.text_arrays import text_blocks
 
-SAMPLE_TEXTS, SAMPLE_CHARS, STRETCH = 60, 250, 512
-_LETTER = re.compile(r"[^\W\d_]")
+SAMPLE_TEXTS, SAMPLE_CHARS, SHORT_CHARS, STRETCH = 60, 20_000, 1_000, 512
+_NUMERAL_OR_LETTER = re.compile(r"[^\W\d_]")
 _SYMBOL = np.zeros(256, np.uint8)  # 1 blank, 2-27 letters, 28 others, then bytes of longer characters
 _SYMBOL[:128], _SYMBOL[[9, 10, 13, 32]] = 28, 1
 _SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(2, 28)
@@ -66,6 +66,11 @@ def suffix_automaton(symbols: Iterable[int]) -> np.ndarray:
     return table
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text holds a letter; numerals such as ``½`` and ``Ⅷ`` are none."""
+    return any(m.group().isalpha() for m in _NUMERAL_OR_LETTER.finditer(text or ""))
+
+
 @dataclass
 class LanguageModel:
     """One transition table for all languages; a negative entry also ends a phrase."""
@@ -113,16 +118,21 @@ def fit(samples: dict[str, bytes]) -> LanguageModel:
 
 
 def train_languages(documents: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> LanguageModel:
-    """Fit on a bounded sample: ``texts`` labelled documents a language, ``chars`` of each."""
-    known = documents.filter("lang IS NOT NULL AND length(text) > 0").select("doc_id", "lang")
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = known.withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= texts).select("doc_id").distinct()
-    rows = documents.join(F.broadcast(picked), "doc_id", "left_semi").filter("lang IS NOT NULL")
+    """Fit on a bounded sample of labelled documents: up to ``texts`` of each language, ``chars`` in all.
+
+    Texts are taken whole, and those of up to ``SHORT_CHARS`` first, as many short texts show
+    more of a language than a few long ones. Only a language whose shortest text exceeds
+    ``chars`` learns from a part of it.
+    """
+    size = F.length("text")
+    known = documents.filter("lang IS NOT NULL AND length(text) > 0").select("doc_id", "lang", size.alias("size"))
+    first = Window.partitionBy("lang").orderBy(F.greatest("size", F.lit(SHORT_CHARS)), F.xxhash64("doc_id"), "doc_id")
+    picked = known.withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= texts)
+    picked = picked.withColumn("total", F.sum("size").over(Window.partitionBy("lang").orderBy("nth"))).filter((F.col("total") <= chars) | (F.col("nth") == 1))
+    rows = documents.join(F.broadcast(picked.select("doc_id").distinct()), "doc_id", "left_semi").filter("lang IS NOT NULL")
     samples: dict[str, list[str]] = {}
-    # a later stretch of a text tells as much as its opening and is less often boilerplate
-    middle = F.expr(f"substring(text, greatest(1, length(text) div 2 - {chars // 2}), {chars})")
-    for row in sorted(rows.select("lang", middle.alias("part")).collect()):
-        samples.setdefault(row.lang, []).append(row.part or "")
+    for row in sorted(rows.select("lang", F.substring("text", 1, chars).alias("text")).collect()):
+        samples.setdefault(row.lang, []).append(row.text or "")
     return fit({k: "\n".join(v[:texts]).encode() for k, v in samples.items()})
 
 
@@ -133,7 +143,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch, data, offsets in text_blocks(batches):
-            letters = np.array([bool(t and _LETTER.search(t)) for t in batch.column("text").to_pylist()])
+            letters = np.array([has_letter(t) for t in batch.column("text").to_pylist()])
             if own.names:
                 cost = own.costs(data, offsets)
                 score = 1 / np.exp2(np.minimum(cost.min(axis=1, keepdims=True) - cost, 0)).sum(axis=1)

@@ -46,6 +46,11 @@ NOTICES = {
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "AGPL": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
     "LGPL": [
         "Licensed under the GNU Lesser General Public License, version 2.1.",
         "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
@@ -55,6 +60,16 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
     ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Released under the ISC License.",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "Boost": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+        "SPDX-License-Identifier: BSL-1.0",
+    ],
     "CC-BY": [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -67,6 +82,18 @@ NOTICES = {
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ],
+    "CC-BY-ND": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "CC-BY-NC-SA": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "CC-BY-NC-ND": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
     "proprietary": ["All rights reserved.", "Unauthorized copying of this file, via any medium, is strictly prohibited."],
 }
 SLOTS, VARIANTS, STEPS, ORDINARY = 4096, 40, 100, 1000
@@ -101,7 +128,10 @@ class LicenceModel:
         # per family the notices of others that hold all words of one of its own, and more
         inside = lambda short, long: len(short) < len(long) and np.isin(short, long).all()
         self.longer = [
-            [(other, n) for other, notices in enumerate(self.notices) if notices is not own for n in notices if any(inside(m, n) for m in own)]
+            sorted(
+                ((other, n) for other, notices in enumerate(self.notices) if notices is not own for n in notices if any(inside(m, n) for m in own)),
+                key=lambda found: -len(found[1]),
+            )
             for own in self.notices
         ]
 
@@ -129,7 +159,7 @@ class LicenceModel:
         """The family of a passage and its probability.
 
         Some notices differ by one word only, as GPL and LGPL do. If the passage holds
-        the whole longer notice, that one's family takes over the other's chance.
+        the whole longer notice, that one's family takes over the other's chance; of several, the longest counts.
         """
         family = int(chances[1:].argmax())
         for other, notice in self.longer[family]:
@@ -261,7 +291,7 @@ def train_licences(documents: DataFrame, rows: int = ORDINARY) -> LicenceModel:
     texts = documents.join(F.broadcast(picked.distinct()), "doc_id", "left_semi")
     lines = F.split("text", "\n")
     line = F.get(lines, F.pmod(F.xxhash64("doc_id"), F.size(lines)).cast("int"))
-    ordinary = texts.select(F.substring(line, 1, 400).alias("line")).filter("line != '' AND NOT line ILIKE '%licen%'")
+    ordinary = texts.select(line.alias("line")).filter("line != '' AND NOT line ILIKE '%licen%'")
     return fit(sorted(r.line for r in ordinary.collect())[:rows])
 
 

@@ -106,12 +106,13 @@ def _pair_tree(errors: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, flo
 
 @dataclass
 class AdditiveModel:
-    """Bin edges and lookup tables per feature and per pair of features."""
+    """Bin edges and lookup tables per feature and per pair of features, learned from ``rows`` labels."""
 
     base: float = 0.0
     edges: list[np.ndarray] = field(default_factory=list)
     tables: list[np.ndarray] = field(default_factory=list)
     pairs: dict[tuple[int, int], np.ndarray] = field(default_factory=dict)
+    rows: int = 0
 
     def bins(self, x: np.ndarray) -> list[np.ndarray]:
         return [np.searchsorted(e, x[:, i], "right") for i, e in enumerate(self.edges)]
@@ -133,7 +134,7 @@ def fit(x: np.ndarray, y: np.ndarray) -> AdditiveModel:
         return AdditiveModel(0.0, [np.zeros(0)] * x.shape[1], [np.zeros(1)] * x.shape[1])
     mean = (y.sum() + 0.5) / (len(y) + 1)
     edges = [np.unique(np.quantile(c, np.linspace(0, 1, BINS + 1)[1:-1])) for c in x.T]
-    model = AdditiveModel(float(np.log(mean / (1 - mean))), edges, [np.zeros(len(e) + 1) for e in edges])
+    model = AdditiveModel(float(np.log(mean / (1 - mean))), edges, [np.zeros(len(e) + 1) for e in edges], rows=len(y))
     bins, total = model.bins(x), np.full(len(y), model.base)
 
     def residuals() -> tuple[np.ndarray, np.ndarray]:

@@ -149,7 +149,7 @@ def _runs(length: int, slots: int):
         doc, place = np.concatenate(ids), np.concatenate(places)
         right, left = np.ascontiguousarray(around[:, reach:]), around[:, :reach]
         # bytes from the anchor to the end of its text, as far as a window may reach
-        ahead = np.count_nonzero(right, axis=1).astype(np.uint8)
+        ahead = np.count_nonzero(right, axis=1).astype(_counts(length))
         slot = (BYTE_CODE[right[:, :CORE]] * powers(CORE)).sum(axis=1, dtype=np.uint64)
         slot = (mix(slot) % np.uint64(slots)).astype(np.int64)
         order = np.lexsort((np.argsort(np.argsort(right.view(f"S{length}").ravel(), kind="stable")), slot))
@@ -158,7 +158,7 @@ def _runs(length: int, slots: int):
         for a, b in zip(cuts[:-1], cuts[1:]):
             own = order[a:b]
             shared, rest = front_code(right[own])
-            out.append((int(slot[own[0]]), shared.astype(np.uint8).tobytes(), rest, left[own].tobytes(), ahead[own].tobytes(), doc[own].tobytes(), place[own].tobytes()))
+            out.append((int(slot[own[0]]), shared.astype(_counts(length)).tobytes(), rest, left[own].tobytes(), ahead[own].tobytes(), doc[own].tobytes(), place[own].tobytes()))
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["slot", "shared", "rest", "left", "ahead", "docs", "places"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,10 +185,15 @@ def _runs(length: int, slots: int):
     return run
 
 
+def _counts(width: int) -> type:
+    """The type that stores lengths up to ``width``."""
+    return np.uint8 if width < 256 else np.uint32
+
+
 def _decoded(shared: bytes, rest: bytes, width: int) -> Iterator[tuple[int, bytes]]:
     """Each suffix of a front-coded run with the prefix it shares with the one before."""
     last, at = b"", 0
-    for n in shared:
+    for n in np.frombuffer(shared, _counts(width)).tolist():
         last = last[:n] + rest[at : at + width - n]
         at += width - n
         yield n, last
@@ -259,7 +264,7 @@ def _edges(length: int):
         shared = merged[:, 1]
         doc, place = (np.concatenate([np.frombuffer(r[c], np.int64) for r in rows])[order] for c in ("docs", "places"))
         left = np.concatenate([np.frombuffer(r["left"], np.uint8).reshape(-1, reach) for r in rows])[order]
-        ahead = np.concatenate([np.frombuffer(r["ahead"], np.uint8) for r in rows])[order]
+        ahead = np.concatenate([np.frombuffer(r["ahead"], _counts(length)) for r in rows])[order]
         del rows
         earliest = np.empty(len(order), np.int64)
         earliest[np.lexsort((place, doc))] = np.arange(len(order))

@@ -73,8 +73,8 @@ class Tree:
         point, length = np.append(query, 0.0), float(query @ query)
 
         def bound(distance: np.ndarray, radius: np.ndarray) -> np.ndarray:
-            """Highest score within ``radius`` of a center at ``distance``."""
-            return (length + self.reach - np.maximum(distance - radius, 0) ** 2) / 2 * (1 + _SLACK) + _SLACK
+            """Highest score within ``radius`` of a center at ``distance``, with room for rounding errors."""
+            return (length + self.reach - np.maximum(distance - radius, 0) ** 2) / 2 + _SLACK * (length + self.reach + 1)
 
         best: list[tuple[int, int]] = []
         start = float(np.sqrt(((point - self.root.center) ** 2).sum()))
@@ -137,7 +137,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20) -
 
     Both sides hold ``vec_id`` and an integer ``vector``; only vectors of equal
     length are compared. A query's own id is not among its results. Equal scores
-    rank by the smaller ``vec_id``.
+    rank by the smaller ``vec_id``. ``vec_id`` must be unique on each side.
     """
     blocks = -(-candidates.count() // BLOCK_ROWS) or 1
     groups = -(-queries.count() // QUERY_ROWS) or 1

@@ -1,8 +1,11 @@
 """Benchmark leaks against plain edit distances, with made-up items and documents."""
 
 import random
+import re
 
 import numpy as np
+from pyspark.sql import functions as F
+
 from marketlens.llm.decontamination import banded_end, find_leaks
 
 
@@ -52,6 +55,9 @@ def test_equals_plain_search(spark):
             spark.createDataFrame(items, "item_id long, text string"),
             block_bytes=size,
         ).collect()
+        short = {(r.doc_id, r.start) for r in found if r.item_id == 52}
+        assert short == {(d, len(t[: m.start()].encode())) for d, t in docs for m in re.finditer(r"\bthe\s(?=of\b)", t or "", re.I)}
+        found = [r for r in found if r.item_id != 52]
         assert {(r.doc_id, r.item_id) for r in found} == want
         assert len(found) == len(want)
         for r in found:
@@ -71,6 +77,23 @@ def test_long_and_short_items_together(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(40, 1), (60, 1)]
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = [(1, "Who wrote it?"), (2, "who"), (3, "?!"), (4, "größte Stadt"), (5, "it who"), (6, "who")]
+    docs = [(1, "Q: who  WROTE, it"), (1, "Q: who  WROTE, it"), (2, "whoever wrote it"), (3, "die GRößTE stadt"), (4, None), (5, ""), (6, "it"), (7, "who"), (None, "who")]
+    df = spark.createDataFrame(docs, "doc_id long, text string").withColumn("item_id", F.lit(0)).withColumn("start", F.lit(0)).coalesce(1)
+    found = find_leaks(df, spark.createDataFrame(items, "item_id long, text string")).collect()
+    got = sorted(((r.doc_id or 0, r.item_id, r.start, r.end) for r in found))
+    assert got == sorted([(1, 1, 3, 17), (1, 2, 3, 6), (1, 6, 3, 6)] * 2 + [(3, 4, 4, 18), (7, 2, 0, 3), (7, 6, 0, 3), (0, 2, 0, 3), (0, 6, 0, 3)])
+
+
+def test_repeated_rows_and_a_very_long_text(spark):
+    item = "a question that a model must not have read before it is asked"
+    long = "filler words " * 80_000 + item + " more" * 1000
+    df = spark.createDataFrame([(1, long), (2, item), (2, item)], "doc_id long, text string")
+    found = find_leaks(df, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start) for r in found) == [(1, 13 * 80_000), (2, 0), (2, 0)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a" * 99)], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a" * 60)], "item_id long, text string")

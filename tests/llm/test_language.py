@@ -36,7 +36,7 @@ def test_held_out_accuracy(spark):
 
 def test_odd_texts(spark):
     docs = spark.createDataFrame(
-        [(1, "le chat et la souris", "fr"), (2, "the cat and the mouse", "en"), (3, None, "en"), (4, "", None), (5, "12 _ ?!", "fr"), (None, "the mouse", None)],
+        [(1, "le chat et la souris", "fr"), (2, "the cat and the mouse", "en"), (3, None, "en"), (4, "", None), (5, "12 _ ?! ½ ² ① Ⅷ", "fr"), (None, "the mouse", None)],
         "doc_id long, text string, lang string",
     )
     got = {r.doc_id: (r.lang_pred, r.score) for r in predict_languages(docs, train_languages(docs)).collect()}

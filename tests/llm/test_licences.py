@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from marketlens.llm.licences import find_licences, fit, run_licences
 from tests.conftest import data_dir
 
@@ -20,6 +22,22 @@ def test_families_and_odd_texts(spark):
     assert got == {(1, 1, "MIT"), (2, 0, "Apache-2.0"), (3, 0, "GPL"), (4, 0, "CC-BY-NC"), (None, 0, "MPL")}
 
 
+def test_related_licences_keep_their_own_names(spark):
+    gpl = "you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation"
+    cases = {
+        gpl.format("Affero"): "AGPL", gpl.format(""): "GPL", gpl.format("Lesser"): "LGPL",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND", "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA", "Licensed under CC BY-NC 4.0.": "CC-BY-NC",
+        "Licensed under CC BY 4.0.": "CC-BY", "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND", "Licensed under CC BY-SA 4.0.": "CC-BY-SA",
+        "Distributed under the Boost Software License, Version 1.0.": "Boost",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "ISC",
+    }
+    df = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string").withColumn("family", F.lit("clash"))
+    df = df.union(df.limit(1))
+    found = [(r.doc_id, r.family) for r in find_licences(df, fit(ORDINARY)).collect()]
+    assert sorted(found) == sorted([*enumerate(cases.values()), (0, "AGPL")])
+    assert find_licences(df.limit(0), fit([])).count() == 0
+
+
 def test_wrapped_headers(spark):
     """The usual file headers, wrapped and behind comment signs."""
     mit = """// Permission is hereby granted, free of charge, to any person obtaining a copy

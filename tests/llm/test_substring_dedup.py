@@ -59,6 +59,12 @@ def test_equals_brute_force(spark):
         assert got == brute(docs, 100)
 
 
+def test_long_windows(spark):
+    docs = corpus(3) + [(200, "y" * 900), (201, "z" + "y" * 700)]
+    got = {r.doc_id: (r.n_bytes, hashlib.sha256(r.kept).hexdigest(), len(r.removed)) for r in remove_repeats(spark.createDataFrame(docs, "doc_id long, text string"), 300).collect()}
+    assert got == brute(docs, 300)
+
+
 def test_empty_table_and_clashing_columns(spark):
     schema = "doc_id long, text string, core string, place string, settled int, starts int"
     assert remove_repeats(spark.createDataFrame([], schema)).count() == 0

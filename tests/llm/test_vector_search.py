@@ -25,6 +25,22 @@ def test_equals_all_products(spark, monkeypatch):
     assert [tuple(r) for r in got] == want
 
 
+def test_best_scores_below_zero(spark, monkeypatch):
+    """All products are negative and many are equal; pages with equal scores must be searched too."""
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 300)
+    rng = np.random.default_rng(1)
+    vectors = np.concatenate([np.tile([-1.0, -2.0, 0.5], (500, 1)), np.tile([-2.0, -1.5, 0.5], (500, 1)), rng.normal(-9, 1, (200, 3)) * [1, 1, 0]])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors[rng.permutation(1200)])] + [(5000, [1.0, 2.0, 0.25]), (5001, [2.0, 1.0, 0.25])]
+    df = integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    got = top_inner_products(df.filter("vec_id >= 5000"), df.filter("vec_id < 5000")).orderBy("query_id", "rank").collect()
+    whole = np.floor(np.array([v for _, v in rows]) * 64).astype(int)
+    want = []
+    for q, vector in ((5000, whole[-2]), (5001, whole[-1])):
+        scores = whole[:1200] @ vector
+        want += [(q, n, int(i), int(scores[i])) for n, i in enumerate(np.lexsort((np.arange(1200), -scores))[:20], 1)]
+    assert max(scores) < 0 and [tuple(r) for r in got] == want
+
+
 def test_few_or_no_vectors(spark):
     df = integer_vectors(spark.createDataFrame([(0, [0.5, 0.5]), (1, [0.5, -0.01])], "vec_id long, embedding array<float>"))
     assert [tuple(r) for r in top_inner_products(df.filter("vec_id = 0"), df).collect()] == [(0, 1, 1, 32 * 32 - 32)]
