@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 
 END_ID = 1
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 200_000
+
+# Letters that any normal form leaves alone and that have one lower case: A-Z and accented Latin ones.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN = re.compile(rf"([{_LETTERS}]+)([.,;:!?()*%&$#@/+=-]*)")
 
 
 def default_tokenizer() -> str:
@@ -19,45 +25,58 @@ def default_tokenizer() -> str:
 class WordEncoder:
     """Encodes texts word by word.
 
-    Only for tokenizers that drop white space, so that the ids of a text are
-    those of its words in a row. Natural text repeats words, and a dictionary
-    is several times faster than encoding them again.
+    Only for tokenizers that lower-case, drop white space and split letters from signs, so
+    that the ids of a text are those of its parts in a row. A word is looked up first. A new
+    one made of letters, perhaps with signs after them, goes straight to the BPE model in
+    its two parts, which skips the tokenizer's patterns; any other new word is encoded whole.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
-        self.bar = self.tokenizer.encode("|", add_special_tokens=False).ids[-1]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in one text, parted by bars, which costs less than one call each."""
-        apart = [w for w in words if "|" in w]
-        joined = [w for w in words if "|" not in w]
-        ids = np.array(self.tokenizer.encode_batch_fast([" | ".join(joined)], add_special_tokens=False)[0].ids, "<u4")
-        bars = np.flatnonzero(ids == self.bar)
-        if len(bars) != len(joined) - 1:
-            apart, joined = words, []
-        for word, a, b in zip(joined, [0, *(bars + 1).tolist()], [*bars.tolist(), len(ids)]):
-            self.known[word] = ids[a:b].tobytes()
-        for word, e in zip(apart, self.tokenizer.encode_batch_fast(apart, add_special_tokens=False)):
-            self.known[word] = np.array(e.ids, "<u4").tobytes()
+        self.model = self.tokenizer.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.symbols = {c: as_bytes.pre_tokenize_str(chr(c).lower())[0][0] for c in range(0xC0, 0x100)}
+        self.words: dict[str, bytes] = {"": b""}
+        self.stems: dict[str, bytes] = {}
+        self.signs: dict[str, bytes] = {"": b""}
+
+    def _whole(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [pack(f"<{len(e.ids)}I", *e.ids) for e in found]
+
+    def _learn(self, words: set[str]) -> None:
+        others = []
+        for word in words:
+            parts = _PLAIN.fullmatch(word)
+            if parts is None:
+                others.append(word)
+                continue
+            stem, signs = parts.groups()
+            stem = stem.lower()
+            ids = self.stems.get(stem)
+            if ids is None:
+                found = [t.id for t in self.model.tokenize(stem if stem.isascii() else stem.translate(self.symbols))]
+                ids = self.stems[stem] = pack(f"<{len(found)}I", *found)
+            if signs not in self.signs:
+                self.signs[signs] = self._whole([signs])[0]
+            self.words[word] = ids + self.signs[signs]
+        self.words.update(zip(others, self._whole(others)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, then the end id, as unsigned 32-bit integers."""
-        words = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        known = self.known
-        present = set().union(*words)
-        new = list(present.difference(known))
-        if len(known) + len(new) > _CACHED_WORDS:
+        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
+        present = set().union(*split)
+        if len(self.words) > _CACHED_WORDS:
             # words of these texts are the likeliest to come again
-            known = self.known = {"": b""} | {w: known[w] for w in present.intersection(known)}
-        for i in range(0, len(new), 2_000):
-            self._learn(new[i : i + 2_000])
-        end = np.array([END_ID], "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(known.__getitem__, w)) + end, "<u4") for w in words]
+            self.words = {"": b""} | {w: self.words[w] for w in present.intersection(self.words)}
+            self.stems, self.signs = {}, {"": b""}
+        self._learn(present.difference(self.words))
+        end = pack("<I", END_ID)
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)) + end, "<u4") for words in split]
 
 
 @lru_cache(maxsize=2)
