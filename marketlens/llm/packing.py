@@ -4,7 +4,8 @@ Documents longer than a sequence are cut; all other pieces stay whole. Placing
 them in as few sequences as possible is bin packing, solved by a grouping
 genetic algorithm: an individual is a set of bins, not a list of items.
 Crossover injects the fullest bins of one parent into the other, drops bins that
-hold a piece twice, and places the displaced pieces by best fit.
+hold a piece twice, lets displaced pieces change places with smaller ones where that fills
+a bin better, and places the others by best fit.
 
 Pieces are dealt at random into shards of bounded size. Several islands, each a
 task of its own, evolve a packing of every shard; the best packing of a shard
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,8 @@ from pyspark.sql import functions as F
 from marketlens.session import saved
 from marketlens.llm.token_ids import default_tokenizer, encoder
 
-SHARD_PIECES, ISLANDS, EPOCHS, GENERATIONS, POPULATION = 20_000, 2, 2, 4, 3
+SHARD_PIECES, ISLANDS, EPOCHS = 20_000, 2, 2
+POPULATION, PATIENCE, DISSOLVED = 6, 8, 0.3
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
@@ -76,26 +79,84 @@ def best_fit(bins: list[list[int]], items: Iterable[int], sizes: list[int], leng
     return bins
 
 
-def crossover(giver: list[list[int]], taker: list[list[int]], sizes: list[int], length: int, share: float) -> list[list[int]]:
+def exchange(bins: list[list[int]], loose: list[int], sizes: list[int], length: int) -> list[int]:
+    """Fill bins up with ``loose`` items and return those still loose.
+
+    In each bin none, one or two items change places with one or two loose ones that are
+    larger together, whichever leaves the least room. What comes out is smaller, so it
+    finds a place elsewhere more easily.
+    """
+    loose = sorted(loose, key=sizes.__getitem__)
+    pool = np.array([sizes[x] for x in loose], np.int64)
+    for b in bins:
+        free = length - sum(sizes[x] for x in b)
+        if not free or not len(pool):
+            continue
+        best = (0, (), ())
+        for out in chain([()], ((x,) for x in b), combinations(b, 2) if len(b) < 6 else ()):
+            taken = sum(sizes[x] for x in out)
+            room = free + taken
+            last = int(np.searchsorted(pool, room, "right")) - 1
+            if last < 0:
+                continue
+            # the partner of an item is the largest one before it that still fits
+            partner = np.minimum(np.searchsorted(pool, room - pool[: last + 1], "right"), np.arange(last + 1)) - 1
+            pairs = np.where(partner < 0, 0, pool[: last + 1] + pool[partner])
+            one = int(pairs.argmax())
+            best = max(best, (int(pool[last]) - taken, out, (last,)), (int(pairs[one]) - taken, out, (one, int(partner[one]))), key=lambda x: x[0])
+            if best[0] == free:
+                break
+        gain, out, into = best
+        if gain:
+            b[:] = [x for x in b if x not in out] + [loose[i] for i in into]
+            pool = np.delete(pool, into)
+            for i in sorted(into, reverse=True):
+                del loose[i]
+            for x in out:
+                at = int(np.searchsorted(pool, sizes[x]))
+                pool = np.insert(pool, at, sizes[x])
+                loose.insert(at, x)
+    return loose
+
+
+def paired(sizes: list[int], length: int, share: float) -> list[list[int]]:
+    """A packing with the largest ``share`` of the items two by two and the others filled up by exchange."""
+    order = sorted(range(len(sizes)), key=lambda x: -sizes[x])
+    top, rest = order[: int(len(order) * share)], order[int(len(order) * share) :]
+    bins, last = [], len(top) - 1
+    for first in range(len(top)):
+        if first > last:
+            break
+        bins.append([top[first]])
+        if first < last and sizes[top[first]] + sizes[top[last]] <= length:
+            bins[-1].append(top[last])
+            last -= 1
+    least = -(-sum(sizes[x] for x in rest) // length)
+    opened = [[x] for x in rest[:least]]
+    return best_fit(bins + opened, exchange(opened, rest[least:], sizes, length), sizes, length)
+
+
+def crossover(
+    giver: list[list[int]], taker: list[list[int]], sizes: list[int], length: int, share: float, rng: np.random.Generator
+) -> list[list[int]]:
     """Inject the fullest ``share`` of the giver's bins into the taker and repair it."""
     fill = lambda b: sum(sizes[x] for x in b)
-    injected = [list(b) for b in sorted(giver, key=fill, reverse=True)[: max(1, int(len(giver) * share))]]
-    placed = {x for b in injected for x in b}
-    kept, displaced = [], []
-    for b in taker:
-        if placed.isdisjoint(b):
-            kept.append(list(b))
+    bins = [list(b) for b in sorted(giver, key=fill, reverse=True)[: max(1, int(len(giver) * share))]]
+    placed = {x for b in bins for x in b}
+    whole = [list(b) for b in taker if placed.isdisjoint(b)]
+    displaced = [x for b in taker if not placed.isdisjoint(b) for x in b if x not in placed]
+    # some bins are dissolved as well, the likelier the emptier, so that their pieces can close gaps
+    free = np.array([length - fill(b) for b in whole])
+    for b, gone in zip(whole, rng.random(len(whole)) * max(free.mean() if len(whole) else 0, 1) < DISSOLVED * free):
+        if gone:
+            displaced += b
         else:
-            displaced += [x for x in b if x not in placed]
-    # the emptiest bins are dissolved as well, so that their pieces can close gaps
-    kept.sort(key=fill, reverse=True)
-    for b in kept[int(len(kept) * 0.95) :]:
-        displaced += b
-    return best_fit(injected + kept[: int(len(kept) * 0.95)], displaced, sizes, length)
+            bins.append(b)
+    return best_fit(bins, exchange(bins, displaced, sizes, length), sizes, length)
 
 
 def evolve(sizes: list[int], length: int, seed: int, elite: list[list[int]] | None = None) -> list[list[int]]:
-    """The packing with the fewest bins after a few generations."""
+    """The packing with the fewest bins, after evolution has brought no gain for some generations."""
     rng = np.random.default_rng(seed)
     least = -(-sum(sizes) // length)
 
@@ -105,15 +166,15 @@ def evolve(sizes: list[int], length: int, seed: int, elite: list[list[int]] | No
     people = [elite or best_fit([], range(len(sizes)), sizes, length)]
     if len(people[0]) <= least:
         return people[0]
-    while len(people) < POPULATION:
-        some = rng.permutation(len(sizes))[: len(sizes) // 2].tolist()
-        people.append(best_fit(best_fit([], some, sizes, length), set(range(len(sizes))).difference(some), sizes, length))
-    for _ in range(GENERATIONS):
+    people += [paired(sizes, length, share) for share in rng.uniform(0, 0.5, POPULATION - 1)]
+    people.sort(key=score)
+    idle = 0
+    while idle < PATIENCE and len(people[0]) > least:
         a, b = rng.choice(len(people), 2, replace=False)
-        people.append(crossover(people[a], people[b], sizes, length, rng.uniform(0.2, 0.6)))
+        best = len(people[0])
+        people.append(crossover(people[a], people[b], sizes, length, rng.uniform(0.2, 0.6), rng))
         people = sorted(people, key=score)[:POPULATION]
-        if len(people[0]) <= least:
-            break
+        idle = 0 if len(people[0]) < best else idle + 1
     return people[0]
 
 

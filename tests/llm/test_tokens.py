@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.llm.packing import evolve, pack_documents, sequences, token_pieces
+from marketlens.llm.packing import best_fit, evolve, pack_documents, sequences, token_pieces
 from marketlens.llm.token_files import FIRST_SYMBOL, LEAST_COUNT, compress, decode, expansions, read_token_files, write_token_files
 from marketlens.llm.token_ids import default_tokenizer, encoder
 
@@ -98,6 +98,15 @@ def test_empty_table(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_evolution_needs_clearly_fewer_bins_than_best_fit():
+    """Few pieces fit together here, so that where each goes matters."""
+    sizes = np.random.default_rng(0).integers(900, 2100, 3000).tolist()
+    plain, bins = best_fit([], range(3000), sizes, 4096), evolve(sizes, 4096, 1)
+    assert sorted(x for b in bins for x in b) == list(range(3000))
+    assert all(sum(sizes[x] for x in b) <= 4096 for b in bins)
+    assert len(bins) <= 0.97 * len(plain)
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_evolution_beats_or_equals_best_fit(seed):
     rng = np.random.default_rng(seed)
