@@ -22,6 +22,8 @@ weekly seller totals are added up in the stored table itself.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +42,8 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # A new buying session starts after this many hours without a purchase.
 SESSION_GAP_HOURS = 24
+# Days and weeks count as closed once the stream is this many days past them.
+DAYS_TO_CLOSE = 30
 
 
 def _stream_path(spark: SparkSession, source: str) -> str:
@@ -83,6 +87,21 @@ def _merge_snapshot(snapshots: SnapshotTable, batch_id: int, updates: DataFrame,
     snapshots.write(merged, batch_id)
 
 
+def _mark_closed(rows: DataFrame, last: str, newest: DataFrame, lag: str) -> DataFrame:
+    """Add ``closed``: whether column ``last`` lies ``lag`` or more behind the newest time (one row) seen so far.
+
+    The mark tells readers what is unlikely to change. A late row still counts, and may reopen it.
+    """
+    closed = F.coalesce(F.col(last) + F.expr(f"INTERVAL {lag}") <= F.col("_newest"), F.lit(False)).alias("closed")
+    return rows.crossJoin(F.broadcast(newest)).select(*rows.columns, closed)
+
+
+def _newest(column: str, *tables: DataFrame | None) -> DataFrame:
+    """One row with the greatest value of a column in all tables."""
+    parts = [t.agg(F.max(column).alias("_newest")) for t in tables if t is not None]
+    return reduce(DataFrame.unionByName, parts).agg(F.max("_newest").alias("_newest"))
+
+
 def order_upsert(
     spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -136,7 +155,8 @@ def daily_order_counts(
     watermark would drop them. The state is one row of counters per calendar
     day, bounded by the calendar, so it is kept without a watermark and every
     row counts. Each micro-batch emits the days it changed (update mode) and
-    merges them into the snapshot.
+    merges them into the snapshot, where days 30 or more days behind the newest
+    purchase are marked ``closed``.
     """
     ts, status = F.col("order_purchase_timestamp"), F.col("order_status")
     counts = (
@@ -156,12 +176,12 @@ def daily_order_counts(
     snapshots = SnapshotTable(spark, target)
 
     def merge(updates: DataFrame, batch_id: int) -> None:
-        _merge_snapshot(
-            snapshots,
-            batch_id,
-            updates,
-            lambda prev: prev.join(updates.select("purchase_date"), "purchase_date", "left_anti"),
-        )
+        days, before = updates, snapshots.read(before=batch_id)
+        if before is not None:
+            kept = before.drop("closed").join(updates.select("purchase_date"), "purchase_date", "left_anti")
+            days = kept.unionByName(updates)
+        newest = _newest("purchase_date", before, updates)
+        snapshots.write(_mark_closed(days, "purchase_date", newest, f"{DAYS_TO_CLOSE} DAYS"), batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     return snapshots.read()
@@ -195,7 +215,9 @@ def weekly_seller_late_deliveries(
     """Per seller and Monday-based delivery week: delivered orders and those late by date.
 
     Each micro-batch adds its totals to those of the last snapshot, so an order
-    counts however long after its delivery it arrives.
+    counts however long after its delivery it arrives. Weeks whose end lies 30 or more
+    days behind the newest delivery week are marked ``closed``: they are final unless an
+    order arrives later than any usual one.
     """
     delivered_at = F.col("order_delivered_customer_date")
     estimated_at = F.col("order_estimated_delivery_date")
@@ -217,11 +239,12 @@ def weekly_seller_late_deliveries(
             F.count(F.lit(1)).alias("delivered_orders"), F.count_if("late").alias("late_orders")
         )
         before = snapshots.read(before=batch_id)
+        newest = _newest("week_start", before, totals)
         if before is not None:
-            totals = before.unionByName(totals).groupBy(*keys).agg(
+            totals = before.drop("closed").unionByName(totals).groupBy(*keys).agg(
                 *[F.sum(c).alias(c) for c in ("delivered_orders", "late_orders")]
             )
-        snapshots.write(totals, batch_id)
+        snapshots.write(_mark_closed(totals, "week_start", newest, f"{7 + DAYS_TO_CLOSE} DAYS"), batch_id)
 
     _run(orders.writeStream.foreachBatch(merge), checkpoint)
     return snapshots.read()
@@ -265,7 +288,8 @@ def purchase_sessions(
     intervals, sorted per person, and a new session starts where the gap to
     everything before it is 24 hours or more (gaps and islands). People the
     batch does not touch keep their sessions unchanged. Late purchases of any
-    age are merged correctly.
+    age are merged correctly. Sessions that ended 24 hours or more before the newest
+    purchase are marked ``closed``; a late purchase may reopen or join them.
     """
     ts = F.col("order_purchase_timestamp")
     purchases = (
@@ -287,9 +311,11 @@ def purchase_sessions(
         )
         touched = points.select("customer_unique_id").distinct()
         prev = snapshots.read(before=batch_id)
+        newest = _newest("session_end", prev, points)
         intervals = points
         untouched = None
         if prev is not None:
+            prev = prev.drop("closed")
             intervals = prev.join(touched, "customer_unique_id", "left_semi").unionByName(points)
             untouched = prev.join(touched, "customer_unique_id", "left_anti")
         per_person = Window.partitionBy("customer_unique_id").orderBy("session_start", "session_end")
@@ -305,7 +331,8 @@ def purchase_sessions(
             F.max("session_end").alias("session_end"),
             F.sum("orders").alias("orders"),
         ).drop("_sid")
-        snapshots.write(sessions if untouched is None else untouched.unionByName(sessions), batch_id)
+        rows = sessions if untouched is None else untouched.unionByName(sessions)
+        snapshots.write(_mark_closed(rows, "session_end", newest, f"{SESSION_GAP_HOURS} HOURS"), batch_id)
 
     _run(purchases.writeStream.foreachBatch(merge), checkpoint)
     return snapshots.read()
@@ -331,7 +358,7 @@ def run_stream_payment_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
 def run_stream_daily_order_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``shop_orders`` under ``root`` into fresh daily outcome counts."""
     target, checkpoint = _folders(spark, "daily_order_counts")
-    return daily_order_counts(spark, table_path(root, "shop_orders"), target, checkpoint)
+    return daily_order_counts(spark, table_path(root, "shop_orders"), target, checkpoint).drop("closed")
 
 
 def run_stream_status_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -345,7 +372,7 @@ def run_stream_weekly_seller_late_deliveries(spark: SparkSession, root: str) ->
     """Stream ``shop_orders`` under ``root`` against its items into weekly seller lateness."""
     target, checkpoint = _folders(spark, "weekly_seller_late_deliveries")
     items = read_table(spark, root, "order_items")
-    return weekly_seller_late_deliveries(spark, table_path(root, "shop_orders"), items, target, checkpoint)
+    return weekly_seller_late_deliveries(spark, table_path(root, "shop_orders"), items, target, checkpoint).drop("closed")
 
 
 def run_stream_payment_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -358,4 +385,4 @@ def run_stream_purchase_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``shop_orders`` under ``root`` against its customers into buying sessions."""
     target, checkpoint = _folders(spark, "purchase_sessions")
     customers = read_table(spark, root, "customers")
-    return purchase_sessions(spark, table_path(root, "shop_orders"), customers, target, checkpoint)
+    return purchase_sessions(spark, table_path(root, "shop_orders"), customers, target, checkpoint).drop("closed")

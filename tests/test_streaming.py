@@ -1,8 +1,7 @@
 """Streaming jobs against batch answers, with the input split into files and a restart mid-way.
 
-The order streams are checked on sets stored in arrival order (sf0.001 and
-sf0.01, where some orders trail the newest purchase by over 60 days); the
-odd set is shuffled, so only order-independent jobs run on it.
+Some orders of sf0.01 trail the newest purchase by over 60 days, and the odd set is
+shuffled. Only the order upsert depends on the order of arrival.
 
 Each job first sees only the first files, stops, then resumes from its
 checkpoint once the remaining files have arrived; the final table must equal
@@ -102,7 +101,6 @@ def test_order_upsert_keeps_the_later_arrival(spark, scratch):
 
 
 def test_daily_order_counts_equal_batch(spark, root, scratch):
-    in_arrival_order(root)
     live, rest = staged(f"{root}/shop_orders.parquet", scratch)
     out = run_twice(jobs.daily_order_counts, live, rest, spark, target=f"{scratch}/t", checkpoint=f"{scratch}/c")
     orders = read_table(spark, root, "shop_orders").where(F.col("order_purchase_timestamp").isNotNull())
@@ -114,7 +112,10 @@ def test_daily_order_counts_equal_batch(spark, root, scratch):
         F.count_if(s == "canceled"),
         F.count_if(~F.coalesce(s.isin("delivered", "shipped", "canceled"), F.lit(False))),
     )
-    assert spark_rows(out) == spark_rows(want)
+    assert spark_rows(out.drop("closed")) == spark_rows(want)
+    newest = out.agg(F.max("purchase_date")).first()[0]
+    assert out.where(F.col("closed") != (F.datediff(F.lit(newest), "purchase_date") >= 30)).count() == 0
+    assert out.select("closed").distinct().count() == 2
 
 
 def test_status_revenue_equals_batch(spark, root, scratch):
@@ -140,7 +141,10 @@ def test_weekly_seller_late_deliveries_equal_batch(spark, root, scratch):
     want = orders.join(pairs, "order_id").groupBy("seller_id", monday.alias("w")).agg(
         F.count_distinct("order_id"), F.count_if(F.to_date(d) > F.to_date(e))
     )
-    assert spark_rows(out) == spark_rows(want)
+    assert spark_rows(out.drop("closed")) == spark_rows(want)
+    weeks = out.groupBy("closed").agg(F.min("week_start").alias("first"), F.max("week_start").alias("last"))
+    by_mark = {r.closed: r for r in weeks.collect()}
+    assert by_mark[True].last < by_mark[False].first and (by_mark[False].last - by_mark[True].last).days >= 37
 
 
 def test_payment_dedup_emits_each_distinct_row_once(spark, root, scratch):
@@ -179,7 +183,6 @@ def _sessions_by_hand(rows):
 
 
 def test_purchase_sessions_equal_brute_force(spark, root, scratch):
-    in_arrival_order(root)
     live, rest = staged(f"{root}/shop_orders.parquet", scratch)
     customers = read_table(spark, root, "customers")
     out = run_twice(
@@ -195,4 +198,6 @@ def test_purchase_sessions_equal_brute_force(spark, root, scratch):
     )
     from tests.compare import normalize
 
-    assert spark_rows(out) == normalize(_sessions_by_hand([tuple(r) for r in rows]))
+    assert spark_rows(out.drop("closed")) == normalize(_sessions_by_hand([tuple(r) for r in rows]))
+    newest = max(r.order_purchase_timestamp for r in rows)
+    assert all(r.closed == ((newest - r.session_end).total_seconds() >= 24 * 3600) for r in out.collect())
