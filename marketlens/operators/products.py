@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import month_label
 from marketlens.functions.numeric import MONEY_TOTAL, count_mean, money_mean, percent
-from marketlens.functions.ranking import rank_values
+from marketlens.functions.ranking import ordered_index
 from marketlens.functions.tiers import ladder
 from marketlens.operators.facts import order_item_totals, order_payment_totals, with_grand_total
 from marketlens.sources.tables import table_job
@@ -133,7 +133,8 @@ def product_sales_profile(items: DataFrame, products: DataFrame) -> DataFrame:
     catalogue = products.select(
         "product_id", "product_category_name", "product_photos_qty", "product_weight_g"
     )
-    ranked = rank_values(sold.join(catalogue, "product_id", "left"), "revenue")
+    order = [F.desc_nulls_last("revenue"), F.asc("product_id")]
+    ranked = ordered_index(sold.join(catalogue, "product_id", "left"), order, ties="revenue")
     return ranked.select(
         "product_id",
         "product_category_name",

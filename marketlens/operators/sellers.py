@@ -20,7 +20,7 @@ from marketlens.functions.dates import (
     quarter_label,
 )
 from marketlens.functions.numeric import MONEY_TOTAL, PERCENT, money_mean, percent, ratio
-from marketlens.functions.ranking import ordered_index, rank_values
+from marketlens.functions.ranking import ordered_index
 from marketlens.operators.facts import delivered, with_grand_total
 from marketlens.sources.tables import table_job
 
@@ -53,14 +53,13 @@ def seller_ranking(items: DataFrame, revenue_above: int = 1000) -> DataFrame:
         [F.desc("total_revenue"), F.asc_nulls_first("seller_id")],
         position="row_num",
         sums=["total_revenue"],
+        ties="total_revenue",
     )
     share = percent(F.col("total_revenue"), F.col("grand_total_revenue"), part_scale=2, whole_scale=2)
-    numbered = numbered.withColumn("platform_share", F.concat(share.cast("string"), F.lit("%")))
-    ranked = rank_values(numbered, "total_revenue")
-    return ranked.select(
+    return numbered.select(
         "seller_id",
         "total_revenue",
-        "platform_share",
+        F.concat(share.cast("string"), F.lit("%")).alias("platform_share"),
         F.col("row_num").cast("int").alias("row_num"),
         (F.col("rows_before") + 1).cast("int").alias("rank_num"),
         (F.col("values_before") + 1).cast("int").alias("dense_rank_num"),

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from marketlens.functions.ranking import ordered_index, rank_values
+from marketlens.functions.ranking import ordered_index
 from marketlens.operators.customers import rfm_segments
 from marketlens.sources.tables import load_tables
 from tests.compare import duck, normalize, spark_rows
 
 
-def test_ordered_index_and_rank_values_with_a_hot_value(spark):
+@pytest.mark.parametrize("partitions", [1, 7, 40])
+def test_positions_and_ranks_with_a_hot_value(spark, partitions):
     # Made-up values: a third of the rows share one value, plus NULLs and negatives.
     rows = [(i, 7 if i % 3 == 0 else (None if i % 17 == 0 else (i * 37) % 101 - 50)) for i in range(600)]
     df = spark.createDataFrame(rows, "id int, v int")
-    indexed = ordered_index(df, [F.desc_nulls_last("v"), F.asc("id")], partitions=7, sums=["v"])
-    ranked = rank_values(indexed, "v", partitions=5)
+    ranked = ordered_index(df, [F.desc_nulls_last("v"), F.asc("id")], partitions=partitions, sums=["v"], ties="v")
     got = {r.id: (r.position, r.running_v, r.rows_before, r.values_before) for r in ranked.collect()}
     pdf = pd.DataFrame(rows, columns=["id", "v"])
     key = pdf.assign(_null=pdf.v.isna()).sort_values(["_null", "v", "id"], ascending=[True, False, True])
