@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import backlog, demand, locations, retention, reviews, settlement
+from marketlens.operators import backlog, demand, locations, promises, retention, reviews, settlement
 from marketlens.plans import reports
 from marketlens.sources import payment_feed
 from marketlens.sources.schemas import PAYMENT_FEED_HEADER
@@ -103,6 +103,21 @@ def test_forecast_beats_repeating_the_last_month_and_never_reads_ahead(spark, sc
     assert rows.select(*key).exceptAll(blind.select(*key)).count() == 0 and rows.count() == blind.count()
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_delivery_windows_hold_most_parcels_and_stay_short(spark, scratch, scale):
+    orders = read_table(spark, data_dir(scale), "shop_orders")
+    rows = promises.delivery_window_forecast(orders, f"{scratch}/a")
+    quality = spark.read.parquet(f"{scratch}/a/quality").first()
+    assert quality.hit_rate >= 0.75 and quality.window_days <= 0.75 * quality.general_days
+    wanted = "order_status = 'delivered' AND order_purchase_timestamp >= '2023-07-01' AND order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL"
+    assert rows.count() == orders.where(wanted).count()
+    assert rows.where("first_day < 0 OR last_day < first_day OR first_day IS NULL OR last_day IS NULL").count() == 0
+    assert spark.read.parquet(f"{scratch}/a/under_way").count() > 0
+    # later deliveries change nothing
+    early = promises.delivery_window_forecast(orders.where(f"NOT coalesce({wanted}, false) OR order_purchase_timestamp < '2023-08-01'"), f"{scratch}/b")
+    assert early.exceptAll(rows).count() == 0
+
+
 def test_dashboard_profile_ignores_a_stopped_export(spark, scratch):
     tables = marketplace(spark)
     reports.export_reports(tables, scratch, run_id="1")
