@@ -308,34 +308,36 @@ def fit_clv_forecast(
 ) -> FittedModel:
     """Gradient-boosted forecast of each person's payments over the next ``horizon_months``.
 
-    Trained on history up to a cutoff ``horizon_months`` before the last
-    purchase, with the payments of the following window as the target; then
-    applied to each person's full history to forecast the window after the data.
+    Trained on history up to ``horizon_months`` before the last purchase, with the
+    payments of the following window as the target; then applied to each person's
+    full history to forecast the window after the data. The error comes from a model
+    trained one window earlier and checked on the last one, which it never saw; it is
+    None if the data do not reach back that far.
     """
     ts = F.col("order_purchase_timestamp")
     last = orders.agg(F.max(ts).cast("string").alias("_last")).first()["_last"]
-    cutoff = F.add_months(F.lit(last).cast("timestamp_ntz"), -horizon_months).cast("timestamp_ntz")
-    before = person_history(customers, orders, payments, until=cutoff)
-    window_orders = orders.where((ts >= cutoff) & (F.col("order_status") != "canceled"))
-    target = (
-        with_people(window_orders.select("order_id", "customer_id"), customers)
-        .join(order_payment_totals(payments).select("order_id", "payment_total"), "order_id")
-        .groupBy("customer_unique_id")
-        .agg(F.sum("payment_total").alias("_future"))
-    )
-    train = _assembled(
-        before.join(target, "customer_unique_id", "left").withColumn("label", _num("_future")),
-        CLV_FEATURES,
-    )
+    totals = order_payment_totals(payments).select("order_id", "payment_total")
+
+    def examples(windows_back: int) -> DataFrame:
+        """Histories up to some windows before the last purchase, labelled with the payments of the next window."""
+        start, end = (F.add_months(F.lit(last).cast("timestamp_ntz"), -horizon_months * n).cast("timestamp_ntz") for n in (windows_back, windows_back - 1))
+        inside = (ts >= start) & (ts < end if windows_back > 1 else F.lit(True))
+        bought = orders.where(inside & (F.col("order_status") != "canceled")).select("order_id", "customer_id")
+        future = with_people(bought, customers).join(totals, "order_id").groupBy("customer_unique_id").agg(F.sum("payment_total").alias("_future"))
+        before = person_history(customers, orders, payments, until=start)
+        return _assembled(before.join(future, "customer_unique_id", "left").withColumn("label", _num("_future")), CLV_FEATURES)
+
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=[f"f_{c}" for c in CLV_FEATURES], outputCol="features"),
             GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=SEED),
         ]
     )
-    fit_part, check_part = train.randomSplit([0.8, 0.2], seed=SEED)
-    model = pipeline.fit(fit_part)
-    rmse = RegressionEvaluator(labelCol="label", metricName="rmse").evaluate(model.transform(check_part))
+    earlier, latest = examples(2), examples(1)
+    rmse = None
+    if not earlier.isEmpty():
+        rmse = RegressionEvaluator(labelCol="label", metricName="rmse").evaluate(pipeline.fit(earlier).transform(latest))
+    model = pipeline.fit(latest)
     now = _assembled(person_history(customers, orders, payments), CLV_FEATURES)
     forecast = model.transform(now).select(
         "customer_unique_id",

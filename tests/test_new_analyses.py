@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import backlog, demand, locations, promises, retention, reviews, settlement
+from marketlens.operators import backlog, demand, locations, models, promises, retention, reviews, settlement
 from marketlens.plans import reports
 from marketlens.sources import payment_feed
 from marketlens.sources.schemas import PAYMENT_FEED_HEADER
@@ -118,6 +118,17 @@ def test_delivery_windows_hold_most_parcels_and_stay_short(spark, scratch, scale
     assert early.exceptAll(rows).count() == 0
 
 
+def test_lifetime_forecast_is_checked_on_a_later_year(spark):
+    tables = load_tables(spark, data_dir("sf0.001"), ("customers", "shop_orders", "order_payments")).values()
+    fitted = models.fit_clv_forecast(*tables)
+    assert 0 < fitted.metric < 1000
+    assert fitted.scores.where("forecast_12m < 0 OR forecast_12m IS NULL").count() == 0
+    # With a single year there is nothing earlier to learn from.
+    customers, orders, payments = tables
+    last = orders.where("order_purchase_timestamp >= '2022-06-01'")
+    assert models.fit_clv_forecast(customers, last, payments).metric is None
+
+
 def test_dashboard_profile_ignores_a_stopped_export(spark, scratch):
     tables = marketplace(spark)
     reports.export_reports(tables, scratch, run_id="1")
