@@ -3,8 +3,9 @@ customer segments and lifetime-value forecasts.
 
 Features are built with DataFrame aggregations per order or per person (map-
 side partial aggregates, joins on keys) and the models are Spark ML
-estimators, so fitting and scoring are distributed. Splits are by time: a
-model never sees rows from the period it is scored on.
+estimators, so fitting and scoring are distributed. Fitting reads its rows many
+times, so features are stored once instead of being joined again for each pass.
+Splits are by time: a model never sees rows from the period it is scored on.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvalu
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import calendar_days
 from marketlens.operators.facts import delivered, order_payment_totals, with_people
-from marketlens.session import new_run_id, shared_folder
+from marketlens.session import new_run_id, saved, shared_folder
 from marketlens.sources.tables import load_tables
 
 SPLIT_DATE = "2023-01-01"
@@ -365,48 +366,47 @@ def fit_repeat_purchase_propensity(
     ts = F.col("order_purchase_timestamp")
     timed = with_people(
         orders.where(ts.isNotNull()).select(
-            "order_id", "customer_id", "order_purchase_timestamp", "order_status",
-            "order_delivered_customer_date", "order_estimated_delivery_date",
+            "order_id",
+            "customer_id",
+            "order_purchase_timestamp",
+            calendar_days("order_delivered_customer_date", "order_estimated_delivery_date").alias("delay_days"),
+            calendar_days("order_delivered_customer_date", "order_purchase_timestamp").alias("delivery_days"),
         ),
         customers,
     ).where(F.col("customer_unique_id").isNotNull())
-    first_key = F.struct(ts.alias("ts"), F.col("order_id").alias("order_id"))
-    per_person = timed.groupBy("customer_unique_id").agg(
-        F.min(first_key).alias("_first"), F.count(F.lit(1)).alias("_orders")
+    # The first two orders tell all that is needed of a person; others are dropped before the shuffle.
+    by_person = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
+    early = timed.withColumn("_n", F.row_number().over(by_person)).where(F.col("_n") <= 2)
+    of_first = lambda c: F.min(F.when(F.col("_n") == 1, F.col(c)))
+    firsts = early.groupBy("customer_unique_id").agg(
+        of_first("order_id").alias("order_id"),
+        of_first("order_purchase_timestamp").alias("_first_ts"),
+        of_first("delay_days").alias("delay_days"),
+        of_first("delivery_days").alias("delivery_days"),
+        F.min(F.when(F.col("_n") == 2, ts)).alias("_second_ts"),
     )
-    with_first = timed.join(per_person, "customer_unique_id")
-    next_order = with_first.where(
-        (F.col("order_id") != F.col("_first.order_id")) & (ts <= F.add_months(F.col("_first.ts"), horizon_months))
-    ).groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("_next"))
-    firsts = per_person.select("customer_unique_id", "_orders", F.col("_first.order_id").alias("order_id"),
-                               F.col("_first.ts").alias("_first_ts"))
     pay = order_payment_totals(payments).select("order_id", "payment_total", "payment_rows")
     basket = items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("goods"), F.sum("freight_value").alias("freight")
     )
     score = reviews.distinct().groupBy("order_id").agg(F.avg("review_score").alias("review_score"))
-    first_orders = orders.select(
-        "order_id",
-        calendar_days("order_delivered_customer_date", "order_estimated_delivery_date").alias("delay_days"),
-        calendar_days("order_delivered_customer_date", "order_purchase_timestamp").alias("delivery_days"),
-        F.month("order_purchase_timestamp").alias("month"),
-    )
     feats_cols = ["payment_total", "payment_rows", "n_items", "goods", "freight", "review_score",
                   "delay_days", "delivery_days", "month"]
+    in_time = F.col("_second_ts") <= F.add_months(F.col("_first_ts"), horizon_months)
     frame = (
-        firsts.join(first_orders, "order_id", "left")
-        .join(pay, "order_id", "left")
+        firsts.join(pay, "order_id", "left")
         .join(basket, "order_id", "left")
         .join(score, "order_id", "left")
-        .join(next_order, "customer_unique_id", "left")
-        .withColumn("label", (F.coalesce("_next", F.lit(0)) > 0).cast("double"))
+        .withColumn("month", F.month("_first_ts"))
+        .withColumn("label", F.coalesce(in_time, F.lit(False)).cast("double"))
     )
+    frame = saved(frame.select("customer_unique_id", "_first_ts", "_second_ts", "label", *feats_cols))
     frame = _assembled(frame, feats_cols)
     data_end = orders.agg(F.max(ts).cast("string").alias("_end")).first()["_end"]
     over = F.add_months(F.col("_first_ts"), horizon_months) <= F.lit(data_end).cast("timestamp_ntz")
     train = frame.where(over)
     model = _classifier(feats_cols).fit(train)
-    one_time = frame.where((F.col("_orders") == 1) & ~over)
+    one_time = frame.where(F.col("_second_ts").isNull() & ~over)
     scored = model.transform(one_time)
     scores = scored.select("customer_unique_id", _p_true().alias("p_repeat"))
     day = F.unix_date(F.to_date("_first_ts"))
