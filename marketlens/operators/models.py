@@ -156,15 +156,16 @@ def fit_late_delivery_classifier(
     order bought on or after it.
     """
     features = [*PURCHASE_FEATURES, "weight_g"]
-    feats = _assembled(order_features(orders, items, sellers, customers, products), features)
     ts = F.col("order_purchase_timestamp")
     done = (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull() & F.col(
         "order_estimated_delivery_date"
     ).isNotNull()
-    labelled = feats.where(done).withColumn(
-        "label",
-        (calendar_days("order_delivered_customer_date", "order_estimated_delivery_date") > 0).cast("double"),
+    late = calendar_days("order_delivered_customer_date", "order_estimated_delivery_date") > 0
+    feats = order_features(orders, items, sellers, customers, products).select(
+        "order_id", ts, F.when(done, late.cast("double")).alias("label"), *features
     )
+    feats = _assembled(saved(feats), features)
+    labelled = feats.where(F.col("label").isNotNull())
     train = labelled.where(ts < F.lit(SPLIT_DATE).cast("timestamp_ntz"))
     model = _classifier(features).fit(train)
     later = feats.where(ts >= F.lit(SPLIT_DATE).cast("timestamp_ntz"))
