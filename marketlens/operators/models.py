@@ -215,7 +215,7 @@ def fit_low_review_score_model(
     ).withColumn("late", (F.col("delay_days") > 0).cast("int")).withColumn(
         "undelivered", F.col("order_delivered_customer_date").isNull().cast("int")
     )
-    feats = _assembled(feats.where(F.col("order_status") == "delivered"), REVIEW_FEATURES)
+    feats = feats.where(F.col("order_status") == "delivered").select("order_id", *REVIEW_FEATURES)
     examples = (
         reviews.distinct()
         .where(F.col("review_score").isNotNull())
@@ -223,6 +223,7 @@ def fit_low_review_score_model(
         .join(feats, "order_id")
         .withColumn("label", (F.col("review_score") <= 2).cast("double"))
     )
+    examples = _assembled(saved(examples), REVIEW_FEATURES)
     split = F.lit(SPLIT_DATE).cast("timestamp_ntz")
     train = examples.where(F.col("review_creation_date") < split)
     later = examples.where(F.col("review_creation_date") >= split)
