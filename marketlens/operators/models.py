@@ -238,30 +238,34 @@ def fit_low_review_score_model(
     return FittedModel(model, scores, "areaUnderROC", auc)
 
 
-def person_history(
-    customers: DataFrame, orders: DataFrame, payments: DataFrame, until: Column | None = None
-) -> DataFrame:
-    """Per person: recency (days before ``until``), frequency, spend and tenure of their paid orders."""
-    timed = orders.where(F.col("order_purchase_timestamp").isNotNull()).where(
-        F.col("order_status") != "canceled"
-    )
-    if until is not None:
-        timed = timed.where(F.col("order_purchase_timestamp") < until)
-    totals = order_payment_totals(payments).select("order_id", "payment_total")
+def person_purchases(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each purchase of a known person that was not canceled: who bought, when, and what was paid."""
+    timed = orders.where(F.col("order_purchase_timestamp").isNotNull() & (F.col("order_status") != "canceled"))
     people = with_people(timed.select("order_id", "customer_id", "order_purchase_timestamp"), customers)
-    per_person = (
+    totals = order_payment_totals(payments).select("order_id", "payment_total")
+    return (
         people.where(F.col("customer_unique_id").isNotNull())
         .join(totals, "order_id", "left")
-        .groupBy("customer_unique_id")
-        .agg(
-            F.min("order_purchase_timestamp").alias("_first"),
-            F.max("order_purchase_timestamp").alias("_last"),
-            F.count(F.lit(1)).alias("frequency"),
-            F.coalesce(F.sum("payment_total"), F.lit(0)).alias("monetary"),
-        )
+        .select("customer_unique_id", "order_purchase_timestamp", "payment_total")
+    )
+
+
+def person_history(purchases: DataFrame, orders: DataFrame, until: Column | None = None) -> DataFrame:
+    """Per person: recency (days before ``until``), frequency, spend and tenure of their purchases.
+
+    Without ``until``, days count back from the day after the newest of the ``orders``.
+    """
+    if until is not None:
+        purchases = purchases.where(F.col("order_purchase_timestamp") < until)
+    per_person = purchases.groupBy("customer_unique_id").agg(
+        F.min("order_purchase_timestamp").alias("_first"),
+        F.max("order_purchase_timestamp").alias("_last"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.coalesce(F.sum("payment_total"), F.lit(0)).alias("monetary"),
     )
     if until is None:
-        end = timed.agg(F.date_add(F.max(F.to_date("order_purchase_timestamp")), 1).alias("_until"))
+        kept = orders.where(F.col("order_status") != "canceled")
+        end = kept.agg(F.date_add(F.max(F.to_date("order_purchase_timestamp")), 1).alias("_until"))
         # One row (the day after the newest purchase), broadcast beside every person.
         per_person = per_person.crossJoin(F.broadcast(end))
     else:
@@ -279,7 +283,7 @@ def customer_kmeans_segments(
     customers: DataFrame, orders: DataFrame, payments: DataFrame, k: int = 5
 ) -> DataFrame:
     """Five segments of buying people by k-means on log-scaled recency, frequency and spend."""
-    people = person_history(customers, orders, payments)
+    people = saved(person_history(person_purchases(customers, orders, payments), orders))
     logged = people.select(
         "*",
         F.log1p(F.col("recency_days").cast("double")).alias("f_r"),
@@ -317,6 +321,7 @@ def fit_clv_forecast(
     trained one window earlier and checked on the last one, which it never saw; it is
     None if the data do not reach back that far.
     """
+    purchases = person_purchases(customers, orders, payments)
     ts = F.col("order_purchase_timestamp")
     last = orders.agg(F.max(ts).cast("string").alias("_last")).first()["_last"]
     totals = order_payment_totals(payments).select("order_id", "payment_total")
@@ -327,7 +332,7 @@ def fit_clv_forecast(
         inside = (ts >= start) & (ts < end if windows_back > 1 else F.lit(True))
         bought = orders.where(inside & (F.col("order_status") != "canceled")).select("order_id", "customer_id")
         future = with_people(bought, customers).join(totals, "order_id").groupBy("customer_unique_id").agg(F.sum("payment_total").alias("_future"))
-        before = person_history(customers, orders, payments, until=start)
+        before = person_history(purchases, orders, until=start)
         return _assembled(before.join(future, "customer_unique_id", "left").withColumn("label", _num("_future")), CLV_FEATURES)
 
     pipeline = Pipeline(
@@ -341,7 +346,7 @@ def fit_clv_forecast(
     if not earlier.isEmpty():
         rmse = RegressionEvaluator(labelCol="label", metricName="rmse").evaluate(pipeline.fit(earlier).transform(latest))
     model = pipeline.fit(latest)
-    now = _assembled(person_history(customers, orders, payments), CLV_FEATURES)
+    now = _assembled(person_history(purchases, orders), CLV_FEATURES)
     forecast = model.transform(now).select(
         "customer_unique_id",
         F.round(F.greatest(F.col("prediction"), F.lit(0.0)), 2).alias("forecast_12m"),
