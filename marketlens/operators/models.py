@@ -321,19 +321,17 @@ def fit_clv_forecast(
     trained one window earlier and checked on the last one, which it never saw; it is
     None if the data do not reach back that far.
     """
-    purchases = person_purchases(customers, orders, payments)
+    purchases = saved(person_purchases(customers, orders, payments))
     ts = F.col("order_purchase_timestamp")
     last = orders.agg(F.max(ts).cast("string").alias("_last")).first()["_last"]
-    totals = order_payment_totals(payments).select("order_id", "payment_total")
 
     def examples(windows_back: int) -> DataFrame:
         """Histories up to some windows before the last purchase, labelled with the payments of the next window."""
         start, end = (F.add_months(F.lit(last).cast("timestamp_ntz"), -horizon_months * n).cast("timestamp_ntz") for n in (windows_back, windows_back - 1))
         inside = (ts >= start) & (ts < end if windows_back > 1 else F.lit(True))
-        bought = orders.where(inside & (F.col("order_status") != "canceled")).select("order_id", "customer_id")
-        future = with_people(bought, customers).join(totals, "order_id").groupBy("customer_unique_id").agg(F.sum("payment_total").alias("_future"))
+        future = purchases.where(inside).groupBy("customer_unique_id").agg(F.sum("payment_total").alias("_future"))
         before = person_history(purchases, orders, until=start)
-        return _assembled(before.join(future, "customer_unique_id", "left").withColumn("label", _num("_future")), CLV_FEATURES)
+        return _assembled(saved(before.join(future, "customer_unique_id", "left").withColumn("label", _num("_future"))), CLV_FEATURES)
 
     pipeline = Pipeline(
         stages=[
