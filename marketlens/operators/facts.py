@@ -102,11 +102,24 @@ def order_item_totals(items: DataFrame) -> DataFrame:
     )
 
 
+def with_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """All orders with their payment totals, NULL where an order has no payment row.
+
+    Orders that already carry their totals pass through, so reports that share a stored
+    copy need not join the payments again. ``paid_orders`` takes such orders too.
+    """
+    if "payment_total" in orders.columns:
+        return orders
+    return orders.join(order_payment_totals(payments), "order_id", "left")
+
+
 def paid_orders(orders: DataFrame, payments: DataFrame, *order_columns: str) -> DataFrame:
     """Orders with at least one payment row, with their payment totals.
 
     Unknown orders of the payments and orders without payments drop out.
     """
+    if "payment_total" in orders.columns:
+        return orders.where(F.col("payment_rows").isNotNull())
     cols = ["order_id", *order_columns]
     return order_payment_totals(payments).join(orders.select(*cols), "order_id")
 

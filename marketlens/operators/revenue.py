@@ -14,9 +14,9 @@ from marketlens.functions.numeric import MONEY_TOTAL, percent
 from marketlens.operators.facts import (
     delivered,
     order_item_totals,
-    order_payment_totals,
     paid_orders,
     with_grand_total,
+    with_payments,
 )
 from marketlens.sources.tables import table_job
 
@@ -95,10 +95,8 @@ def unpaid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def payment_gap(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """One row: orders without any payment row and their percent of all orders."""
-    paid_ids = order_payment_totals(payments).select("order_id", F.lit(True).alias("_paid"))
-    flagged = orders.select("order_id").join(paid_ids, "order_id", "left")
-    counts = flagged.agg(
-        F.count_if(F.col("_paid").isNull()).alias("orders_without_payment"),
+    counts = with_payments(orders, payments).agg(
+        F.count_if(F.col("payment_rows").isNull()).alias("orders_without_payment"),
         F.count(F.lit(1)).alias("_orders"),
     )
     return counts.select(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import customers, delivery, leakage, retention, revenue, sellers
 from marketlens.operators.audits import null_profile
-from marketlens.operators.facts import order_payment_totals
+from marketlens.operators.facts import order_payment_totals, with_payments
 from marketlens.session import new_run_id, saved, shared_folder
 from marketlens.sources.tables import load_tables, table_job
 
@@ -77,9 +77,8 @@ def export_reports(
     what readers will see.
     """
     spark = next(iter(frames.values())).sparkSession
-    if PAYMENTS in frames:
-        # Nearly all reports need the payments of each order: sum and store them once.
-        frames = {**frames, PAYMENTS: saved(order_payment_totals(frames[PAYMENTS]))}
+    # Nearly all reports need the payments of each order: join and store them once.
+    frames = {**frames, ORDERS: saved(with_payments(frames[ORDERS], frames[PAYMENTS]))}
     run_dir = f"{out_dir.rstrip('/')}/run={run_id or new_run_id()}"
     manifest = []
     for report in DASHBOARD:
