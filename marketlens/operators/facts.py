@@ -130,7 +130,12 @@ def delivered(orders: DataFrame) -> DataFrame:
 
 
 def with_people(frame: DataFrame, customers: DataFrame, *customer_columns: str) -> DataFrame:
-    """Attach ``customer_unique_id`` (and more customer columns) on ``customer_id``."""
+    """Attach ``customer_unique_id`` (and more customer columns) on ``customer_id``.
+
+    A frame that already carries them passes through, as stored orders with their buyers do.
+    """
+    if {"customer_unique_id", *customer_columns} <= set(frame.columns):
+        return frame
     cols = ["customer_id", "customer_unique_id", *customer_columns]
     return frame.join(customers.select(*dict.fromkeys(cols)), "customer_id")
 

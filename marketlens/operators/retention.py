@@ -18,8 +18,8 @@ from marketlens.sources.tables import table_job
 
 
 def _delivered_people(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    done = delivered(orders).select("customer_id", "order_purchase_timestamp")
-    return with_people(done, customers)
+    people = with_people(delivered(orders), customers)
+    return people.select("customer_unique_id", "order_purchase_timestamp")
 
 
 def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:

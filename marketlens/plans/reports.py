@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import customers, delivery, leakage, retention, revenue, sellers
 from marketlens.operators.audits import null_profile
-from marketlens.operators.facts import order_payment_totals, with_payments
+from marketlens.operators.facts import order_payment_totals, with_payments, with_people
 from marketlens.session import new_run_id, saved, shared_folder
 from marketlens.sources.tables import load_tables, table_job
 
@@ -77,13 +77,15 @@ def export_reports(
     what readers will see.
     """
     spark = next(iter(frames.values())).sparkSession
-    # Nearly all reports need the payments of each order: join and store them once.
-    frames = {**frames, ORDERS: saved(with_payments(frames[ORDERS], frames[PAYMENTS]))}
+    # Nearly all reports need the payments of each order, and many its buyer: join and store them once.
+    orders = saved(with_payments(frames[ORDERS], frames[PAYMENTS]))
+    buyers = saved(with_people(orders, frames[CUSTOMERS]).drop("order_id", "customer_id"))
     run_dir = f"{out_dir.rstrip('/')}/run={run_id or new_run_id()}"
     manifest = []
     for report in DASHBOARD:
         path = f"{run_dir}/{report.section}/{report.name}"
-        report.build(frames).write.mode("errorifexists").parquet(path)
+        shared = buyers if CUSTOMERS in report.tables else orders
+        report.build({**frames, ORDERS: shared}).write.mode("errorifexists").parquet(path)
         manifest.append((report.section, report.name, spark.read.parquet(path).count()))
     listing = spark.createDataFrame(manifest, "section string, report string, row_count bigint")
     listing.coalesce(1).write.mode("errorifexists").parquet(f"{run_dir}/_manifest")

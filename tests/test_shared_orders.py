@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marketlens.operators.facts import with_payments
+from marketlens.operators.facts import with_payments, with_people
 from marketlens.plans import reports
 from tests.compare import spark_rows
 from tests.fixtures import marketplace
@@ -17,3 +17,14 @@ def test_reports_of_orders_with_payments_need_no_join(spark):
             built = report.build(shared)
             assert "Join" not in plan(built), report.name
             assert spark_rows(built) == spark_rows(report.build(t)), report.name
+
+
+def test_reports_of_orders_with_buyers_need_no_join(spark):
+    t = marketplace(spark)
+    orders = with_payments(t[reports.ORDERS], t[reports.PAYMENTS])
+    shared = {**t, reports.ORDERS: with_people(orders, t[reports.CUSTOMERS]).localCheckpoint()}
+    for report in reports.DASHBOARD:
+        if reports.CUSTOMERS in report.tables:
+            built = report.build(shared)
+            assert "Join" not in plan(built), report.name
+            assert spark_rows(built) == spark_rows(report.build(t)), report.name
