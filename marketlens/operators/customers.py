@@ -46,6 +46,10 @@ def person_paid_orders(customers: DataFrame, orders: DataFrame, payments: DataFr
 
 def person_order_stats(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Per person (NULL one group): paid orders of any status and their payment sum."""
+    if "paid_orders" in orders.columns:  # already one row per person
+        return orders.where(F.col("paid_orders") > 0).select(
+            "customer_unique_id", F.col("paid_orders").alias("total_orders"), F.col("paid_total").alias("total_spent")
+        )
     return person_paid_orders(customers, orders, payments).groupBy("customer_unique_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("payment_total").cast(MONEY_TOTAL).alias("total_spent"),
@@ -107,6 +111,27 @@ def customer_value_tiers(
     )
 
 
+def _delivered_paid_stats(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per person with delivered paid orders: their number, payments, and first and last purchase."""
+    if "done_orders" in orders.columns:  # already one row per person
+        return orders.where(F.col("done_orders") > 0).select(
+            "customer_unique_id",
+            F.col("done_orders").alias("total_orders"),
+            F.col("done_total").alias("total_spent"),
+            F.col("done_values").alias("_values"),
+            F.col("done_first").alias("_first"),
+            F.col("done_last").alias("_last"),
+        )
+    paid = paid_orders(delivered(orders), payments, "customer_id", "order_purchase_timestamp")
+    return with_people(paid, customers).groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("payment_total").cast(MONEY_TOTAL).alias("total_spent"),
+        F.sum("payment_values").alias("_values"),
+        F.min("order_purchase_timestamp").alias("_first"),
+        F.max("order_purchase_timestamp").alias("_last"),
+    )
+
+
 def lifetime_value(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Per person, from delivered paid orders: orders, spend, mean payment, lifespan and CLV.
 
@@ -116,18 +141,7 @@ def lifetime_value(customers: DataFrame, orders: DataFrame, payments: DataFrame)
     rounded mean times orders times the larger of lifespan and 1; any NULL
     factor makes it NULL.
     """
-    paid = paid_orders(delivered(orders), payments, "customer_id", "order_purchase_timestamp")
-    per_person = (
-        with_people(paid, customers)
-        .groupBy("customer_unique_id")
-        .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            F.sum("payment_total").cast(MONEY_TOTAL).alias("total_spent"),
-            F.sum("payment_values").alias("_values"),
-            F.min("order_purchase_timestamp").alias("_first"),
-            F.max("order_purchase_timestamp").alias("_last"),
-        )
-    )
+    per_person = _delivered_paid_stats(customers, orders, payments)
     avg = money_mean(F.col("total_spent"), F.col("_values"))
     life = ratio(calendar_days("_last", "_first"), F.lit(30), places=4, precision=12)
     stats = per_person.withColumn("avg_order_value", avg).withColumn("_life", life)

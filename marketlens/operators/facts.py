@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.dates import calendar_days, month_label
+from marketlens.functions.dates import calendar_days, month_index, month_label
 from marketlens.functions.numeric import MONEY_TOTAL, count_mean, money_sum
 from marketlens.session import new_run_id, shared_folder
 from marketlens.sources.tables import load_tables
@@ -124,6 +124,21 @@ def paid_orders(orders: DataFrame, payments: DataFrame, *order_columns: str) ->
     return order_payment_totals(payments).join(orders.select(*cols), "order_id")
 
 
+def with_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """All orders with their item rows and item revenue, NULL where an order has no item row."""
+    return orders.join(order_item_totals(items).select("order_id", "item_rows", "item_total"), "order_id", "left")
+
+
+def sold_orders(orders: DataFrame, items: DataFrame, *order_columns: str) -> DataFrame:
+    """Orders with at least one item row, with their item totals.
+
+    Orders that already carry them (``with_items``) are not joined again.
+    """
+    if "item_total" in orders.columns:
+        return orders.where(F.col("item_rows").isNotNull())
+    return order_item_totals(items).join(orders.select("order_id", *order_columns), "order_id")
+
+
 def delivered(orders: DataFrame) -> DataFrame:
     """Orders whose status is exactly ``delivered``."""
     return orders.where(F.col("order_status") == "delivered")
@@ -140,6 +155,30 @@ def with_people(frame: DataFrame, customers: DataFrame, *customer_columns: str)
     return frame.join(customers.select(*dict.fromkeys(cols)), "customer_id")
 
 
+def person_totals(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per person (NULL one group) with all that reports on buyers need of their orders.
+
+    ``paid_*`` covers orders with a payment row, ``done_*`` those of them that were delivered,
+    and ``delivered_*`` every delivered order. Reports on buyers take these rows in place of
+    orders, so that the orders of a person are brought together once for all of them.
+    """
+    bought_at, total = F.col("order_purchase_timestamp"), F.col("payment_total")
+    paid = F.col("payment_rows").isNotNull()
+    arrived = F.col("order_status") == "delivered"
+    return with_people(with_payments(orders, payments), customers).groupBy("customer_unique_id").agg(
+        F.count_if(paid).alias("paid_orders"),
+        F.sum(total).cast(MONEY_TOTAL).alias("paid_total"),
+        F.count_if(paid & arrived).alias("done_orders"),
+        F.sum(F.when(arrived, total)).cast(MONEY_TOTAL).alias("done_total"),
+        F.sum(F.when(arrived, F.col("payment_values"))).alias("done_values"),
+        F.min(F.when(paid & arrived, bought_at)).alias("done_first"),
+        F.max(F.when(paid & arrived, bought_at)).alias("done_last"),
+        F.count_if(arrived).alias("delivered_orders"),
+        F.min(F.when(arrived, bought_at)).alias("delivered_first"),
+        F.collect_set(F.when(arrived, month_index(bought_at))).alias("delivered_months"),
+    )
+
+
 def with_grand_total(df: DataFrame, column: str, name: str) -> DataFrame:
     """Attach the sum of ``column`` over all rows as ``name``, in the same pass.
 

@@ -22,17 +22,25 @@ def _delivered_people(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return people.select("customer_unique_id", "order_purchase_timestamp")
 
 
-def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct active people per (cohort month, month offset), from delivered orders."""
+def _active_months(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each month ``_m`` in which a person bought something delivered, with the person's first such month ``_c``."""
+    if "delivered_months" in orders.columns:  # already one row per person
+        months = F.col("delivered_months")
+        known = orders.where(F.col("customer_unique_id").isNotNull())
+        return known.select(F.array_min(months).alias("_c"), F.explode(months).alias("_m"))
     person_months = (
         _delivered_people(customers, orders)
         .where(F.col("customer_unique_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
         .select("customer_unique_id", month_index("order_purchase_timestamp").alias("_m"))
         .distinct()
     )
-    cohort = F.min("_m").over(Window.partitionBy("customer_unique_id"))
+    return person_months.withColumn("_c", F.min("_m").over(Window.partitionBy("customer_unique_id")))
+
+
+def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Distinct active people per (cohort month, month offset), from delivered orders."""
     cells = (
-        person_months.withColumn("_c", cohort)
+        _active_months(customers, orders)
         .groupBy("_c", (F.col("_m") - F.col("_c")).alias("month_number"))
         .agg(F.count(F.lit(1)).alias("active_customers"))
     )
@@ -49,11 +57,11 @@ def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def cohort_sizes(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """People per first-delivered-purchase month; the NULL-person group counts 0."""
-    firsts = (
-        _delivered_people(customers, orders)
-        .groupBy("customer_unique_id")
-        .agg(F.min("order_purchase_timestamp").alias("_first"))
-    )
+    if "delivered_first" in orders.columns:  # already one row per person
+        firsts = orders.where(F.col("delivered_orders") > 0).withColumnRenamed("delivered_first", "_first")
+    else:
+        people = _delivered_people(customers, orders).groupBy("customer_unique_id")
+        firsts = people.agg(F.min("order_purchase_timestamp").alias("_first"))
     return (
         firsts.groupBy(month_label("_first").alias("cohort_month"))
         .agg(F.count("customer_unique_id").alias("cohort_size"))

@@ -13,8 +13,8 @@ from marketlens.functions.dates import month_label
 from marketlens.functions.numeric import MONEY_TOTAL, percent
 from marketlens.operators.facts import (
     delivered,
-    order_item_totals,
     paid_orders,
+    sold_orders,
     with_grand_total,
     with_payments,
 )
@@ -74,8 +74,7 @@ def monthly_revenue_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
     calendar month), so the running total is a small ordered window.
     """
     monthly = (
-        order_item_totals(items)
-        .join(delivered(orders).select("order_id", "order_purchase_timestamp"), "order_id")
+        sold_orders(delivered(orders), items, "order_purchase_timestamp")
         .groupBy(month_label("order_purchase_timestamp").alias("order_month"))
         .agg(F.sum("item_total").cast(MONEY_TOTAL).alias("monthly_revenue"))
     )

@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.text import packed_id, unpacked_id
 from marketlens.operators import customers, delivery, leakage, retention, revenue, sellers
 from marketlens.operators.audits import null_profile
-from marketlens.operators.facts import order_payment_totals, with_payments, with_people
+from marketlens.operators.facts import order_payment_totals, person_totals, with_items, with_payments
 from marketlens.session import new_run_id, saved, shared_folder
 from marketlens.sources.tables import load_tables, table_job
 
@@ -68,6 +69,10 @@ DASHBOARD: tuple[Report, ...] = (
 DASHBOARD_TABLES = tuple(sorted({t for r in DASHBOARD for t in r.tables}))
 
 
+def _packed(frame: DataFrame, *ids: str) -> DataFrame:
+    return frame.withColumns({c: packed_id(c) for c in ids})
+
+
 def export_reports(
     frames: dict[str, DataFrame], out_dir: str, run_id: str | None = None
 ) -> DataFrame:
@@ -77,15 +82,27 @@ def export_reports(
     what readers will see.
     """
     spark = next(iter(frames.values())).sparkSession
-    # Nearly all reports need the payments of each order, and many its buyer: join and store them once.
-    orders = saved(with_payments(frames[ORDERS], frames[PAYMENTS]))
-    buyers = saved(with_people(orders, frames[CUSTOMERS]).drop("order_id", "customer_id"))
+    # Orders are joined with their payments and items once, and brought together by person once, for
+    # all reports. No report reads the two dropped times. Ids are most of what joins exchange, so they are packed.
+    orders = with_payments(
+        _packed(frames[ORDERS].drop("order_approved_at", "order_delivered_carrier_date"), "order_id", "customer_id"),
+        _packed(frames[PAYMENTS], "order_id"),
+    )
+    orders = with_items(orders, _packed(frames[ITEMS], "order_id"))
+    orders = saved(orders.withColumns({c: unpacked_id(c) for c in ("order_id", "customer_id")}), compression="zstd")
+    buyers = _packed(frames[CUSTOMERS], "customer_id", "customer_unique_id")
+    people = person_totals(buyers, _packed(orders, "customer_id"), frames[PAYMENTS])
+    people = saved(people.withColumn("customer_unique_id", unpacked_id("customer_unique_id")), compression="zstd")
+    # Categories return neither orders nor products, which only meet by their ids.
+    by_category = {ITEMS: _packed(frames[ITEMS], "order_id", "product_id"), PRODUCTS: _packed(frames[PRODUCTS], "product_id")}
     run_dir = f"{out_dir.rstrip('/')}/run={run_id or new_run_id()}"
     manifest = []
     for report in DASHBOARD:
         path = f"{run_dir}/{report.section}/{report.name}"
-        shared = buyers if CUSTOMERS in report.tables else orders
-        report.build({**frames, ORDERS: shared}).write.mode("errorifexists").parquet(path)
+        shared = {ORDERS: people if CUSTOMERS in report.tables else orders}
+        if PRODUCTS in report.tables:
+            shared = by_category
+        report.build({**frames, **shared}).write.mode("errorifexists").parquet(path)
         manifest.append((report.section, report.name, spark.read.parquet(path).count()))
     listing = spark.createDataFrame(manifest, "section string, report string, row_count bigint")
     listing.coalesce(1).write.mode("errorifexists").parquet(f"{run_dir}/_manifest")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from marketlens.operators.facts import with_payments, with_people
+from marketlens.functions.text import packed_id, unpacked_id
+from marketlens.operators.facts import person_totals, with_items, with_payments, with_people
+from marketlens.operators.revenue import monthly_revenue_trend
 from marketlens.plans import reports
 from tests.compare import spark_rows
 from tests.fixtures import marketplace
@@ -28,3 +30,41 @@ def test_reports_of_orders_with_buyers_need_no_join(spark):
             built = report.build(shared)
             assert "Join" not in plan(built), report.name
             assert spark_rows(built) == spark_rows(report.build(t)), report.name
+
+
+def test_reports_on_people_need_no_shuffle_of_people(spark):
+    """Given one row per person, a report only exchanges what it has summed up or returns."""
+    t = marketplace(spark)
+    people = person_totals(t[reports.CUSTOMERS], t[reports.ORDERS], t[reports.PAYMENTS]).localCheckpoint()
+    for report in reports.DASHBOARD:
+        if reports.CUSTOMERS in report.tables:
+            built = report.build({**t, reports.ORDERS: people})
+            assert "hashpartitioning(customer_unique_id" not in plan(built), report.name
+            assert "Join" not in plan(built), report.name
+            assert spark_rows(built) == spark_rows(report.build(t)), report.name
+
+
+def test_revenue_trend_of_orders_with_items_needs_no_join(spark):
+    t = marketplace(spark)
+    built = monthly_revenue_trend(with_items(t[reports.ORDERS], t[reports.ITEMS]).localCheckpoint(), t[reports.ITEMS])
+    assert "Join" not in plan(built)
+    assert spark_rows(built) == spark_rows(monthly_revenue_trend(t[reports.ORDERS], t[reports.ITEMS]))
+
+
+def test_packed_ids_are_shorter_and_come_back(spark):
+    ids = ["7f38bf7af97b1c87d67c77a5634a2b77", "7F38", "7f38", "7f3", "", "o-1", "é", "\x01\x7f", None]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").withColumn("packed", packed_id("id"))
+    got = rows.withColumn("back", unpacked_id("packed")).collect()
+    assert [r.back for r in got] == ids
+    assert len({bytes(r.packed) for r in got if r.id is not None}) == len(ids) - 1
+    assert len(got[0].packed) == 17
+
+
+def test_exported_tables_hold_what_each_report_returns(spark, tmp_path):
+    t = marketplace(spark)
+    reports.export_reports(t, str(tmp_path), "1")
+    for report in reports.DASHBOARD:
+        stored = reports.read_report(spark, str(tmp_path), report.section, report.name)
+        built = report.build(t)
+        assert stored.dtypes == built.dtypes, report.name
+        assert sorted(map(str, spark_rows(stored))) == sorted(map(str, spark_rows(built))), report.name
