@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.ranking import ordered_index
-from marketlens.llm.token_ids import END_ID, default_tokenizer, encoder
+from marketlens.llm.text_arrays import text_blocks
+from marketlens.llm.token_ids import ENCODED_BYTES, END_ID, default_tokenizer, encoder
 from marketlens.session import new_run_id, shared_folder
 
 FIRST_SYMBOL = 1 << 20
-LEAST_COUNT, BLOCK_CHARS = 24, 4 << 20
+LEAST_COUNT, BLOCK_BYTES = 24, 3 << 20
 _SLOTS = 1 << 18
 _BLOCK = "part int, block int, n_ids long, doc_ids binary, symbols binary, rules binary, lengths binary, sequence binary"
 
@@ -97,7 +98,7 @@ def _encode_blocks(path: str):
         from pyspark import TaskContext
 
         part, block = TaskContext.get().partitionId(), 0
-        held, docs, chars = [], [], 0
+        held, docs, size = [], [], 0
 
         def flush() -> pa.RecordBatch:
             sequence, rules, lengths = compress(np.concatenate(held))
@@ -109,16 +110,13 @@ def _encode_blocks(path: str):
             types = [pa.int32(), pa.int32(), pa.int64(), *[pa.binary()] * 5]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], [c.split()[0] for c in _BLOCK.split(", ")])
 
-        for batch in batches:
-            texts, ids = batch.column("text"), batch.column("doc_id")
-            for i in range(0, batch.num_rows, 64):
-                some = [t or "" for t in texts.slice(i, 64).to_pylist()]
-                held += encoder(path).encode(some)
-                docs += ids.slice(i, 64).to_pylist()
-                chars += sum(map(len, some))
-                if chars > BLOCK_CHARS:
-                    yield flush()
-                    held, docs, chars, block = [], [], 0, block + 1
+        for rows, data, offsets in text_blocks(batches, limit=ENCODED_BYTES):
+            held += encoder(path).encode_block(data, offsets)
+            docs += rows.column("doc_id").to_pylist()
+            size += len(data)
+            if size > BLOCK_BYTES:
+                yield flush()
+                held, docs, size, block = [], [], 0, block + 1
         if held:
             yield flush()
 

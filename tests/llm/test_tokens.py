@@ -2,14 +2,17 @@
 
 import random
 import zlib
+from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.llm import token_ids
 from marketlens.llm.packing import best_fit, evolve, pack_documents, sequences, token_pieces
 from marketlens.llm.token_files import FIRST_SYMBOL, LEAST_COUNT, compress, decode, expansions, read_token_files, write_token_files
-from marketlens.llm.token_ids import default_tokenizer, encoder
+from marketlens.llm.token_ids import WordEncoder, default_tokenizer, encoder
 
 ODD = [None, "", " \n\t ", "a b  c d", "é ́x don't DON'T 12ab", "İ ΟΔΟΣ x\x1cy\x85z", "x<|endoftext|>y <|startoftext|>", "漢字 🎉🎉 \r\n", "| a|b || x", "\x85 \u0301e"]
 
@@ -32,6 +35,33 @@ def test_word_cache_gives_the_tokenizers_ids():
     assert [x.tolist() for x in encoder(default_tokenizer()).encode(texts)] == [plain(t) for t in texts]
 
 
+def test_any_mix_of_characters_gives_the_tokenizers_ids():
+    """Made-up texts of letters, signs, marks and pieces of special tokens in any order."""
+    rng = random.Random(4)
+    some = ["a", "B", "é", "É", "ß", "Þ", "×", "÷", "ÿ", "œ", "İ", "Σ", "\u0301", "'", "s", "'ll", "7", ".", "&&", "|", "<", "<|endoftext|>", "[", "漢", "🎉", "\xa0", "\x0b", "\x1c", " ", " ", "\n", "\t"]
+    texts = ["".join(rng.choices(some, k=rng.randrange(12))) for _ in range(20_000)]
+    assert [x.tolist() for x in encoder(default_tokenizer()).encode(texts)] == [plain(t) for t in texts]
+
+
+def test_words_are_tokenized_once_whatever_comes_between():
+    words = ["".join(w) for w in product("abcdefghijklmnop", repeat=4)]
+    texts = [" ".join(start + w for w in words) for start in ("x", "y", "z", "q")]
+    ours, asked = WordEncoder(default_tokenizer()), []
+    model = ours.model
+    ours.model = SimpleNamespace(tokenize=lambda word: asked.append(word) or model.tokenize(word))
+    for text in [*texts, "short", texts[0].upper()]:
+        (ids,) = ours.encode([text])
+    assert len(asked) == len(set(asked)) == 4 * len(words) + 1
+    assert ids.tolist() == plain(texts[0])
+
+
+def test_a_full_cache_keeps_the_ids_right(monkeypatch):
+    monkeypatch.setattr(token_ids, "_CACHED_PARTS", 20)
+    ours = WordEncoder(default_tokenizer())
+    for _, text in corpus():
+        assert ours.encode([text or ""])[0].tolist() == plain(text)
+
+
 def test_grammar_round_trip():
     rng = np.random.default_rng(2)
     for ids in (rng.integers(0, 6, 5000), np.full(3001, 7), np.ones(4), np.array([5])):
