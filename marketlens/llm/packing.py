@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.session import saved
-from marketlens.llm.token_ids import default_tokenizer, encoder
+from marketlens.llm.text_arrays import text_blocks
+from marketlens.llm.token_ids import ENCODED_BYTES, default_tokenizer, encoder
 
 SHARD_PIECES, ISLANDS, EPOCHS = 20_000, 2, 2
 POPULATION, PATIENCE, DISSOLVED = 6, 8, 0.3
@@ -34,16 +35,14 @@ _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, ids b
 
 def _pieces(path: str, length: int, keep_ids: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                texts = [t or "" for t in batch.column("text").slice(i, 256).to_pylist()]
-                rows = []
-                for doc, ids in zip(batch.column("doc_id").slice(i, 256).to_pylist(), encoder(path).encode(texts)):
-                    for piece, start in enumerate(range(0, len(ids), length)):
-                        part = ids[start : start + length].tobytes()
-                        rows.append((doc, piece, start, len(part) // 4, zlib.crc32(part), part if keep_ids else None))
-                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], [c.split()[0] for c in _PIECE.split(", ")])
+        for docs, data, offsets in text_blocks(batches, limit=ENCODED_BYTES):
+            rows = []
+            for doc, ids in zip(docs.column("doc_id").to_pylist(), encoder(path).encode_block(data, offsets)):
+                for piece, start in enumerate(range(0, len(ids), length)):
+                    part = ids[start : start + length].tobytes()
+                    rows.append((doc, piece, start, len(part) // 4, zlib.crc32(part), part if keep_ids else None))
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], [c.split()[0] for c in _PIECE.split(", ")])
 
     return run
 

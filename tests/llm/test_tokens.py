@@ -6,10 +6,11 @@ from itertools import product
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.llm import token_ids
+from marketlens.llm import packing, token_ids
 from marketlens.llm.packing import best_fit, evolve, pack_documents, sequences, token_pieces
 from marketlens.llm.token_files import FIRST_SYMBOL, LEAST_COUNT, compress, decode, expansions, read_token_files, write_token_files
 from marketlens.llm.token_ids import WordEncoder, default_tokenizer, encoder
@@ -113,6 +114,16 @@ def test_packing_is_whole_gapless_and_tight(spark):
     assert len(ends) <= 1.1 * sum(ends.values()) / 4096 + 1
 
 
+def test_short_texts_are_encoded_together(monkeypatch):
+    blocks, cut = [], token_ids.word_parts
+    monkeypatch.setattr(token_ids, "word_parts", lambda data, offsets: blocks.append(len(offsets) - 1) or cut(data, offsets))
+    texts = [f"text {i}" if i % 7 else None for i in range(3000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(3000)), "text": texts})
+    pieces = pa.Table.from_batches(packing._pieces(default_tokenizer(), 4096, True)([batch])).to_pylist()
+    assert blocks == [3000]
+    assert [(p["doc_id"], np.frombuffer(p["ids"], "<u4").tolist()) for p in pieces] == [(i, plain(t)) for i, t in enumerate(texts)]
+
+
 def test_sequences_hold_the_ids(spark):
     df = spark.createDataFrame([(1, "one two"), (2, "three")], "doc_id long, text string")
     pieces = token_pieces(df, keep_ids=True)
