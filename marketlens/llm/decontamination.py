@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.text_arrays import mix, text_blocks, word_hashes
+from marketlens.llm.text_arrays import frees_memory, mix, text_blocks, word_hashes
 
 Q = 8
 _SAME = np.arange(256, dtype=np.uint8)
@@ -108,6 +108,7 @@ class Items:
 
 
 def _find(items: Items):
+    @frees_memory
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_blocks(batches):
             data = _SAME[data]
@@ -167,6 +168,7 @@ def _find_short(items: list[tuple[int, bytes]]):
             known.setdefault(int(b - a), {}).setdefault(int(_phrases(words[a:b], b - a)[0]), []).append(item_id)
     codes = {count: np.array(list(found), np.uint64) for count, found in known.items()}
 
+    @frees_memory
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_blocks(batches):
             cut = _CUT[data]

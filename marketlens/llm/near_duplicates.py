@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import components
-from marketlens.llm.text_arrays import mix, shingle_sets, text_blocks, word_hashes
+from marketlens.llm.text_arrays import frees_memory, mix, shingle_sets, text_blocks, word_hashes
 from marketlens.session import saved
 
 HASHES, BAND_VALUES, SKETCH_WORDS, HUBS = 64, 4, 16, 2
@@ -78,6 +78,7 @@ def _signatures(percent: int):
     n_bands = band_count(percent)
     factors = multipliers(max(n_bands * BAND_VALUES, HASHES))
 
+    @frees_memory
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_blocks(batches):
             sizes, keys, signatures = [], [], []
@@ -129,6 +130,7 @@ def _partners(percent: int):
     """
     most = _most_differing(percent)
 
+    @frees_memory
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _runs(batches, "cell"):
             ids, band, block, size, component = (cell.column(c).to_numpy() for c in ("id", "band", "block", "n_shingles", "component"))
@@ -186,6 +188,7 @@ def _linked(sets: dict[int, np.ndarray], partners: dict[int, list[int]], percent
 def _confirm(percent: int):
     """Check the pairs of each cell; rows ``cell, id, partners, text`` come in order of cells."""
 
+    @frees_memory
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, sets, partners = None, {}, {}
         for batch, data, offsets in text_blocks(batches):

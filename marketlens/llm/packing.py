@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.session import saved
-from marketlens.llm.text_arrays import text_blocks
+from marketlens.llm.text_arrays import frees_memory, text_blocks
 from marketlens.llm.token_ids import ENCODED_BYTES, default_tokenizer, encoder
 
 SHARD_PIECES, ISLANDS, EPOCHS = 20_000, 2, 2
@@ -34,6 +34,7 @@ _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, ids b
 
 
 def _pieces(path: str, length: int, keep_ids: bool):
+    @frees_memory
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs, data, offsets in text_blocks(batches, limit=ENCODED_BYTES):
             rows = []

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.text_arrays import text_blocks, word_hashes
+from marketlens.llm.text_arrays import frees_memory, text_blocks, word_hashes
 
 _CLASS = np.zeros(256, np.uint8)  # 1 lower case, 2 upper case, 3 digit, 4 sign, 5 bar or bracket, 6 line break
 _CLASS[97:123], _CLASS[65:91], _CLASS[48:58] = 1, 2, 3
@@ -174,6 +174,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SA
     known = known.dropna().dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(known), "doc_id")
 
+    @frees_memory
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_blocks(batches):
             x = text_features(data, offsets)
@@ -186,6 +187,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SA
 def score_quality(documents: DataFrame, model: AdditiveModel) -> DataFrame:
     """``doc_id, score`` for every row; a null text is scored as an empty one. Other columns are ignored."""
 
+    @frees_memory
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_blocks(batches):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(text_features(data, offsets)))], ["doc_id", "score"])

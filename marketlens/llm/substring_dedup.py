@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.text_arrays import BYTE_CODE, mix, powers, text_blocks
+from marketlens.llm.text_arrays import BYTE_CODE, frees_memory, mix, powers, text_blocks
 from marketlens.session import saved
 
 CORE = 32
@@ -86,6 +86,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
 def _mark(length: int):
     reach = length - CORE
 
+    @frees_memory
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_blocks(batches):
             at, core, hashes = _anchors(data, offsets, length)
@@ -106,6 +107,7 @@ def _mark(length: int):
     return run
 
 
+@frees_memory
 def _match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Settle anchors that repeat with their surroundings; keep those whose core has several."""
     held = [b for b in batches if b.num_rows]
@@ -161,6 +163,7 @@ def _runs(length: int, slots: int):
             out.append((int(slot[own[0]]), shared.astype(_counts(length)).tobytes(), rest, left[own].tobytes(), ahead[own].tobytes(), doc[own].tobytes(), place[own].tobytes()))
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["slot", "shared", "rest", "left", "ahead", "docs", "places"])
 
+    @frees_memory
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, places, parts, held = [], [], [], 0
         for batch, data, offsets in text_blocks(batches):
@@ -254,6 +257,7 @@ def _edges(length: int):
     """Merge the runs of a partition and bound the repeated windows at each anchor."""
     reach = length - CORE
 
+    @frees_memory
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [r for b in batches for r in b.to_pylist()]
         if not rows:
@@ -307,6 +311,7 @@ def _merged(starts: np.ndarray, ends: np.ndarray, size: int) -> list[tuple[int,
 def _cut(length: int):
     reach = length - CORE
 
+    @frees_memory
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
             sizes, left, removed = [], [], []
@@ -373,6 +378,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, carry: Sequence[str]
     )
 
 
+@frees_memory
 def _decoded_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [kept.as_py().decode(errors="ignore") for kept in batch.column("kept")]

@@ -8,7 +8,8 @@ single longer text) in numpy form.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,23 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _powers = np.ones(1, np.uint64)
 
 
+def frees_memory(step: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``step``, returning Arrow's unused memory to the system once its task ends.
+
+    Spark keeps idle Python workers for later tasks. Each would go on holding what
+    its largest task needed.
+    """
+
+    @wraps(step)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from step(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def powers(n: int) -> np.ndarray:
     """The first ``n`` powers of the hash base, modulo 2**64."""
     global _powers
