op5_exact_top_k_search: search the tree for all queries at once

Symptom: Vector search spent nearly all its time in Python, one query and one page of the tree after the other.
Evidence: Over 0.02 GB it took 2589 CPU seconds per GB; of the task time of 3024 s per GB, Python took 2382, the JVM 177 and garbage collection 19.
Fix: All queries of a block go down the M-tree together, nearest pages first, and each page is compared with them in one matrix product. The rules that skip pages are unchanged, and large pages of equal vectors are compared in parts.
Effect: at 0.6 GB of input CPU 178 -> 140 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 9225 -> 1032 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 383 -> 36 s, peak JVM execution memory of a task 380 -> 380 MB; with hot keys, at 0.6 GB of input CPU 197 -> 134 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 24 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -6,14 +6,14 @@ Euclidean distance, a metric that an M-tree can search.
 
 Candidates and queries are dealt into blocks, and each pair of blocks is a task. It
 builds an M-tree over its candidates: pages of routing vectors with covering radii
-and distances to the parent. A query visits pages in the order of their best
-possible score. The triangle inequality on the stored parent distances rules out
-most pages before any distance is computed.
+and distances to the parent. All queries of the block go down the tree together, each
+into its nearest pages first, and a page is compared with all that reach it by one matrix
+product. The triangle inequality on the stored parent distances rules out pages before any
+distance is computed.
 """
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -33,7 +33,6 @@ class Page:
     radius: float
     rows: np.ndarray | None = None
     children: list[Page] = field(default_factory=list)
-    centers: np.ndarray | None = None
     radii: np.ndarray | None = None
     to_parent: np.ndarray | None = None
 
@@ -52,69 +51,82 @@ def build(points: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -> Pag
     if max(map(len, groups)) == len(rows):
         groups = np.array_split(rows, FANOUT)
     page.children = [build(points, g, rng) for g in groups if len(g)]
-    page.centers = np.stack([c.center for c in page.children])
     page.radii = np.array([c.radius for c in page.children])
-    page.to_parent = np.sqrt(((page.centers - center) ** 2).sum(axis=1))
+    page.to_parent = np.array([np.sqrt(((c.center - center) ** 2).sum()) for c in page.children])
     return page
 
 
 class Tree:
-    """Best-first search over the integer vectors of a block."""
+    """Search over the integer vectors of a block, for many queries at once."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors.astype(np.float64)  # sums stay below 2**53
+        order = np.argsort(ids)  # of equal vectors, those with the smallest ids come first
+        self.ids, self.vectors = ids[order], vectors[order].astype(np.float64)  # sums stay below 2**53
         norms = (self.vectors**2).sum(axis=1)
         self.reach = norms.max()
         self.root = build(np.column_stack([self.vectors, np.sqrt(self.reach - norms)]), np.arange(len(ids)), np.random.default_rng(1))
 
-    def search(self, own_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The ``k`` best (score, id), ties to the smaller id; ``own_id`` is left out."""
-        query = query.astype(np.float64)
-        point, length = np.append(query, 0.0), float(query @ query)
-
-        def bound(distance: np.ndarray, radius: np.ndarray) -> np.ndarray:
-            """Highest score within ``radius`` of a center at ``distance``, with room for rounding errors."""
-            return (length + self.reach - np.maximum(distance - radius, 0) ** 2) / 2 + _SLACK * (length + self.reach + 1)
-
-        best: list[tuple[int, int]] = []
-        start = float(np.sqrt(((point - self.root.center) ** 2).sum()))
-        heap = [(-np.inf, 0, start, self.root)]
-        order = 0
-        while heap:
-            top, _, distance, page = heapq.heappop(heap)
-            if len(best) == k and -top < best[0][0]:
-                break
+    def search(self, own_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and ids of the ``k`` best for each query, ties to the smaller id; its own id is left out.
+
+        Places that no vector fills have the score minus infinity.
+        """
+        queries = queries.astype(np.float64)
+        lengths = (queries**2).sum(axis=1)
+        best, best_ids = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64)
+
+        def distances(some: np.ndarray, center: np.ndarray) -> np.ndarray:
+            """From the queries, whose additional coordinate is 0, to ``center``."""
+            return np.sqrt(((queries[some] - center[:-1]) ** 2).sum(axis=1) + center[-1] ** 2)
+
+        def hopeful(some: np.ndarray, distance: np.ndarray, radius: np.ndarray | float) -> np.ndarray:
+            """Whether a vector within ``radius`` of a center at ``distance`` may be among the best, with room for rounding errors."""
+            sums = (lengths[some] + self.reach).reshape(-1, *[1] * (distance.ndim - 1))
+            limit = (sums - np.maximum(distance - radius, 0) ** 2) / 2 + _SLACK * (sums + 1)
+            return limit >= best[some, -1].reshape(sums.shape)
+
+        def compare(rows: np.ndarray, some: np.ndarray) -> None:
+            scores, ids = queries[some] @ self.vectors[rows].T, self.ids[rows]
+            scores[own_ids[some, None] == ids] = -np.inf
+            least, last_ids = best[some, -1:], best_ids[some, -1:]
+            better = ((scores > least) | ((scores == least) & (ids < last_ids))).any(axis=1)
+            some, scores = some[better], np.hstack([best[some[better]], scores[better]])
+            ids = np.hstack([best_ids[some], np.broadcast_to(ids, (len(some), len(ids)))])
+            order = np.lexsort((ids, -scores))[:, :k]
+            best[some], best_ids[some] = np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
+
+        def visit(page: Page, some: np.ndarray, distance: np.ndarray) -> None:
+            """Each query looks into its nearest child first, so that its best scores rule out more of the others."""
             if page.rows is not None:
-                scores = self.vectors[page.rows] @ query
-                hopeful = np.flatnonzero(scores >= best[0][0]) if len(best) == k else np.arange(len(scores))
-                for i in hopeful.tolist():
-                    found = int(scores[i]), -int(self.ids[page.rows[i]])
-                    if found[1] == -own_id:
-                        continue
-                    if len(best) < k:
-                        heapq.heappush(best, found)
-                    elif found > best[0]:
-                        heapq.heapreplace(best, found)
-                continue
-            least = best[0][0] if len(best) == k else -np.inf
-            some = np.flatnonzero(bound(np.abs(distance - page.to_parent), page.radii) >= least)
-            away = np.sqrt(((page.centers[some] - point) ** 2).sum(axis=1))
-            limits = bound(away, page.radii[some])
-            for i, d, limit in zip(some.tolist(), away.tolist(), limits.tolist()):
-                if limit >= least:
-                    order += 1
-                    heapq.heappush(heap, (-limit, order, d, page.children[i]))
-        return [(s, -i) for s, i in sorted(best, reverse=True)]
+                for start in range(0, len(page.rows), PAGE):  # equal vectors may fill a page of any size
+                    compare(page.rows[start : start + PAGE], some)
+                return
+            near = hopeful(some, np.abs(distance[:, None] - page.to_parent), page.radii)
+            away = np.full(near.shape, np.inf)
+            for i, child in enumerate(page.children):
+                away[near[:, i], i] = distances(some[near[:, i]], child.center)
+            first = away.argmin(axis=1)
+            for nearest in (True, False):
+                for i, child in enumerate(page.children):
+                    rows = np.flatnonzero(near[:, i] & ((first == i) == nearest))
+                    rows = rows[hopeful(some[rows], away[rows, i], child.radius)]
+                    if len(rows):
+                        visit(child, some[rows], away[rows, i])
+
+        every = np.arange(len(queries))
+        visit(self.root, every, distances(every, self.root.center))
+        return best, best_ids
 
 
 def _search(k: int):
     def run(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(queries) and len(rows):
-            tree = Tree(rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy()))
-            for query_id, vector in zip(queries["vec_id"], queries["vector"]):
-                out += [(query_id, i, s) for s, i in tree.search(query_id, np.asarray(vector), k)]
-        return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype("int64")
+        if not len(queries) or not len(rows):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+        tree = Tree(rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy()))
+        own_ids = queries["vec_id"].to_numpy()
+        scores, ids = tree.search(own_ids, np.stack(queries["vector"].to_numpy()), k)
+        found = np.isfinite(scores)
+        return pd.DataFrame({"query_id": own_ids.repeat(found.sum(axis=1)), "vec_id": ids[found], "score": scores[found].astype("int64")})
 
     return run
 

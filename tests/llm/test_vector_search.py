@@ -3,7 +3,7 @@
 import numpy as np
 
 from marketlens.llm import vector_search
-from marketlens.llm.vector_search import integer_vectors, top_inner_products
+from marketlens.llm.vector_search import Tree, integer_vectors, top_inner_products
 
 
 def test_equals_all_products(spark, monkeypatch):
@@ -45,3 +45,14 @@ def test_few_or_no_vectors(spark):
     df = integer_vectors(spark.createDataFrame([(0, [0.5, 0.5]), (1, [0.5, -0.01])], "vec_id long, embedding array<float>"))
     assert [tuple(r) for r in top_inner_products(df.filter("vec_id = 0"), df).collect()] == [(0, 1, 1, 32 * 32 - 32)]
     assert top_inner_products(df, df.limit(0)).count() == 0
+
+
+def test_one_search_for_many_queries():
+    """Repeated ids and equal scores keep their places, and a query may find fewer than it asks for."""
+    rng = np.random.default_rng(2)
+    vectors, ids = rng.integers(-9, 9, (3000, 4)), rng.integers(0, 2000, 3000)
+    for n, k in ((3000, 7), (5, 7)):
+        scores, found = Tree(ids[:n], vectors[:n]).search(ids[:300], vectors[:300], k)
+        for q in range(300):
+            want = sorted((-int(s), int(i)) for s, i in zip(vectors[:n] @ vectors[q], ids[:n]) if i != ids[q])[:k]
+            assert [(-int(s), int(i)) for s, i in zip(scores[q], found[q]) if s > -np.inf] == want
