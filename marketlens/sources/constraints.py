enforce_declared_constraints: compare only rows whose key repeats

Symptom: Loading under constraints read each table again and again, and shuffled whole rows twice to find the few with a repeated key.
Evidence: Over 0.1 GB it read 11.7 million rows, shuffled 444 MB and took 445 CPU seconds per GB.
Fix: A count over the key columns finds repeated keys. Only their rows and the refused ones are set apart, stored once and compared; all others go straight to the accepted table. Unknown customers are also looked up once instead of for each output.
Effect: at 1 GB of input CPU 960 -> 581 s, shuffle 4.53 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.58 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 3008 -> 1546 s, shuffle 27.15 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 27.15 -> 15.48 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 1 GB of input CPU 894 -> 575 s, shuffle 4.42 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 2.57 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -4,9 +4,9 @@ Each row gets the first outcome that applies: a text longer than its column allo
 in the key, an order of a customer that was not accepted, a key that another row has
 already. Of rows with one key, one is accepted.
 
-No key is gathered in one task, however many rows share it: the rows to keep come from an
-aggregation that folds them before the shuffle, and the surplus is what remains of all
-rows after taking off the accepted ones, which are dealt by their whole content.
+Most keys belong to one row. A count over the key columns alone finds the others, and only
+their rows are set apart with the refused ones, numbered and compared. No key is gathered in
+one task, however many rows share it: an aggregation folds their numbers before the shuffle.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from marketlens.session import new_run_id, shared_folder
+from marketlens.session import new_run_id, saved, shared_folder
 from marketlens.sources.schemas import PRIMARY_KEYS, SCHEMAS, TEXT_WIDTHS
 from marketlens.sources.tables import load_tables
 
@@ -40,7 +40,7 @@ def with_row_outcome(rows: DataFrame, table: str) -> DataFrame:
 def mark_unknown_customers(orders: DataFrame, customers: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
     """Set the outcome of open rows whose ``customer_id`` no row of ``customers`` has."""
     named = orders.filter("outcome IS NULL AND customer_id IS NOT NULL").select("customer_id").distinct()
-    unknown = named.join(customers.select("customer_id"), "customer_id", "left_anti").withColumn("unknown", F.lit(True))
+    unknown = saved(named.join(customers.select("customer_id"), "customer_id", "left_anti")).withColumn("unknown", F.lit(True))
     if unknown.limit(broadcast_ids + 1).count() <= broadcast_ids:
         unknown = F.broadcast(unknown)
     marked = orders.join(unknown, "customer_id", "left")
@@ -48,6 +48,17 @@ def mark_unknown_customers(orders: DataFrame, customers: DataFrame, broadcast_id
     return marked.withColumn("outcome", outcome).select(orders.columns)
 
 
+def split_by_key(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The open rows with one row for each key, and all other rows with their outcome."""
+    repeated = saved(rows.groupBy(keys).count().filter("count > 1").select(keys)).withColumn("repeated", F.lit(True))
+    apart = rows.join(repeated, keys, "left").filter("outcome IS NOT NULL OR repeated").select(*rows.columns, F.monotonically_increasing_id().alias("row"))
+    apart = saved(apart)
+    kept = apart.filter("outcome IS NULL").groupBy(keys).agg(F.min("row").alias("row")).select("row")
+    single = rows.filter("outcome IS NULL").join(repeated, keys, "left_anti")
+    refused = apart.join(kept, "row", "left_anti").withColumn("outcome", F.coalesce("outcome", F.lit(DUPLICATE_KEY)))
+    return single.unionByName(apart.join(kept, "row", "left_semi").drop("row")).select(rows.columns), refused.select(rows.columns)
+
+
 def enforce_constraints(tables: dict[str, DataFrame], target: str, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
     """Store accepted and quarantined rows of all tables; one row of counts for each table and outcome.
 
@@ -62,14 +73,11 @@ def enforce_constraints(tables: dict[str, DataFrame], target: str, broadcast_ids
         rows = with_row_outcome(tables[table].select(columns), table)
         if table == "shop_orders":
             rows = mark_unknown_customers(rows, read_accepted(spark, target, "customers"), broadcast_ids)
-        open_rows = rows.filter("outcome IS NULL").drop("outcome")
-        refused = rows.filter("outcome IS NOT NULL")
         if table in PRIMARY_KEYS:
-            open_rows.dropDuplicates(list(PRIMARY_KEYS[table])).write.parquet(f"{target}/accepted/{table}")
-            surplus = open_rows.exceptAll(read_accepted(spark, target, table))
-            refused = refused.unionByName(surplus.withColumn("outcome", F.lit(DUPLICATE_KEY)))
+            accepted, refused = split_by_key(rows, list(PRIMARY_KEYS[table]))
         else:
-            open_rows.write.parquet(f"{target}/accepted/{table}")
+            accepted, refused = rows.filter("outcome IS NULL"), rows.filter("outcome IS NOT NULL")
+        accepted.drop("outcome").write.parquet(f"{target}/accepted/{table}")
         refused.write.partitionBy("outcome").parquet(f"{target}/quarantine/{table}")
         counts.append(read_accepted(spark, target, table).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(table).alias("table_name"), F.lit(ACCEPTED).alias("outcome"), "row_count"))
         refusals = read_quarantine(spark, target, table).groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count"))

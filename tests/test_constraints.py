@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlens.sources.constraints import enforce_constraints, read_accepted, read_quarantine, run_enforce_constraints
+from marketlens.sources.constraints import enforce_constraints, read_accepted, read_quarantine, run_enforce_constraints, split_by_key, with_row_outcome
 from marketlens.sources.tables import load_tables, table_row_counts
 from marketlens.sources.schemas import TEXT_WIDTHS
 from tests.conftest import data_dir
@@ -35,6 +35,15 @@ def test_first_outcome_that_applies(spark, scratch, broadcast_ids):
     assert both == sorted(str(tuple(r)) for r in customers.collect())
 
 
+def test_rows_with_a_key_of_their_own_stay_in_place(spark, scratch):
+    """A row whose key is its own goes from the input to the accepted rows without a shuffle."""
+    frame(spark, "customers", [(f"c{i}", "u", "1", None, "SP") for i in range(50)] + [("c50", "x" * 51, "1", None, "SP")]).write.parquet(f"{scratch}/in")
+    accepted, refused = split_by_key(with_row_outcome(spark.read.parquet(f"{scratch}/in"), "customers"), ["customer_id"])
+    assert len(accepted.collect()) == 50 and [r.outcome for r in refused.collect()] == ["too_long"]
+    steps = accepted._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert steps.count("FileScan") == 1 and "hashpartitioning" not in steps
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_outcomes_sum_to_all_rows(spark, scale):
     root = data_dir(scale)
